@@ -12,11 +12,12 @@ def dominant(df: DataFrame, key: str, label: str, value: str,
     """Per key, the label with the largest summed value; ties to the first label.
 
     Two aggregates: sums per (key, label), then the minimum of
-    (-sum, label) per key. Both combine map-side, so a key with many rows is
+    (sum is NULL, -sum, label) per key, so a NULL sum ranks last. Both combine map-side, so a key with many rows is
     pre-reduced before each shuffle.
     """
     sums = df.groupBy(key, label).agg(F.sum(value).alias("_sum"))
-    aggs = [F.min(F.struct((-F.col("_sum")).alias("neg"), F.col(label).alias("lab"))).alias("_best")]
+    aggs = [F.min(F.struct(F.col("_sum").isNull().alias("none"), (-F.col("_sum")).alias("neg"),
+                           F.col(label).alias("lab"))).alias("_best")]
     if out_count:
         aggs.append(F.count(F.col(label)).alias(out_count))
     best = sums.groupBy(key).agg(*aggs)

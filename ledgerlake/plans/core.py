@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions import (MONEY, days_between, exact_mean, flag, month_start,
                                   rounded_ratio, surrogate_key, tier, year_start)
+from ledgerlake.plans.enrich import ENRICHED_CTES
+from ledgerlake.plans.sqltext import cents, days, md5key, mean, ratio
 
 FCT_ORDERS_COLUMNS = [
     "order_id", "customer_key", "customer_unique_id", "customer_city", "customer_state",
@@ -169,3 +171,99 @@ def dim_products(products: DataFrame, items: DataFrame) -> DataFrame:
          * F.col("product_width_cm")).alias("product_volume_cm3"),
         F.coalesce("times_ordered", F.lit(0).cast("long")).alias("times_ordered"),
         F.coalesce(F.col("_rev"), F.lit(0)).cast(MONEY).alias("total_revenue"))
+
+
+AS_OF_DEFAULT_SQL = ("(SELECT date_trunc('day', max(order_purchase_timestamp)) + INTERVAL 1 DAY "
+                     "FROM raw_orders)")
+
+FCT_ORDERS_BODY_SQL = f"""
+SELECT order_id, {md5key('customer_unique_id')} AS customer_key, customer_unique_id,
+       customer_city, customer_state, order_status, primary_payment_type, order_purchased_at,
+       order_approved_at, order_delivered_carrier_date, order_delivered_customer_date,
+       order_estimated_delivery_date, CAST(order_purchased_at AS DATE) AS order_date,
+       CAST(date_trunc('month', order_purchased_at) AS DATE) AS order_month,
+       CAST(date_trunc('year', order_purchased_at) AS DATE) AS order_year,
+       total_items, total_item_price_brl, total_freight_brl, order_total_brl, total_paid_brl,
+       total_item_price_usd, total_freight_usd, order_total_usd, total_paid_usd,
+       payment_method_used, max_installments, is_installment_payment, days_to_deliver,
+       days_to_approval, is_delivered, is_failed_transaction,
+       coalesce(days_to_deliver > {days('order_purchased_at', 'order_estimated_delivery_date')},
+                false) AS is_late_delivery
+FROM int_orders_enriched
+"""
+
+_RMEAN_MONEY = "{r}".format(r=ratio(cents("sum(order_total_usd)"), "count(order_total_usd) * 100"))
+
+FCT_DAILY_REVENUE_BODY_SQL = f"""
+SELECT order_date, count(*) AS total_orders, count(DISTINCT customer_key) AS unique_customers,
+       sum(total_items)::BIGINT AS total_items_sold,
+       CAST(sum(order_total_usd) AS DECIMAL(18,2)) AS gross_revenue_usd,
+       CAST(sum(total_freight_usd) AS DECIMAL(18,2)) AS processing_fee_revenue_usd,
+       CAST(sum(total_item_price_usd) AS DECIMAL(18,2)) AS service_revenue_usd,
+       CAST(sum(order_total_brl) AS DECIMAL(18,2)) AS gross_revenue_brl,
+       {_RMEAN_MONEY} AS avg_transaction_value_usd,
+       {ratio('sum(total_items)', 'count(total_items)')} AS avg_items_per_transaction,
+       count_if(is_installment_payment) AS installment_transactions,
+       {ratio('sum(max_installments)', 'count(max_installments)')} AS avg_installments,
+       {ratio('sum(days_to_deliver)', 'count(days_to_deliver)')} AS avg_delivery_days,
+       {ratio('sum(days_to_approval)', 'count(days_to_approval)')} AS avg_approval_days,
+       count_if(is_late_delivery) AS late_deliveries
+FROM fct_orders WHERE NOT is_failed_transaction
+GROUP BY order_date
+"""
+
+DIM_CUSTOMERS_BODY_SQL = f"""
+SELECT {md5key('g.customer_unique_id')} AS customer_key, g.customer_unique_id,
+       g.customer_city, g.customer_state, g.customer_zip_code_prefix,
+       coalesce(m.n, 0)::BIGINT AS total_transactions,
+       CAST(coalesce(m.ltv, 0) AS DECIMAL(18,2)) AS lifetime_value_usd,
+       coalesce({mean('m.ltv', 'm.n')}, 0.0) AS avg_transaction_value_usd,
+       coalesce({mean('m.dd_sum', 'm.dd_n')}, 0.0) AS avg_delivery_days,
+       coalesce({mean('m.da_sum', 'm.da_n')}, 0.0) AS avg_approval_days,
+       coalesce(m.inst, 0)::BIGINT AS installment_transaction_count,
+       coalesce(m.failed, 0)::BIGINT AS failed_transaction_count,
+       m.first_at AS first_transaction_at, m.last_at AS last_transaction_at,
+       {days('m.first_at', 'as_of.t')} AS customer_tenure_days,
+       CASE WHEN coalesce(m.n, 0) >= 10 AND coalesce(m.ltv, 0) >= 1000 THEN 'VIP'
+            WHEN coalesce(m.n, 0) >= 5 AND coalesce(m.ltv, 0) >= 500 THEN 'LOYAL'
+            WHEN coalesce(m.n, 0) >= 1 THEN 'ACTIVE' ELSE 'PROSPECT' END AS customer_segment
+FROM (SELECT customer_unique_id,
+             first(customer_city ORDER BY customer_id ASC NULLS FIRST) AS customer_city,
+             first(customer_state ORDER BY customer_id ASC NULLS FIRST) AS customer_state,
+             first(customer_zip_code_prefix ORDER BY customer_id ASC NULLS FIRST)
+               AS customer_zip_code_prefix
+      FROM stg_customers GROUP BY customer_unique_id) g
+LEFT JOIN (SELECT customer_unique_id, count(*) AS n, sum(order_total_usd) AS ltv,
+                  sum(days_to_deliver) AS dd_sum, count(days_to_deliver) AS dd_n,
+                  sum(days_to_approval) AS da_sum, count(days_to_approval) AS da_n,
+                  count_if(is_installment_payment) AS inst,
+                  count_if(is_failed_transaction) AS failed,
+                  min(order_purchased_at) AS first_at, max(order_purchased_at) AS last_at
+           FROM int_orders_enriched WHERE customer_unique_id IS NOT NULL
+           GROUP BY customer_unique_id) m ON g.customer_unique_id = m.customer_unique_id
+CROSS JOIN (SELECT {AS_OF_DEFAULT_SQL} AS t) as_of
+"""
+
+DIM_PRODUCTS_BODY_SQL = f"""
+SELECT {md5key('p.product_id')} AS product_key, p.product_id, p.product_category_name,
+       p.product_weight_grams, p.product_length_cm, p.product_height_cm, p.product_width_cm,
+       (p.product_length_cm::BIGINT * p.product_height_cm * p.product_width_cm)::BIGINT
+         AS product_volume_cm3,
+       coalesce(m.times_ordered, 0)::BIGINT AS times_ordered,
+       CAST(coalesce(m.rev, 0) AS DECIMAL(18,2)) AS total_revenue
+FROM stg_products p
+LEFT JOIN (SELECT product_id, count(DISTINCT order_id) AS times_ordered, sum(item_price) AS rev
+           FROM stg_order_items GROUP BY product_id) m ON p.product_id = m.product_id
+"""
+
+CORE_CTES = f"""{ENRICHED_CTES},
+fct_orders AS ({FCT_ORDERS_BODY_SQL}),
+fct_daily_revenue AS ({FCT_DAILY_REVENUE_BODY_SQL}),
+dim_customers AS ({DIM_CUSTOMERS_BODY_SQL}),
+dim_products AS ({DIM_PRODUCTS_BODY_SQL})
+"""
+
+FCT_ORDERS_SQL = f"WITH {CORE_CTES} SELECT * FROM fct_orders"
+FCT_DAILY_REVENUE_SQL = f"WITH {CORE_CTES} SELECT * FROM fct_daily_revenue ORDER BY order_date NULLS LAST"
+DIM_CUSTOMERS_SQL = f"WITH {CORE_CTES} SELECT * FROM dim_customers"
+DIM_PRODUCTS_SQL = f"WITH {CORE_CTES} SELECT * FROM dim_products"

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from ledgerlake.functions import (MONEY, arg_max_payment, convert_currency, days_between,
                                   exact_mean, flag, pct, tier)
 from ledgerlake.operators.ranking import dominant
+from ledgerlake.plans.sqltext import days, mean, pct as pct_sql
+from ledgerlake.plans.staging import STAGING_CTES
 
 ENRICHED_COLUMNS = [
     "order_id", "customer_id", "customer_unique_id", "customer_city", "customer_state",
@@ -181,3 +183,115 @@ def int_customer_payment_history(enriched: DataFrame, payments: DataFrame, order
         tier([(volume >= 500, "High Value"), (volume >= 100, "Mid Value")], "Low Value")
         .alias("customer_segment"),
         *(["_appr_sum", "_appr_n"] if keep_parts else []))
+
+
+ORDER_ITEM_ROLLUP_SQL = """
+SELECT order_id, count(*) AS total_items,
+       CAST(sum(item_price) AS DECIMAL(18,2)) AS total_item_price,
+       CAST(sum(freight_value) AS DECIMAL(18,2)) AS total_freight,
+       CAST(sum(item_total) AS DECIMAL(18,2)) AS order_total
+FROM stg_order_items GROUP BY order_id
+"""
+
+ORDER_PAYMENT_ROLLUP_SQL = """
+SELECT order_id, CAST(sum(payment_value) AS DECIMAL(18,2)) AS total_paid,
+       count(DISTINCT payment_type) AS payment_method_used,
+       max(payment_installments) AS max_installments,
+       first(payment_type ORDER BY payment_value DESC NULLS LAST, payment_sequence ASC NULLS FIRST,
+             payment_type ASC NULLS FIRST) AS primary_payment_type
+FROM stg_payments GROUP BY order_id
+"""
+
+_USD = "coalesce(CAST(round({c} * fx.exchange_rate_to_usd, 2) AS DECIMAL(18,2)), 0::DECIMAL(18,2))"
+
+INT_ORDERS_ENRICHED_BODY_SQL = f"""
+SELECT o.order_id, o.customer_id, c.customer_unique_id, c.customer_city, c.customer_state,
+       c.customer_zip_code_prefix, o.order_status, o.order_purchased_at, o.order_approved_at,
+       o.order_delivered_carrier_date, o.order_delivered_customer_date,
+       o.order_estimated_delivery_date,
+       {days('o.order_purchased_at', 'o.order_delivered_customer_date')} AS days_to_deliver,
+       {days('o.order_purchased_at', 'o.order_approved_at')} AS days_to_approval,
+       coalesce(i.total_items, 0)::BIGINT AS total_items,
+       coalesce(i.total_item_price, 0)::DECIMAL(18,2) AS total_item_price_brl,
+       coalesce(i.total_freight, 0)::DECIMAL(18,2) AS total_freight_brl,
+       coalesce(i.order_total, 0)::DECIMAL(18,2) AS order_total_brl,
+       coalesce(p.total_paid, 0)::DECIMAL(18,2) AS total_paid_brl,
+       {_USD.format(c='coalesce(i.total_item_price, 0)')} AS total_item_price_usd,
+       {_USD.format(c='coalesce(i.total_freight, 0)')} AS total_freight_usd,
+       {_USD.format(c='coalesce(i.order_total, 0)')} AS order_total_usd,
+       {_USD.format(c='coalesce(p.total_paid, 0)')} AS total_paid_usd,
+       coalesce(p.payment_method_used, 0)::BIGINT AS payment_method_used,
+       coalesce(p.max_installments, 1)::INTEGER AS max_installments,
+       p.primary_payment_type,
+       coalesce(coalesce(p.max_installments, 1) > 1, false) AS is_installment_payment,
+       coalesce(o.order_status = 'DELIVERED', false) AS is_delivered,
+       coalesce(o.order_status IN ('CANCELED', 'UNAVAILABLE'), false) AS is_failed_transaction
+FROM stg_orders o
+LEFT JOIN stg_customers c ON o.customer_id = c.customer_id
+LEFT JOIN ({ORDER_ITEM_ROLLUP_SQL}) i ON o.order_id = i.order_id
+LEFT JOIN ({ORDER_PAYMENT_ROLLUP_SQL}) p ON o.order_id = p.order_id
+LEFT JOIN fx_fill_calendar fx ON CAST(o.order_purchased_at AS DATE) = fx.rate_date
+"""
+
+PERSON_DOMINANT_SQL = """
+SELECT customer_unique_id,
+       first(payment_type ORDER BY s DESC NULLS LAST, payment_type ASC NULLS FIRST)
+         AS dominant_payment_type,
+       first(s ORDER BY s DESC NULLS LAST, payment_type ASC NULLS FIRST) AS dominant_value_brl,
+       count(payment_type) AS methods
+FROM (SELECT c.customer_unique_id, p.payment_type, sum(p.payment_value) AS s
+      FROM stg_payments p
+      JOIN stg_orders o ON p.order_id = o.order_id
+      JOIN stg_customers c ON o.customer_id = c.customer_id
+      WHERE c.customer_unique_id IS NOT NULL
+      GROUP BY 1, 2)
+GROUP BY customer_unique_id
+"""
+
+INT_CUSTOMER_PAYMENT_HISTORY_BODY_SQL = f"""
+SELECT h.customer_unique_id, total_transactions, successful_transactions, failed_transactions,
+       CAST(paid AS DECIMAL(18,2)) AS total_payment_volume_usd,
+       {mean('paid', 'total_transactions')} AS avg_transaction_value_usd,
+       min_transaction_value_usd, max_transaction_value_usd, installment_transaction_count,
+       {mean('inst', 'total_transactions')} AS avg_installments,
+       first_transaction_date, last_transaction_date,
+       {mean('appr_sum', 'appr_n')} AS avg_days_to_approval,
+       customer_state, customer_city, customer_zip_code_prefix,
+       {days('first_transaction_date', 'last_transaction_date')} AS customer_tenure_days,
+       d.dominant_payment_type,
+       {pct_sql('successful_transactions', 'total_transactions')} AS transaction_success_rate_pct,
+       {pct_sql('installment_transaction_count', 'total_transactions')} AS installment_rate_pct,
+       CASE WHEN paid >= 500 THEN 'High Value' WHEN paid >= 100 THEN 'Mid Value'
+            ELSE 'Low Value' END AS customer_segment,
+       appr_sum, appr_n
+FROM (SELECT customer_unique_id, count(*) AS total_transactions,
+             count_if(is_delivered) AS successful_transactions,
+             count_if(is_failed_transaction) AS failed_transactions,
+             sum(total_paid_usd) AS paid,
+             min(total_paid_usd) AS min_transaction_value_usd,
+             max(total_paid_usd) AS max_transaction_value_usd,
+             count_if(is_installment_payment) AS installment_transaction_count,
+             sum(max_installments) AS inst,
+             min(order_purchased_at) AS first_transaction_date,
+             max(order_purchased_at) AS last_transaction_date,
+             sum(days_to_approval) AS appr_sum, count(days_to_approval) AS appr_n,
+             max(customer_state) AS customer_state, max(customer_city) AS customer_city,
+             max(customer_zip_code_prefix) AS customer_zip_code_prefix
+      FROM int_orders_enriched GROUP BY customer_unique_id) h
+LEFT JOIN ({PERSON_DOMINANT_SQL}) d ON h.customer_unique_id = d.customer_unique_id
+"""
+
+ENRICHED_CTES = f"""{STAGING_CTES},
+int_orders_enriched AS ({INT_ORDERS_ENRICHED_BODY_SQL}),
+history_parts AS ({INT_CUSTOMER_PAYMENT_HISTORY_BODY_SQL}),
+int_customer_payment_history AS (SELECT * EXCLUDE (appr_sum, appr_n) FROM history_parts)
+"""
+
+ORDER_ITEM_ROLLUP_REF_SQL = f"WITH {STAGING_CTES} {ORDER_ITEM_ROLLUP_SQL}"
+ORDER_PAYMENT_ROLLUP_REF_SQL = f"WITH {STAGING_CTES} {ORDER_PAYMENT_ROLLUP_SQL}"
+INT_ORDERS_ENRICHED_SQL = f"WITH {ENRICHED_CTES} SELECT * FROM int_orders_enriched"
+INT_CUSTOMER_PAYMENT_HISTORY_SQL = f"WITH {ENRICHED_CTES} SELECT * FROM int_customer_payment_history"
+CUSTOMER_DOMINANT_PAYMENT_TYPE_SQL = f"""WITH {STAGING_CTES}
+SELECT customer_unique_id, dominant_payment_type,
+       CAST(dominant_value_brl AS DECIMAL(18,2)) AS dominant_value_brl, methods
+FROM ({PERSON_DOMINANT_SQL})"""

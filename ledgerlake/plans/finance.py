@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from ledgerlake.functions import (MONEY, approx_percentiles, days_between, exact_percentiles,
                                   flag, month_start, pct, rounded_ratio, tier, year_start)
 from ledgerlake.plans.core import late_delivery
+from ledgerlake.plans.enrich import ENRICHED_CTES
+from ledgerlake.plans.sqltext import days, money_pct, ratio
+from ledgerlake.plans.sqltext import pct as pct_sql
 
 PAYMENT_OPERATIONS_COLUMNS = [
     "order_id", "customer_unique_id", "customer_city", "customer_state",
@@ -147,3 +150,100 @@ def fct_customer_kpis(history: DataFrame, cuts: DataFrame | None = None) -> Data
         (F.col("total_transactions") > 1).alias("is_repeat_payer"),
         "cohort_month", "cohort_size", "dominant_payment_type", "avg_installments",
         "customer_segment")
+
+
+MONTHLY_PAYMENT_TOTALS_BODY_SQL = f"""
+SELECT CAST(date_trunc('month', order_purchased_at) AS DATE) AS transaction_month,
+       CAST(sum(total_paid_usd) AS DECIMAL(18,2)) AS monthly_tpv_usd,
+       count(*) AS monthly_transaction_count,
+       count_if(is_delivered) AS monthly_successful_count,
+       {pct_sql('count_if(is_delivered)', 'count(*)')} AS monthly_success_rate_pct
+FROM int_orders_enriched WHERE order_purchased_at IS NOT NULL
+GROUP BY 1
+"""
+
+FCT_PAYMENT_OPERATIONS_BODY_SQL = f"""
+SELECT e.order_id, e.customer_unique_id, e.customer_city, e.customer_state,
+       e.customer_zip_code_prefix, e.order_purchased_at, e.order_approved_at,
+       e.order_delivered_customer_date, CAST(e.order_purchased_at AS DATE) AS transaction_date,
+       CAST(date_trunc('month', e.order_purchased_at) AS DATE) AS transaction_month,
+       CAST(date_trunc('year', e.order_purchased_at) AS DATE) AS transaction_year,
+       e.order_status, e.primary_payment_type, e.max_installments, e.is_installment_payment,
+       e.is_delivered, e.is_failed_transaction,
+       e.total_paid_usd AS transaction_value_usd, e.total_paid_brl AS transaction_value_brl,
+       e.total_freight_usd AS processing_fee_usd,
+       {money_pct('e.total_freight_usd', 'e.total_paid_usd')} AS processing_fee_pct,
+       e.total_item_price_usd AS service_revenue_usd, e.days_to_approval,
+       coalesce(e.days_to_approval > 2, false) AS is_approval_sla_breached,
+       e.days_to_deliver,
+       coalesce(e.days_to_deliver > {days('e.order_purchased_at', 'e.order_estimated_delivery_date')},
+                false) AS is_late_delivery,
+       e.is_delivered::INTEGER AS is_success_int, e.is_failed_transaction::INTEGER AS is_failure_int,
+       {money_pct('e.total_paid_usd', 'm.monthly_tpv_usd')} AS pct_of_monthly_tpv,
+       m.monthly_tpv_usd, m.monthly_transaction_count, m.monthly_success_rate_pct
+FROM int_orders_enriched e
+LEFT JOIN monthly_payment_totals m
+  ON CAST(date_trunc('month', e.order_purchased_at) AS DATE) = m.transaction_month
+"""
+
+CLV_PERCENTILE_CUTS_BODY_SQL = """
+WITH v AS (SELECT total_payment_volume_usd::DOUBLE AS x,
+                  row_number() OVER (ORDER BY total_payment_volume_usd) - 1 AS i,
+                  count(*) OVER () AS n
+           FROM int_customer_payment_history),
+p AS (SELECT * FROM (VALUES (1, 0.25), (2, 0.5), (3, 0.75), (4, 0.9)) t(k, p)),
+pos AS (SELECT k, (n - 1) * p AS h, floor((n - 1) * p) AS lo, ceil((n - 1) * p) AS hi
+        FROM p, (SELECT DISTINCT n FROM v)),
+cut AS (SELECT pos.k, CASE WHEN pos.hi = pos.lo THEN vl.x
+                      ELSE (pos.hi - pos.h) * vl.x + (pos.h - pos.lo) * vh.x END AS c
+        FROM pos JOIN v vl ON vl.i = pos.lo JOIN v vh ON vh.i = pos.hi)
+SELECT (SELECT c FROM cut WHERE k = 1) AS clv_p25, (SELECT c FROM cut WHERE k = 2) AS clv_p50,
+       (SELECT c FROM cut WHERE k = 3) AS clv_p75, (SELECT c FROM cut WHERE k = 4) AS clv_p90,
+       (SELECT sum(total_payment_volume_usd)::DOUBLE / count(*)
+        FROM int_customer_payment_history) AS clv_avg
+"""
+
+COHORT_SIZES_BODY_SQL = """
+SELECT CAST(date_trunc('month', first_transaction_date) AS DATE) AS cohort_month,
+       count(DISTINCT customer_unique_id) AS cohort_size
+FROM int_customer_payment_history GROUP BY 1
+"""
+
+FCT_CUSTOMER_KPIS_BODY_SQL = f"""
+SELECT h.customer_unique_id, h.customer_city, h.customer_state, h.customer_zip_code_prefix,
+       h.total_payment_volume_usd AS clv_usd,
+       CASE WHEN h.total_payment_volume_usd >= c.clv_p90 THEN 'Top 10%'
+            WHEN h.total_payment_volume_usd >= c.clv_p75 THEN 'Top 25%'
+            WHEN h.total_payment_volume_usd >= c.clv_p50 THEN 'Above Median'
+            WHEN h.total_payment_volume_usd >= c.clv_p25 THEN 'Below Median'
+            ELSE 'Bottom 25%' END AS clv_percentile_tier,
+       h.avg_transaction_value_usd AS atv_usd, h.total_transactions,
+       h.successful_transactions, h.failed_transactions, h.transaction_success_rate_pct,
+       h.installment_transaction_count, h.installment_rate_pct,
+       CASE WHEN h.installment_rate_pct >= 75 THEN 'High Risk'
+            WHEN h.installment_rate_pct >= 40 THEN 'Medium Risk' ELSE 'Low Risk' END
+         AS payment_risk_tier,
+       {ratio('h.appr_sum', 'h.appr_n')} AS avg_days_to_approval,
+       h.customer_tenure_days, h.first_transaction_date, h.last_transaction_date,
+       h.total_transactions > 1 AS is_repeat_payer,
+       CAST(date_trunc('month', h.first_transaction_date) AS DATE) AS cohort_month,
+       s.cohort_size, h.dominant_payment_type, h.avg_installments, h.customer_segment
+FROM history_parts h
+CROSS JOIN clv_percentile_cuts c
+LEFT JOIN cohort_sizes s
+  ON CAST(date_trunc('month', h.first_transaction_date) AS DATE) = s.cohort_month
+"""
+
+FINANCE_CTES = f"""{ENRICHED_CTES},
+monthly_payment_totals AS ({MONTHLY_PAYMENT_TOTALS_BODY_SQL}),
+fct_payment_operations AS ({FCT_PAYMENT_OPERATIONS_BODY_SQL}),
+clv_percentile_cuts AS ({CLV_PERCENTILE_CUTS_BODY_SQL}),
+cohort_sizes AS ({COHORT_SIZES_BODY_SQL}),
+fct_customer_kpis AS ({FCT_CUSTOMER_KPIS_BODY_SQL})
+"""
+
+MONTHLY_PAYMENT_TOTALS_SQL = f"WITH {FINANCE_CTES} SELECT * FROM monthly_payment_totals"
+FCT_PAYMENT_OPERATIONS_SQL = f"WITH {FINANCE_CTES} SELECT * FROM fct_payment_operations"
+CLV_PERCENTILE_CUTS_SQL = f"WITH {FINANCE_CTES} SELECT * FROM clv_percentile_cuts"
+COHORT_SIZES_SQL = f"WITH {FINANCE_CTES} SELECT * FROM cohort_sizes"
+FCT_CUSTOMER_KPIS_SQL = f"WITH {FINANCE_CTES} SELECT * FROM fct_customer_kpis"
