@@ -255,3 +255,126 @@ def payment_value_quantiles_approx(spark, source_dir):
 def flagship(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily revenue in USD: staging, FX gap fill, enrichment, order fact, daily rollup."""
     return fct_daily_revenue(spark, source_dir)
+
+
+# builds and publication -------------------------------------------------------
+
+def _out(spark, out_dir, job):
+    from ledgerlake.session import new_run_dir
+    return out_dir or new_run_dir(spark, job)
+
+
+def raw_load_validate(spark, source_dir):
+    from ledgerlake.plans.build import raw_load_validate as validate
+    return validate(load_tables(spark, source_dir))
+
+
+def full_build(spark, source_dir, out_dir=None, as_of=None):
+    from ledgerlake.plans.build import full_build as build
+    return build(models_for(spark, source_dir, as_of), _out(spark, out_dir, "full_build"))
+
+
+def export_marts_csv(spark, source_dir, out_dir=None, as_of=None):
+    from ledgerlake.plans.build import export_marts_csv as export
+    return export(models_for(spark, source_dir, as_of), _out(spark, out_dir, "export_marts_csv"))
+
+
+def gated_publish(spark, source_dir, publish_dir=None, as_of=None):
+    import uuid
+
+    from ledgerlake.plans.build import gated_publish as publish
+    return publish(models_for(spark, source_dir, as_of), _out(spark, publish_dir, "publish"),
+                   uuid.uuid4().hex[:12])
+
+
+def as_of_rebuild_reproducible(spark, source_dir, out_dir=None, as_of=None):
+    from ledgerlake.plans.build import rebuild_differences
+    tables = load_tables(spark, source_dir)
+    m = Models(tables, BuildConfig(as_of=as_of))
+    root = _out(spark, out_dir, "rebuild")
+    return rebuild_differences(tables, m.as_of, f"{root}/a", f"{root}/b")
+
+
+def fx_rates_ingest(spark, source_dir, out_dir=None):
+    """Dense daily rates from the landed responses; unparseable ones are quarantined."""
+    from ledgerlake.operators.calendar import fill_calendar
+    from ledgerlake.sources.sinks import write_mart
+    payloads = load_tables(spark, source_dir).fx_payloads
+    root = _out(spark, out_dir, "fx_rates_ingest")
+    write_mart(fx_payloads.quarantined_payloads(payloads), f"{root}/quarantine")
+    quotes = fx_payloads.latest_quotes(payloads)
+    days = fill_calendar(quotes, "rate_date", ["exchange_rate_to_usd"], keys=["currency_code"])
+    like = days.select("rate_date", "currency_code", "exchange_rate_to_usd")
+    write_mart(like, f"{root}/rates")
+    return spark.read.schema(like.schema).parquet(f"{root}/rates").select(*like.columns)
+
+
+# incremental ------------------------------------------------------------------
+
+def _store(spark, source_dir, out_dir, job):
+    from ledgerlake.plans.incremental import OrderFactStore
+    tables = load_tables(spark, source_dir)
+    return tables, OrderFactStore(tables, f"{_out(spark, out_dir, job)}/fct_orders")
+
+
+def _window(tables, t1, t2):
+    from ledgerlake.plans.incremental import landing_window
+    if t1 is None or t2 is None:
+        d1, d2 = landing_window(tables.raw_orders)
+        t1, t2 = t1 or d1, t2 or d2
+    return t1, t2
+
+
+def fct_orders_newer_than_target(spark, source_dir, t1=None, t2=None):
+    from ledgerlake.plans.incremental import fct_orders_as_of, newer_than_mark
+    tables = load_tables(spark, source_dir)
+    t1, t2 = _window(tables, t1, t2)
+    return newer_than_mark(fct_orders_as_of(tables, t2), fct_orders_as_of(tables, t1))
+
+
+def fct_orders_upsert(spark, source_dir, t1=None, t2=None, out_dir=None):
+    tables, store = _store(spark, source_dir, out_dir, "fct_orders_upsert")
+    t1, t2 = _window(tables, t1, t2)
+    store.build_full(t1)
+    store.upsert_window(t1, t2, "window-1")
+    return store.read()
+
+
+def fct_orders_lookback_upsert(spark, source_dir, t1=None, t2=None, lookback_days=3, out_dir=None):
+    import datetime as dt
+    tables, store = _store(spark, source_dir, out_dir, "fct_orders_lookback_upsert")
+    t1, t2 = _window(tables, t1, t2)
+    store.build_full(t1)
+    store.lookback_upsert(t1, t2, dt.timedelta(days=lookback_days), "lookback-1")
+    return store.read()
+
+
+def fct_orders_restart_replay(spark, source_dir, cuts=None, stop_at=2, out_dir=None):
+    from ledgerlake.plans.incremental import landing_cuts
+    tables, store = _store(spark, source_dir, out_dir, "fct_orders_restart_replay")
+    store.replay(cuts or landing_cuts(tables.raw_orders), stop_at=stop_at)
+    return store.read()
+
+
+def incremental_monthly_backfill(spark, source_dir, out_dir=None):
+    tables, store = _store(spark, source_dir, out_dir, "incremental_monthly_backfill")
+    store.backfill_by_month(store.table.path.rsplit("/", 1)[0] + "/fct_orders_source")
+    return store.read()
+
+
+def fct_orders_incremental_refresh(spark, source_dir, stored_cut=None, out_dir=None):
+    """Refresh a stored fact from the whole input; the stored fact is the one
+    built from the rows landed up to stored_cut (default: 30 days before the
+    newest landing), standing for the previous run's output."""
+    tables, store = _store(spark, source_dir, out_dir, "fct_orders_incremental_refresh")
+    cut = stored_cut or _window(tables, None, None)[0]
+    store.build_full(cut)
+    store.refresh("refresh-1")
+    return store.read()
+
+
+def incremental_missed_orders(spark, source_dir, t1=None, t2=None):
+    from ledgerlake.plans.incremental import missed_orders
+    tables = load_tables(spark, source_dir)
+    t1, t2 = _window(tables, t1, t2)
+    return missed_orders(tables, t1, t2)
