@@ -61,14 +61,18 @@ def _usd(brl: str) -> F.Column:
 
 
 def int_orders_enriched(orders: DataFrame, customers: DataFrame, items: DataFrame,
-                        payments: DataFrame, fx_calendar: DataFrame) -> DataFrame:
+                        payments: DataFrame, fx_calendar: DataFrame,
+                        item_rollup: DataFrame | None = None,
+                        payment_rollup: DataFrame | None = None) -> DataFrame:
     """One enriched row per order of `orders` (a stg_orders frame).
 
     The FX calendar holds one row per calendar day of the quoted range, so it
     is broadcast: its size is bounded by the number of days, not by the data.
+    Precomputed rollups can be passed in (a stream enriching small batches of
+    orders reuses them instead of re-aggregating every item and payment).
     """
-    item_r = order_item_rollup(items)
-    pay_r = order_payment_rollup(payments)
+    item_r = item_rollup if item_rollup is not None else order_item_rollup(items)
+    pay_r = payment_rollup if payment_rollup is not None else order_payment_rollup(payments)
     fx = fx_calendar.select(F.col("rate_date").alias("_rate_date"),
                             F.col("exchange_rate_to_usd").alias("_rate"))
     joined = (orders

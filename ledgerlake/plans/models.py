@@ -37,9 +37,11 @@ def default_as_of(raw_orders: DataFrame) -> dt.datetime:
 class Models:
     """Lazily built staging views, intermediates and marts of one build."""
 
-    def __init__(self, tables: RawTables, config: BuildConfig | None = None):
+    def __init__(self, tables: RawTables, config: BuildConfig | None = None,
+                 rollups: tuple[DataFrame, DataFrame] | None = None):
         self.tables = tables
         self.config = config or BuildConfig()
+        self.rollups = rollups
         self._persisted: list[DataFrame] = []
 
     @property
@@ -83,9 +85,10 @@ class Models:
     # intermediates
     @cached_property
     def int_orders_enriched(self) -> DataFrame:
+        item_r, pay_r = self.rollups or (None, None)
         return enrich.int_orders_enriched(self.stg_orders, self.stg_customers,
                                           self.stg_order_items, self.stg_payments,
-                                          self.fx_fill_calendar)
+                                          self.fx_fill_calendar, item_r, pay_r)
 
     @cached_property
     def history_with_parts(self) -> DataFrame:
