@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions import (MONEY, approx_percentiles, days_between, exact_percentiles,
                                   flag, month_start, pct, rounded_ratio, tier, year_start)
-from ledgerlake.plans.core import late_delivery
+from ledgerlake.plans.core import (DIM_CUSTOMERS_BODY_SQL, DIM_PRODUCTS_BODY_SQL,
+                                   FCT_DAILY_REVENUE_BODY_SQL, FCT_ORDERS_BODY_SQL, late_delivery)
 from ledgerlake.plans.enrich import ENRICHED_CTES
 from ledgerlake.plans.sqltext import days, money_pct, ratio
 from ledgerlake.plans.sqltext import pct as pct_sql
@@ -247,3 +248,10 @@ FCT_PAYMENT_OPERATIONS_SQL = f"WITH {FINANCE_CTES} SELECT * FROM fct_payment_ope
 CLV_PERCENTILE_CUTS_SQL = f"WITH {FINANCE_CTES} SELECT * FROM clv_percentile_cuts"
 COHORT_SIZES_SQL = f"WITH {FINANCE_CTES} SELECT * FROM cohort_sizes"
 FCT_CUSTOMER_KPIS_SQL = f"WITH {FINANCE_CTES} SELECT * FROM fct_customer_kpis"
+
+MART_CTES = f"""{FINANCE_CTES},
+fct_orders AS ({FCT_ORDERS_BODY_SQL}),
+fct_daily_revenue AS ({FCT_DAILY_REVENUE_BODY_SQL}),
+dim_customers AS ({DIM_CUSTOMERS_BODY_SQL}),
+dim_products AS ({DIM_PRODUCTS_BODY_SQL})
+"""

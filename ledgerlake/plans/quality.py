@@ -13,8 +13,10 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions import normalize_label
+from ledgerlake.plans.core import AS_OF_DEFAULT_SQL
+from ledgerlake.plans.finance import MART_CTES
 from ledgerlake.plans.models import Models
+from ledgerlake.plans.staging import STAGING_CTES
 
 UNIQUE_COLUMNS = [
     ("raw_orders", "order_id"), ("raw_customers", "customer_id"),
@@ -246,3 +248,78 @@ def quality_report(models: Models) -> DataFrame:
         rows.append(counted.select(F.lit(name).alias("check_name"), F.lit(severity).alias("severity"),
                                    "violations", status.alias("status")))
     return _union(rows)
+
+
+# Reference SQL of the checks (DuckDB, over the raw tables).
+
+DQ_ORPHAN_PAYMENTS_SQL = f"""WITH {STAGING_CTES}
+SELECT p.order_id, count(*) AS orphaned_payment_records
+FROM stg_payments p
+WHERE NOT EXISTS (SELECT 1 FROM stg_orders o WHERE o.order_id = p.order_id)
+GROUP BY p.order_id
+"""
+
+DQ_DELIVERED_WITHOUT_ITEMS_SQL = f"""WITH {STAGING_CTES}
+SELECT o.order_id, o.order_status FROM stg_orders o
+WHERE o.order_status = 'DELIVERED'
+  AND NOT EXISTS (SELECT 1 FROM raw_order_items i WHERE i.order_id = o.order_id)
+"""
+
+DQ_NON_POSITIVE_PAYMENTS_SQL = f"""WITH {STAGING_CTES}
+SELECT order_id, payment_value, payment_type FROM stg_payments
+WHERE payment_value <= 0 AND payment_type IS NOT NULL
+  AND payment_type NOT IN ('VOUCHER', 'NOT_DEFINED')
+"""
+
+DQ_MISSING_FX_ORDERS_SQL = f"""WITH {STAGING_CTES}
+SELECT o.order_id, o.order_purchased_at FROM stg_orders o
+WHERE NOT EXISTS (SELECT 1 FROM fx_fill_calendar f
+                  WHERE f.rate_date = CAST(o.order_purchased_at AS DATE))
+"""
+
+DQ_RELATIONSHIPS_SQL = f"""WITH {MART_CTES}
+SELECT f.customer_unique_id, count(*) AS orders FROM fct_orders f
+WHERE f.customer_unique_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM dim_customers d WHERE d.customer_unique_id = f.customer_unique_id)
+GROUP BY f.customer_unique_id
+"""
+
+DQ_REVENUE_ANOMALIES_SQL = f"""WITH {MART_CTES},
+d AS (SELECT order_date, gross_revenue_usd FROM fct_daily_revenue WHERE order_date IS NOT NULL),
+s AS (SELECT sum(gross_revenue_usd)::DOUBLE / count(*) AS m,
+             stddev_samp(gross_revenue_usd::DOUBLE) AS sd FROM d),
+z AS (SELECT d.order_date, d.gross_revenue_usd::DOUBLE AS gross_revenue_usd, s.m AS mean_revenue,
+             s.sd AS stddev_revenue,
+             floor(abs(d.gross_revenue_usd::DOUBLE - s.m) / s.sd * 100 + 0.5) / 100.0 AS z_score
+      FROM d CROSS JOIN s WHERE s.sd IS NOT NULL AND s.sd <> 0)
+SELECT * FROM z WHERE z_score > 3
+"""
+
+SOURCE_FRESHNESS_SQL = f"""
+WITH n AS (SELECT max(order_purchase_timestamp) AS newest_purchase_at FROM raw_orders),
+a AS (SELECT newest_purchase_at,
+             (epoch({AS_OF_DEFAULT_SQL}) - epoch(newest_purchase_at)) / 3600.0 AS age_hours FROM n)
+SELECT newest_purchase_at, age_hours,
+       CASE WHEN age_hours IS NULL OR age_hours > 48 THEN 'error'
+            WHEN age_hours > 24 THEN 'warn' ELSE 'pass' END AS status
+FROM a
+"""
+
+DQ_NOT_NULL_SQL = f"""WITH {MART_CTES}
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{m}' AS model, '{c}' AS column_name, count_if({c} IS NULL) AS null_rows FROM "
+    + ("(SELECT * FROM fct_daily_revenue)" if m == "fct_daily_revenue" else m)
+    for m, c in NOT_NULL_COLUMNS)
+
+DQ_ACCEPTED_VALUES_SQL = f"""WITH {MART_CTES}
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{m}' AS model, '{c}' AS column_name, CAST({c} AS VARCHAR) AS value, count(*) AS occurrences "
+    f"FROM {m} WHERE {c} IS NOT NULL AND {c} NOT IN ("
+    + ", ".join("'" + v + "'" for v in vals) + f") GROUP BY {c}"
+    for m, c, vals in ACCEPTED_VALUES)
+
+DQ_UNIQUE_KEYS_SQL = f"""WITH {MART_CTES}
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{m}' AS model, '{c}' AS column_name, CAST({c} AS VARCHAR) AS value, count(*) AS occurrences "
+    f"FROM {m} WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1"
+    for m, c in UNIQUE_COLUMNS)

@@ -15,6 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions import MONEY, month_start, normalize_label, pct, rounded_ratio, trim_space
+from ledgerlake.plans.finance import MART_CTES
+from ledgerlake.plans.sqltext import money_pct as money_pct_sql
+from ledgerlake.plans.sqltext import norm as norm_sql
+from ledgerlake.plans.sqltext import pct as pct_sql
+from ledgerlake.plans.sqltext import ratio as ratio_sql
+from ledgerlake.plans.staging import STAGING_CTES
 
 
 def _total(df: DataFrame, expr, name: str) -> DataFrame:
@@ -250,3 +256,148 @@ def payment_value_quantiles_approx(payments: DataFrame, accuracy: int = 10000) -
         F.percentile_approx("payment_value", F.array(F.lit(0.5), F.lit(0.9)), accuracy).alias("_q"))
     return g.select("payment_type", "payments", F.col("_q")[0].cast(MONEY).alias("p50"),
                     F.col("_q")[1].cast(MONEY).alias("p90"))
+
+
+# Reference SQL of the reports (DuckDB, over the raw tables).
+
+REPORT_SLA_BY_PAYMENT_TYPE_SQL = f"""WITH {MART_CTES}
+SELECT primary_payment_type, count(*) AS orders, count_if(is_approval_sla_breached) AS breached,
+       {pct_sql('count_if(is_approval_sla_breached)', 'count(*)')} AS breach_rate_pct,
+       {pct_sql('count(*)', '(SELECT count(*) FROM fct_payment_operations)')} AS share_of_orders_pct
+FROM fct_payment_operations GROUP BY primary_payment_type
+"""
+
+REPORT_CLV_BY_RISK_TIER_SQL = f"""WITH {MART_CTES}
+SELECT payment_risk_tier, count(*) AS persons, sum(clv_usd)::DOUBLE / count(clv_usd) AS mean_clv_usd
+FROM fct_customer_kpis WHERE customer_unique_id IS NOT NULL GROUP BY payment_risk_tier
+"""
+
+REPORT_TPV_CONCENTRATION_SQL = f"""WITH {MART_CTES}
+SELECT clv_percentile_tier, count(*) AS persons,
+       CAST(coalesce(sum(clv_usd), 0) AS DECIMAL(18,2)) AS tpv_usd,
+       {money_pct_sql('coalesce(sum(clv_usd), 0)', '(SELECT sum(clv_usd) FROM fct_customer_kpis)')}
+         AS share_of_tpv_pct
+FROM fct_customer_kpis GROUP BY clv_percentile_tier
+"""
+
+REPORT_REPEAT_PAYER_RATE_SQL = f"""WITH {MART_CTES}
+SELECT count(*) AS persons, count_if(is_repeat_payer) AS repeat_payers,
+       {pct_sql('count_if(is_repeat_payer)', 'count(*)')} AS repeat_payer_rate_pct
+FROM fct_customer_kpis WHERE customer_unique_id IS NOT NULL
+"""
+
+STATE_DELIVERY_PERFORMANCE_SQL = f"""WITH {MART_CTES}
+SELECT customer_state, count(*) AS orders, count_if(is_delivered) AS delivered,
+       {ratio_sql('sum(days_to_deliver)', 'count(days_to_deliver)')} AS avg_delivery_days,
+       {pct_sql('count_if(is_late_delivery)', 'count_if(is_delivered)')} AS late_rate_pct,
+       count_if(is_approval_sla_breached) AS sla_breaches
+FROM fct_payment_operations GROUP BY customer_state
+"""
+
+CUSTOMER_SEGMENT_SUMMARY_SQL = f"""WITH {MART_CTES}
+SELECT customer_segment, count(*) AS persons, sum(total_transactions)::BIGINT AS orders,
+       CAST(sum(lifetime_value_usd) AS DECIMAL(18,2)) AS lifetime_value_usd,
+       {pct_sql('count(*)', '(SELECT count(*) FROM dim_customers)')} AS share_of_persons_pct
+FROM dim_customers GROUP BY customer_segment
+"""
+
+PAYMENT_MIX_MONTHLY_SQL = f"""WITH {STAGING_CTES},
+g AS (SELECT CAST(date_trunc('month', o.order_purchased_at) AS DATE) AS month, p.payment_type,
+             count(*) AS payments, count(DISTINCT p.order_id) AS orders,
+             CAST(sum(p.payment_value) AS DECIMAL(18,2)) AS value_brl
+      FROM stg_payments p JOIN stg_orders o ON p.order_id = o.order_id GROUP BY 1, 2),
+t AS (SELECT month, sum(value_brl) AS total FROM g GROUP BY month)
+SELECT g.month, g.payment_type, g.payments, g.orders, g.value_brl,
+       {money_pct_sql('g.value_brl', 't.total')} AS share_of_month_pct
+FROM g JOIN t ON g.month IS NOT DISTINCT FROM t.month
+"""
+
+INSTALLMENT_DISTRIBUTION_SQL = f"""WITH {STAGING_CTES},
+g AS (SELECT payment_type, payment_installments, count(*) AS payments,
+             CAST(sum(payment_value) AS DECIMAL(18,2)) AS value_brl
+      FROM stg_payments GROUP BY 1, 2),
+t AS (SELECT payment_type, sum(payments) AS n FROM g GROUP BY 1)
+SELECT g.payment_type, g.payment_installments, g.payments, g.value_brl,
+       {pct_sql('g.payments', 't.n')} AS share_of_type_pct
+FROM g JOIN t ON g.payment_type IS NOT DISTINCT FROM t.payment_type
+"""
+
+ORDER_STATUS_MONTHLY_SQL = f"""WITH {STAGING_CTES}
+SELECT CAST(date_trunc('month', order_purchased_at) AS DATE) AS month, order_status,
+       count(*) AS orders
+FROM stg_orders GROUP BY 1, 2
+"""
+
+PAYMENT_RECONCILIATION_SQL = f"""WITH {MART_CTES}
+SELECT order_id, order_total_brl, total_paid_brl,
+       CAST(total_paid_brl - order_total_brl AS DECIMAL(18,2)) AS difference_brl, order_status
+FROM int_orders_enriched WHERE total_paid_brl <> order_total_brl
+"""
+
+REPORT_PAYMENT_KPIS_SQL = f"""WITH {MART_CTES}
+SELECT transaction_month, primary_payment_type, count(*) AS orders,
+       CAST(sum(transaction_value_usd) AS DECIMAL(18,2)) AS tpv_usd,
+       {pct_sql('count_if(is_installment_payment)', 'count(*)')} AS installment_rate_pct,
+       {ratio_sql('sum(max_installments)', 'count(max_installments)')} AS avg_installments,
+       {pct_sql('count_if(is_delivered)', 'count(*)')} AS success_rate_pct,
+       {pct_sql('count_if(is_late_delivery)', 'count(*)')} AS late_rate_pct
+FROM fct_payment_operations GROUP BY 1, 2
+"""
+
+_LOOKUP_SQL = f"""
+SELECT {norm_sql("regexp_replace(product_category_name, '^' || chr(65279), '')")} AS k,
+       min(trim(product_category_name_english, ' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12)))
+         AS product_category_name_english
+FROM category_translation GROUP BY 1
+"""
+
+REPORT_TRANSLATE_CATEGORIES_SQL = f"""WITH {MART_CTES}, lookup AS ({_LOOKUP_SQL})
+SELECT d.product_id, d.product_category_name, l.product_category_name_english
+FROM dim_products d LEFT JOIN lookup l ON d.product_category_name = l.k
+"""
+
+CATEGORY_REVENUE_MONTHLY_SQL = f"""WITH {MART_CTES}, lookup AS ({_LOOKUP_SQL}),
+tr AS (SELECT d.product_id, d.product_category_name, l.product_category_name_english
+       FROM dim_products d LEFT JOIN lookup l ON d.product_category_name = l.k)
+SELECT CAST(date_trunc('month', o.order_purchased_at) AS DATE) AS month,
+       coalesce(tr.product_category_name_english, tr.product_category_name) AS category,
+       count(*) AS items, count(DISTINCT i.order_id) AS orders,
+       CAST(coalesce(sum(i.item_price), 0) AS DECIMAL(18,2)) AS revenue_brl
+FROM stg_order_items i JOIN stg_orders o ON i.order_id = o.order_id
+LEFT JOIN tr ON i.product_id = tr.product_id
+GROUP BY 1, 2
+"""
+
+REPORT_COHORT_RETENTION_SQL = f"""WITH {MART_CTES},
+active AS (SELECT DISTINCT customer_unique_id,
+                  CAST(date_trunc('month', order_purchased_at) AS DATE) AS m
+           FROM int_orders_enriched
+           WHERE customer_unique_id IS NOT NULL AND order_purchased_at IS NOT NULL),
+coh AS (SELECT customer_unique_id, min(m) AS cohort_month FROM active GROUP BY 1),
+sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM coh GROUP BY 1),
+last AS (SELECT max(CAST(date_trunc('month', order_purchased_at) AS DATE)) AS l FROM int_orders_enriched),
+grid AS (SELECT s.cohort_month, s.cohort_size, k AS month_offset
+         FROM sizes s, last,
+              range(0, CAST(date_diff('month', s.cohort_month, last.l) + 1 AS BIGINT)) r(k)),
+cnt AS (SELECT c.cohort_month, date_diff('month', c.cohort_month, a.m) AS month_offset,
+               count(*) AS n
+        FROM active a JOIN coh c ON a.customer_unique_id = c.customer_unique_id GROUP BY 1, 2)
+SELECT g.cohort_month, CAST(g.month_offset AS INTEGER) AS month_offset, g.cohort_size,
+       coalesce(cnt.n, 0) AS active_persons,
+       {pct_sql('coalesce(cnt.n, 0)', 'g.cohort_size')} AS retention_pct
+FROM grid g LEFT JOIN cnt ON g.cohort_month = cnt.cohort_month AND g.month_offset = cnt.month_offset
+"""
+
+REPORT_ROLLING_REVENUE_ANOMALIES_SQL = f"""WITH {MART_CTES},
+d AS (SELECT order_date, gross_revenue_usd FROM fct_daily_revenue WHERE order_date IS NOT NULL),
+s AS (SELECT a.order_date, count(*) AS baseline_days, sum(b.gross_revenue_usd)::DOUBLE / count(*) AS m,
+             stddev_samp(b.gross_revenue_usd::DOUBLE) AS sd
+      FROM d a JOIN d b ON b.order_date BETWEEN a.order_date - 30 AND a.order_date - 1
+      GROUP BY a.order_date),
+z AS (SELECT d.order_date, d.gross_revenue_usd::DOUBLE AS gross_revenue_usd, s.baseline_days,
+             s.m AS mean_revenue, s.sd AS stddev_revenue,
+             floor(abs(d.gross_revenue_usd::DOUBLE - s.m) / s.sd * 100 + 0.5) / 100.0 AS z_score
+      FROM d JOIN s ON d.order_date = s.order_date
+      WHERE s.baseline_days >= 2 AND s.sd <> 0)
+SELECT * FROM z WHERE z_score > 3
+"""

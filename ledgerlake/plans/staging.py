@@ -207,5 +207,6 @@ stg_customers AS ({STG_CUSTOMERS_SQL}),
 stg_payments AS ({STG_PAYMENTS_SQL}),
 stg_order_items AS ({STG_ORDER_ITEMS_SQL}),
 stg_products AS ({STG_PRODUCTS_SQL}),
+stg_brl_usd_exchange_rate AS ({STG_BRL_USD_EXCHANGE_RATE_SQL}),
 fx_fill_calendar AS ({FX_FILL_CALENDAR_SQL})
 """

@@ -141,8 +141,10 @@ def _status_changes(key, batches, state):
 def run_status_change_stream(versions: DataFrame, out_path: str, checkpoint: str,
                              available_now: bool = True) -> None:
     """Append one row per order status transition to out_path (Parquet)."""
-    v = versions.select("order_id", "landed_at",
-                        normalize_label("order_status").alias("order_status")).dropDuplicates()
+    # No streaming dropDuplicates: its state would keep every row forever.
+    # Repeats within a batch are dropped by the state function, and a
+    # repeat arriving later is at or before the landed_at kept in state.
+    v = versions.select("order_id", "landed_at", normalize_label("order_status").alias("order_status"))
     changes = v.groupBy("order_id").applyInPandasWithState(
         _status_changes, CHANGES_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
     query = (changes.writeStream.outputMode("append").format("parquet")
