@@ -173,7 +173,16 @@ def source_freshness(spark, source_dir, as_of=None):
 
 
 def dq_quality_report(spark, source_dir, as_of=None):
-    return quality.quality_report(models_for(spark, source_dir, as_of))
+    """Verdict rows of every check. The enriched orders and person history are
+    persisted while the ten checks run, and the ten-row verdict is returned
+    as a small DataFrame once computed."""
+    m = models_for(spark, source_dir, as_of).persist_shared()
+    try:
+        report = quality.quality_report(m)
+        rows = [tuple(r) for r in report.collect()]
+    finally:
+        m.release()
+    return spark.createDataFrame(rows, report.schema)
 
 
 # reports --------------------------------------------------------------------

@@ -43,10 +43,15 @@ def order_item_rollup(stg_items: DataFrame) -> DataFrame:
 
 
 def order_payment_rollup(stg_pay: DataFrame) -> DataFrame:
-    """Paid total, distinct methods, largest plan and primary method per order."""
+    """Paid total, distinct methods, largest plan and primary method per order.
+
+    The distinct method count is the size of the per-order set of types: the
+    set holds at most the handful of payment types, combines map-side, and
+    saves the extra (order, type) shuffle that a distinct count plans.
+    """
     return stg_pay.groupBy("order_id").agg(
         F.sum("payment_value").cast(MONEY).alias("total_paid"),
-        F.count_distinct("payment_type").alias("payment_method_used"),
+        F.size(F.collect_set("payment_type")).cast("long").alias("payment_method_used"),
         F.max("payment_installments").alias("max_installments"),
         arg_max_payment("payment_type", "payment_value", "payment_sequence")
         .alias("primary_payment_type"))
