@@ -250,7 +250,7 @@ def quality_report(models: Models) -> DataFrame:
     return _union(rows)
 
 
-# Reference SQL of the checks (DuckDB, over the raw tables).
+# SQL statements of the check results (DuckDB, over the raw tables).
 
 DQ_ORPHAN_PAYMENTS_SQL = f"""WITH {STAGING_CTES}
 SELECT p.order_id, count(*) AS orphaned_payment_records

@@ -258,7 +258,7 @@ def payment_value_quantiles_approx(payments: DataFrame, accuracy: int = 10000) -
                     F.col("_q")[1].cast(MONEY).alias("p90"))
 
 
-# Reference SQL of the reports (DuckDB, over the raw tables).
+# SQL statements of the report results (DuckDB, over the raw tables).
 
 REPORT_SLA_BY_PAYMENT_TYPE_SQL = f"""WITH {MART_CTES}
 SELECT primary_payment_type, count(*) AS orders, count_if(is_approval_sla_breached) AS breached,

@@ -1,6 +1,6 @@
-"""SQL text fragments for the reference queries kept beside each model.
+"""SQL text fragments for the result statements kept beside each model.
 
-The reference queries state each model's result in plain SQL (DuckDB
+The statements give each model's result in plain SQL (DuckDB
 dialect) over the raw tables registered under their own names. Tests run
 them and compare with the Spark result. These helpers spell out the shared
 expressions once: label normalisation and exact half-away-from-zero rounding

@@ -118,7 +118,7 @@ def fx_rate_gaps(stg_rates: DataFrame) -> DataFrame:
         .select("gap_start", "gap_end", "gap_days", "filled_rate")
 
 
-# Reference SQL over the raw tables, one constant per model, used by the
+# SQL statements of each model's result over the raw tables, used by the
 # tests to check the Spark plans. Ties between different rows of one key keep
 # the greatest row, NULLs lowest, as the struct maximum above does.
 

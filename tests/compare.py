@@ -1,4 +1,4 @@
-"""Comparing a Spark result with reference rows as multisets."""
+"""Comparing a Spark result with rows of a SQL statement as multisets."""
 
 from __future__ import annotations
 
@@ -45,4 +45,4 @@ def assert_same_rows(spark_df, con, sql, check_columns=True):
     assert len(got) == len(want), (len(got), len(want))
     got_s, want_s = sorted(got, key=_key), sorted(want, key=_key)
     for g, w in zip(got_s, want_s):
-        assert g == w, f"\nspark:     {g}\nreference: {w}"
+        assert g == w, f"\nspark:     {g}\nsql:       {w}"

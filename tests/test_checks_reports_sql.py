@@ -1,4 +1,4 @@
-"""Checks and reports against their reference SQL at sf0.01 and on the odd tables."""
+"""Checks and reports against the SQL statement of their result at sf0.01 and on the odd tables."""
 
 import pytest
 
@@ -38,6 +38,6 @@ CASES = {
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference(spark, duck_factory, folder, name):
+def test_job_matches_sql(spark, duck_factory, folder, name):
     path = sf_dir(folder)
     assert_same_rows(getattr(jobs, name)(spark, path), duck_factory(path), CASES[name])

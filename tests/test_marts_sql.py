@@ -1,4 +1,4 @@
-"""Each model's Spark plan against its reference SQL at sf0.01 and on the odd tables."""
+"""Each model's Spark plan against the SQL statement of its result at sf0.01 and on the odd tables."""
 
 import pytest
 
@@ -35,6 +35,6 @@ def built(request, spark, duck_factory):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_model_matches_reference(built, name):
+def test_model_matches_sql(built, name):
     models, con = built
     assert_same_rows(models.mart(name), con, CASES[name])
