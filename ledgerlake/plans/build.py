@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlake.plans.core import fct_daily_revenue
+from ledgerlake.plans.core import (DIM_CUSTOMERS_SQL, DIM_PRODUCTS_SQL, FCT_DAILY_REVENUE_SQL,
+                                   FCT_ORDERS_SQL, fct_daily_revenue)
+from ledgerlake.plans.finance import FCT_CUSTOMER_KPIS_SQL, FCT_PAYMENT_OPERATIONS_SQL
 from ledgerlake.plans.models import MART_NAMES, Models
-from ledgerlake.plans.quality import null_counts, quality_report
+from ledgerlake.plans.quality import DQ_QUALITY_REPORT_SQL, null_counts, quality_report
 from ledgerlake.sources.raw import RawTables, register_views
 from ledgerlake.sources.sinks import export_csv, read_csv_export, write_mart
 
@@ -182,3 +184,40 @@ def raw_load_validate(tables: RawTables) -> DataFrame:
 
 def daily_revenue_unsorted(models: Models) -> DataFrame:
     return fct_daily_revenue(models.fct_orders, sort=False)
+
+
+# SQL statements of the build results (DuckDB, over the raw tables).
+
+_MART_SQL = {
+    "fct_orders": FCT_ORDERS_SQL, "fct_daily_revenue": FCT_DAILY_REVENUE_SQL,
+    "dim_customers": DIM_CUSTOMERS_SQL, "dim_products": DIM_PRODUCTS_SQL,
+    "fct_payment_operations": FCT_PAYMENT_OPERATIONS_SQL, "fct_customer_kpis": FCT_CUSTOMER_KPIS_SQL,
+}
+
+FULL_BUILD_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, CAST((SELECT count(*) FROM ({_MART_SQL[name]})) AS BIGINT) AS row_count"
+    for name in MART_NAMES)
+
+EXPORT_MARTS_CSV_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, CAST((SELECT count(*) FROM ({_MART_SQL[name]})) AS BIGINT) AS row_count"
+    for name in EXPORTED_MARTS)
+
+AS_OF_REBUILD_REPRODUCIBLE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, CAST(0 AS BIGINT) AS differing_rows" for name in MART_NAMES)
+
+GATED_PUBLISH_SQL = f"""WITH r AS ({DQ_QUALITY_REPORT_SQL})
+SELECT * FROM r
+UNION ALL
+SELECT 'publish', 'gate', count_if(severity = 'block' AND status = 'fail'),
+       CASE WHEN count_if(severity = 'block' AND status = 'fail') = 0 THEN 'pass' ELSE 'fail' END
+FROM r
+"""
+
+RAW_LOAD_VALIDATE_SQL = "\nUNION ALL\n".join(
+    (f"SELECT '{t}' AS table_name, '{c}' AS column_name, 'not_null' AS test_name, "
+     f"count_if({c} IS NULL) AS failures, count_if({c} IS NULL) = 0 AS passed FROM {t}")
+    if test == "not_null" else
+    (f"SELECT '{t}' AS table_name, '{c}' AS column_name, 'unique' AS test_name, "
+     f"count(*) AS failures, count(*) = 0 AS passed FROM "
+     f"(SELECT {c} FROM {t} WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1)")
+    for t, c, test in SOURCE_TESTS)

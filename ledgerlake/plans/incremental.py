@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 
 from ledgerlake.config import BuildConfig
 from ledgerlake.operators.incremental import BatchInterrupted, MonthPartitionedTable, run_batches
+from ledgerlake.plans.core import FCT_ORDERS_BODY_SQL
+from ledgerlake.plans.enrich import INT_ORDERS_ENRICHED_BODY_SQL
 from ledgerlake.plans.models import Models
+from ledgerlake.plans.staging import STAGING_CTES, STG_ORDERS_SQL
 from ledgerlake.sources.raw import RawTables
 
 
@@ -170,3 +173,64 @@ class OrderFactStore:
             name = "month-null" if m is None else f"month-{m.isoformat()}"
             batches.append((name, (lambda c=cond: fact.where(c))))
         return run_batches(self.table, batches)
+
+
+# SQL statements of the incremental results (DuckDB, over the raw tables). The
+# default window is T1 = newest purchase - 30 days, T2 = newest landing, as
+# landing_window computes; fct_orders as of a cut is the fact SQL over the
+# orders staged from the rows landed by then.
+
+def _staged_orders_landed_by(cut_sql: str) -> str:
+    return STG_ORDERS_SQL.replace("FROM raw_orders)", f"FROM raw_orders WHERE landed_at <= {cut_sql})")
+
+
+def _fact_from(orders_cte: str) -> str:
+    enriched = INT_ORDERS_ENRICHED_BODY_SQL.replace("FROM stg_orders o", f"FROM {orders_cte} o")
+    return FCT_ORDERS_BODY_SQL.replace("FROM int_orders_enriched", f"FROM ({enriched}) e")
+
+
+_WINDOW_CTES = f"""{STAGING_CTES},
+params AS (SELECT max(order_purchase_timestamp) - INTERVAL 30 DAY AS t1, max(landed_at) AS t2
+           FROM raw_orders),
+stg_t1 AS ({_staged_orders_landed_by('(SELECT t1 FROM params)')}),
+stg_t2 AS ({_staged_orders_landed_by('(SELECT t2 FROM params)')}),
+fct_t1 AS ({_fact_from('stg_t1')}),
+fct_t2 AS ({_fact_from('stg_t2')}),
+mark AS (SELECT max(order_purchased_at) AS m FROM fct_t1),
+landed_ids AS (SELECT DISTINCT order_id FROM raw_orders, params
+               WHERE landed_at > params.t1 AND landed_at <= params.t2)
+"""
+
+FCT_ORDERS_NEWER_THAN_TARGET_SQL = f"""WITH {_WINDOW_CTES}
+SELECT f.* FROM fct_t2 f, mark
+WHERE mark.m IS NULL OR f.order_purchased_at > mark.m
+"""
+
+FCT_ORDERS_UPSERT_SQL = f"""WITH {_WINDOW_CTES},
+batch AS (SELECT * FROM fct_t2 WHERE order_id IN (SELECT order_id FROM landed_ids))
+SELECT * FROM fct_t1 WHERE order_id NOT IN (SELECT order_id FROM batch)
+UNION ALL SELECT * FROM batch
+"""
+
+FCT_ORDERS_LOOKBACK_UPSERT_SQL = f"""WITH {_WINDOW_CTES},
+batch AS (SELECT f.* FROM fct_t2 f, mark
+          WHERE mark.m IS NULL OR f.order_purchased_at > mark.m - INTERVAL 3 DAY)
+SELECT * FROM fct_t1 WHERE order_id NOT IN (SELECT order_id FROM batch)
+UNION ALL SELECT * FROM batch
+"""
+
+FCT_ORDERS_INCREMENTAL_REFRESH_SQL = f"""WITH {_WINDOW_CTES},
+fct_all AS ({_fact_from('stg_orders')}),
+batch AS (SELECT f.* FROM fct_all f, mark WHERE mark.m IS NULL OR f.order_purchased_at > mark.m)
+SELECT * FROM fct_t1 WHERE order_id NOT IN (SELECT order_id FROM batch)
+UNION ALL SELECT * FROM batch
+"""
+
+INCREMENTAL_MISSED_ORDERS_SQL = f"""WITH {_WINDOW_CTES}
+SELECT f.order_id, f.order_purchased_at,
+       CASE WHEN f.order_id IN (SELECT order_id FROM fct_t1) THEN 'changed' ELSE 'late' END AS reason,
+       f.order_status
+FROM fct_t2 f, mark
+WHERE f.order_id IN (SELECT order_id FROM landed_ids) AND mark.m IS NOT NULL
+  AND (f.order_purchased_at IS NULL OR f.order_purchased_at <= mark.m)
+"""

@@ -323,3 +323,29 @@ DQ_UNIQUE_KEYS_SQL = f"""WITH {MART_CTES}
     f"SELECT '{m}' AS model, '{c}' AS column_name, CAST({c} AS VARCHAR) AS value, count(*) AS occurrences "
     f"FROM {m} WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1"
     for m, c in UNIQUE_COLUMNS)
+
+_CHECK_COUNTS = [
+    ("unique", "block", f"SELECT count(*) FROM ({DQ_UNIQUE_KEYS_SQL})"),
+    ("not_null", "block", f"SELECT coalesce(sum(null_rows), 0) FROM ({DQ_NOT_NULL_SQL})"),
+    ("accepted_values", "block", f"SELECT coalesce(sum(occurrences), 0) FROM ({DQ_ACCEPTED_VALUES_SQL})"),
+    ("relationships", "block", f"SELECT coalesce(sum(orders), 0) FROM ({DQ_RELATIONSHIPS_SQL})"),
+    ("orphan_payments", "block",
+     f"SELECT coalesce(sum(orphaned_payment_records), 0) FROM ({DQ_ORPHAN_PAYMENTS_SQL})"),
+    ("delivered_without_items", "block", f"SELECT count(*) FROM ({DQ_DELIVERED_WITHOUT_ITEMS_SQL})"),
+    ("non_positive_payments", "block", f"SELECT count(*) FROM ({DQ_NON_POSITIVE_PAYMENTS_SQL})"),
+    ("revenue_anomalies", "warn", f"SELECT count(*) FROM ({DQ_REVENUE_ANOMALIES_SQL})"),
+    ("missing_fx_rate", "warn", f"SELECT count(*) FROM ({DQ_MISSING_FX_ORDERS_SQL})"),
+    ("freshness", "alert",
+     f"SELECT CASE WHEN status = 'pass' THEN 0 ELSE 1 END FROM ({SOURCE_FRESHNESS_SQL})"),
+]
+
+DQ_QUALITY_REPORT_SQL = "WITH c AS (\n" + "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS check_name, '{sev}' AS severity, CAST(({count}) AS BIGINT) AS violations"
+    for name, sev, count in _CHECK_COUNTS) + f"""
+)
+SELECT check_name, severity, violations,
+       CASE WHEN violations = 0 THEN 'pass' WHEN severity = 'block' THEN 'fail'
+            WHEN severity = 'warn' THEN 'warn'
+            ELSE (SELECT status FROM ({SOURCE_FRESHNESS_SQL})) END AS status
+FROM c
+"""

@@ -53,3 +53,34 @@ def latest_quotes(payloads: DataFrame, quote_currency: str = "USD") -> DataFrame
         F.max(F.struct("fetched_at", "payload_id", "rate")).alias("_b"))
     return best.select("rate_date", "currency_code",
                        F.col("_b.rate").alias("exchange_rate_to_usd"))
+
+
+# SQL statements of the payload results (DuckDB JSON functions, over fx_payloads).
+
+_VALID_PAYLOADS_SQL = """
+SELECT * FROM fx_payloads
+WHERE json_valid(body) AND json_type(body, '$.rates') = 'OBJECT'
+"""
+
+FX_FLATTEN_QUOTES_SQL = f"""
+WITH ok AS ({_VALID_PAYLOADS_SQL}),
+d AS (SELECT payload_id, fetched_at, body, unnest(json_keys(body, '$.rates')) AS k FROM ok),
+c AS (SELECT payload_id, fetched_at, body, k, unnest(json_keys(body -> 'rates' -> k)) AS cur FROM d)
+SELECT payload_id, fetched_at, body ->> 'base' AS base, cur AS quote_currency,
+       CAST(k AS DATE) AS rate_date, CAST(body -> 'rates' -> k ->> cur AS DECIMAL(12,6)) AS rate
+FROM c
+"""
+
+FX_RATES_INGEST_SQL = f"""
+WITH q AS ({FX_FLATTEN_QUOTES_SQL}),
+best AS (SELECT upper(trim(base)) AS currency_code, rate_date,
+                first(rate ORDER BY fetched_at DESC, payload_id DESC) AS exchange_rate_to_usd
+         FROM q WHERE quote_currency = 'USD' GROUP BY 1, 2),
+days AS (SELECT b.currency_code, CAST(d AS DATE) AS rate_date
+         FROM (SELECT currency_code, min(rate_date) AS lo, max(rate_date) AS hi
+               FROM best GROUP BY 1) b,
+              generate_series(b.lo, b.hi, INTERVAL 1 DAY) AS t(d))
+SELECT days.rate_date, days.currency_code, best.exchange_rate_to_usd
+FROM days ASOF JOIN best
+  ON days.currency_code = best.currency_code AND days.rate_date >= best.rate_date
+"""

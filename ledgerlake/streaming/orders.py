@@ -125,12 +125,14 @@ def _status_changes(key, batches, state):
         return
     rows = pd.concat(frames)
     rows = rows.drop_duplicates().sort_values(["landed_at", "order_status"], na_position="first")
+    if last_landed is not None:
+        rows = rows[rows["landed_at"] > last_landed]
     out = []
+    first = last_landed is None
     for landed, status in zip(rows["landed_at"], rows["order_status"]):
-        if last_landed is not None and landed <= last_landed:
-            continue
-        if last_landed is None or status != last_status:
+        if first or status != last_status:
             out.append((key[0], last_status, status, landed))
+        first = False
         last_status, last_landed = status, landed
     if last_landed is not None:
         state.update((last_status, last_landed))
