@@ -22,8 +22,12 @@ def _date_lit(d: dt.date | str | Column | None) -> Column | None:
     return F.lit(d).cast("date") if isinstance(d, str) else F.lit(d)
 
 
+MAX_CALENDAR_DAYS = 36600
+
+
 def fill_calendar(quotes: DataFrame, date_col: str, value_cols: Sequence[str],
-                  keys: Sequence[str] = (), start=None, end=None) -> DataFrame:
+                  keys: Sequence[str] = (), start=None, end=None,
+                  max_days: int = MAX_CALENDAR_DAYS) -> DataFrame:
     """One row per day per series; each day carries the latest quote on or before it.
 
     quotes must hold at most one row per (keys, date_col). Without start and
@@ -35,9 +39,17 @@ def fill_calendar(quotes: DataFrame, date_col: str, value_cols: Sequence[str],
     keys = list(keys)
     start_c, end_c = _date_lit(start), _date_lit(end)
     w = Window.partitionBy(*keys).orderBy(F.col(date_col)) if keys else Window.orderBy(F.col(date_col))
+    whole = Window.partitionBy(*keys) if keys else Window.partitionBy()
     d = F.col(date_col)
     nxt = F.lead(d).over(w)
     prv = F.lag(d).over(w)
+    # The calendar is broadcast by its consumers; its size is proven by
+    # failing the plan, rather than exploding, when a series spans more than
+    # max_days (a mistyped year in the feed would otherwise make millions of days).
+    span = F.datediff(F.max(d).over(whole), F.min(d).over(whole))
+    quotes = quotes.withColumn(
+        date_col, F.when(span <= max_days, d).otherwise(
+            F.raise_error(F.lit(f"quoted dates span more than {max_days} days"))).cast("date"))
     span_start = d if start_c is None else F.when(prv.isNull(), F.least(start_c, d)).otherwise(d)
     last_day = d if end_c is None else F.greatest(end_c, d)
     span_end = F.when(nxt.isNull(), last_day).otherwise(F.date_sub(nxt, 1))

@@ -76,3 +76,12 @@ def test_dominant_ties_and_null_sums(spark):
     df = spark.createDataFrame(rows, "k string, lab string, val decimal(18,2)")
     got = sorted((r["k"], r["dominant_label"]) for r in dominant(df, "k", "lab", "val").collect())
     assert got == [("u", "A"), ("v", "D")]
+
+
+def test_fill_calendar_refuses_runaway_span(spark):
+    import pytest
+    quotes = [(dt.date(2020, 1, 2), 1.0), (dt.date(2020, 3, 1), 2.0)]
+    df = spark.createDataFrame(quotes, "d date, v double")
+    assert fill_calendar(df, "d", ["v"], max_days=100).count() == 60
+    with pytest.raises(Exception, match="span more than 10 days"):
+        fill_calendar(df, "d", ["v"], max_days=10).count()
