@@ -1,7 +1,6 @@
 """Scalar and aggregate column helpers."""
 
-from ledgerlake.functions.aggregates import (approx_percentiles, arg_max_payment,
-                                              exact_percentiles, latest_row)
+from ledgerlake.functions.aggregates import approx_percentiles, arg_max_payment
 from ledgerlake.functions.scalar import (convert_currency, days_between, exact_mean, flag,
                                          month_start, normalize_label, pct, rounded_ratio,
                                          surrogate_key, tier, trim_space, year_start)
@@ -9,7 +8,7 @@ from ledgerlake.functions.types import MONEY, RATE
 
 __all__ = [
     "MONEY", "RATE", "approx_percentiles", "arg_max_payment", "convert_currency",
-    "days_between", "exact_mean", "exact_percentiles", "flag", "latest_row", "month_start",
+    "days_between", "exact_mean", "flag", "month_start",
     "normalize_label", "pct", "rounded_ratio", "surrogate_key", "tier", "trim_space",
     "year_start",
 ]

@@ -28,25 +28,6 @@ def arg_max_payment(label: Column | str, value: Column | str, sequence: Column |
     return F.min(key).getField("label")
 
 
-def latest_row(order_cols: Sequence[str], payload_cols: Sequence[str]) -> Column:
-    """The row with the greatest (order_cols, payload_cols) as a struct.
-
-    Used to keep the latest version of a key: the payload columns only break
-    ties between different rows with the same ordering value, deterministically.
-    """
-    return F.max(F.struct(*[F.col(c) for c in list(order_cols) + list(payload_cols)]))
-
-
-def exact_percentiles(value: Column | str, probs: Sequence[float]) -> Column:
-    """Exact linearly interpolated percentiles (array, one per prob).
-
-    Memory of the final merge grows with the number of distinct values, not
-    rows; money rounded to cents keeps that bounded by the value range. Use
-    approx_percentiles where even that is too large.
-    """
-    return F.percentile(col(value).cast("double"), F.array(*[F.lit(p) for p in probs]))
-
-
 def approx_percentiles(value: Column | str, probs: Sequence[float], accuracy: int = 10000) -> Column:
     """Greenwald-Khanna percentiles with rank error at most 1/accuracy of n."""
     return F.percentile_approx(col(value), F.array(*[F.lit(p) for p in probs]), accuracy)

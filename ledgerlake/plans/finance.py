@@ -13,8 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions import (MONEY, approx_percentiles, days_between, exact_percentiles,
-                                  flag, month_start, pct, rounded_ratio, tier, year_start)
+from ledgerlake.functions import (MONEY, approx_percentiles, days_between, flag, month_start, pct,
+                                  rounded_ratio, tier, year_start)
+from ledgerlake.operators.quantiles import exact_quantiles
 from ledgerlake.plans.core import (DIM_CUSTOMERS_BODY_SQL, DIM_PRODUCTS_BODY_SQL,
                                    FCT_DAILY_REVENUE_BODY_SQL, FCT_ORDERS_BODY_SQL, late_delivery)
 from ledgerlake.plans.enrich import ENRICHED_CTES
@@ -79,15 +80,22 @@ def fct_payment_operations(enriched: DataFrame, approval_sla_days: int = 2) -> D
 PROBS = (0.25, 0.5, 0.75, 0.9)
 
 
-def clv_percentile_cuts(history: DataFrame, probs: Sequence[float] = PROBS) -> DataFrame:
-    """Exact interpolated p25, p50, p75, p90 and the mean of lifetime payment volume."""
-    cuts = history.agg(exact_percentiles("total_payment_volume_usd", probs).alias("_p"),
-                       F.sum("total_payment_volume_usd").alias("_s"),
-                       F.count("total_payment_volume_usd").alias("_n"))
+def clv_percentile_cuts(history: DataFrame, probs: Sequence[float] = PROBS,
+                        buckets: int = 256) -> DataFrame:
+    """Exact interpolated p25, p50, p75, p90 and the mean of lifetime payment volume.
+
+    The cuts are selected by operators.quantiles.exact_quantiles, which never
+    holds more than about 1/buckets of the distinct values in one task; the
+    four cut values come back as a one-row DataFrame.
+    """
     names = ["clv_p25", "clv_p50", "clv_p75", "clv_p90"]
-    return cuts.select(*[F.col("_p")[i].alias(n) for i, n in enumerate(names)],
-                       F.when(F.col("_n") > 0, F.col("_s").cast("double") / F.col("_n"))
-                       .alias("clv_avg"))
+    cuts = exact_quantiles(history, "total_payment_volume_usd", probs, buckets)
+    row = history.sparkSession.createDataFrame(
+        [tuple(cuts)], ", ".join(f"{n} double" for n in names))
+    mean = history.agg(F.when(F.count("total_payment_volume_usd") > 0,
+                              F.sum("total_payment_volume_usd").cast("double")
+                              / F.count("total_payment_volume_usd")).alias("clv_avg"))
+    return row.crossJoin(mean)
 
 
 def clv_percentile_cuts_approx(history: DataFrame, accuracy: int = 10000) -> DataFrame:
