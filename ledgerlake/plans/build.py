@@ -94,6 +94,10 @@ def gated_publish(models: Models, publish_dir: str, run_id: str) -> DataFrame:
     models.persist_shared()
     try:
         write_marts(models, staged)
+        # The checks read the staged copies: what is checked is exactly what
+        # would be published, and no mart is computed a second time.
+        for name in MART_NAMES:
+            models.__dict__[name] = read_mart(spark, f"{staged}/{name}", models.mart(name))
         report = quality_report(models).collect()
     finally:
         models.release()

@@ -86,8 +86,30 @@ def duplicate_values(df: DataFrame, model: str, column: str) -> DataFrame:
                     F.col("_v").cast("string").alias("value"), "occurrences"))
 
 
+def _key_values(models: Models, columns: Sequence[tuple[str, str]]) -> DataFrame:
+    """(model, column_name, value) rows of every listed column, non-null values as text."""
+    by_model: dict[str, list[str]] = {}
+    for m, c in columns:
+        by_model.setdefault(m, []).append(c)
+    parts = []
+    for m, cs in by_model.items():
+        df = _frame(models, m)
+        pairs = ", ".join(f"'{c}', CAST(`{c}` AS STRING)" for c in cs)
+        parts.append(df.selectExpr(f"stack({len(cs)}, {pairs}) AS (column_name, value)")
+                     .where(F.col("value").isNotNull())
+                     .select(F.lit(m).alias("model"), "column_name", "value"))
+    return _union(parts)
+
+
 def dq_unique_keys(models: Models, columns: Sequence[tuple[str, str]] = UNIQUE_COLUMNS) -> DataFrame:
-    return _union(duplicate_values(_frame(models, m), m, c) for m, c in columns)
+    """Values occurring more than once, over all declared columns in one aggregation.
+
+    The key columns of every model are stacked into (model, column, value)
+    rows first, so the whole check is a single shuffle with map-side counting.
+    """
+    counted = _key_values(models, columns).groupBy("model", "column_name", "value") \
+        .agg(F.count(F.lit(1)).alias("occurrences"))
+    return counted.where(F.col("occurrences") > 1)
 
 
 def null_counts(df: DataFrame, model: str, columns: Sequence[str]) -> DataFrame:
