@@ -47,8 +47,12 @@ def counts_frame(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
 
 
 def full_build(models: Models, out_dir: str) -> DataFrame:
-    """Rebuild every mart from the raw tables and write it; rows written per mart."""
-    models.persist_shared()
+    """Rebuild every mart from the raw tables and write it; rows written per mart.
+
+    The shared intermediates are written once under out_dir/_work (removed
+    after the build) and every mart reads them back.
+    """
+    models.persist_shared(f"{out_dir}/_work")
     try:
         counts = write_marts(models, out_dir)
     finally:
@@ -91,7 +95,7 @@ def gated_publish(models: Models, publish_dir: str, run_id: str) -> DataFrame:
     """
     spark = models.spark
     staged = f"{publish_dir}/_staging/{run_id}"
-    models.persist_shared()
+    models.persist_shared(f"{staged}/_work")
     try:
         write_marts(models, staged)
         # The checks read the staged copies: what is checked is exactly what

@@ -133,16 +133,34 @@ class Models:
     def mart(self, name: str) -> DataFrame:
         return getattr(self, name)
 
-    def persist_shared(self) -> "Models":
-        """Keep the enriched orders and the person history for reuse across marts.
+    SHARED = ("int_orders_enriched", "history_with_parts")
 
-        Both are read by several marts of a full build; persisting them
-        (memory, spilling to disk) avoids recomputing the order joins.
+    def preset(self, **frames: DataFrame) -> "Models":
+        """Use the given DataFrames for the named models (e.g. prepared static sides)."""
+        for name, df in frames.items():
+            self.__dict__[name] = df
+        return self
+
+    def persist_shared(self, work_dir: str | None = None) -> "Models":
+        """Materialise the enriched orders and the person history once per build.
+
+        Both are read by several marts. With work_dir they are written there as
+        Parquet and read back: the lineage is cut and an executor lost later in
+        the build costs a re-read, not a recomputation of the order joins. That
+        folder must be shared by the cluster (see ledgerlake.session); release()
+        removes it. Without work_dir they are cached (memory, then disk).
         """
-        for name in ("int_orders_enriched", "history_with_parts"):
-            df = getattr(self, name).persist(StorageLevel.MEMORY_AND_DISK)
+        self._work_dir = work_dir
+        for name in self.SHARED:
+            df = getattr(self, name)
+            if work_dir:
+                path = f"{work_dir}/{name}"
+                df.write.mode("overwrite").parquet(path)
+                df = self.spark.read.schema(df.schema).parquet(path).select(*df.columns)
+            else:
+                df = df.persist(StorageLevel.MEMORY_AND_DISK)
+                self._persisted.append(df)
             self.__dict__[name] = df
-            self._persisted.append(df)
         self.__dict__.pop("int_customer_payment_history", None)
         return self
 
@@ -150,6 +168,12 @@ class Models:
         for df in self._persisted:
             df.unpersist()
         self._persisted.clear()
+        work_dir = getattr(self, "_work_dir", None)
+        if work_dir:
+            jvm = self.spark.sparkContext._jvm
+            path = jvm.org.apache.hadoop.fs.Path(work_dir)
+            path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+            self._work_dir = None
 
 
 MART_NAMES = ("fct_orders", "fct_daily_revenue", "dim_customers", "dim_products",

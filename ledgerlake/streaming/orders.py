@@ -70,8 +70,15 @@ def run_order_fact_stream(versions: DataFrame, tables: RawTables, fact_path: str
     """
     spark = versions.sparkSession
     base = Models(tables)
-    item_r = enrich.order_item_rollup(base.stg_order_items).persist(StorageLevel.MEMORY_AND_DISK)
-    pay_r = enrich.order_payment_rollup(base.stg_payments).persist(StorageLevel.MEMORY_AND_DISK)
+    keep = StorageLevel.MEMORY_AND_DISK
+    # Static sides, prepared once: the rollups come out hash-partitioned by
+    # order_id and the customers are partitioned by customer_id, so each
+    # micro-batch shuffles only its own orders to meet them.
+    item_r = enrich.order_item_rollup(base.stg_order_items).persist(keep)
+    pay_r = enrich.order_payment_rollup(base.stg_payments).persist(keep)
+    customers = base.stg_customers.repartition("customer_id").persist(keep)
+    calendar = base.fx_fill_calendar.persist(keep)
+    static = [item_r, pay_r, customers, calendar]
     fact_table = MonthPartitionedTable(spark, fact_path, base.fct_orders)
     daily_like = _daily_with_month(base.fct_orders)
     daily_table = (MonthPartitionedTable(spark, daily_path, daily_like, key="order_date")
@@ -79,7 +86,8 @@ def run_order_fact_stream(versions: DataFrame, tables: RawTables, fact_path: str
 
     def upsert_batch(batch: DataFrame, batch_id: int) -> None:
         raw = batch.select(*RAW_ORDERS.fieldNames())
-        fact_rows = Models(tables.replace(raw_orders=raw), base.config, (item_r, pay_r)).fct_orders
+        fact_rows = (Models(tables.replace(raw_orders=raw), base.config, (item_r, pay_r))
+                     .preset(stg_customers=customers, fx_fill_calendar=calendar).fct_orders)
         touched = fact_table.upsert(fact_rows, f"stream-{batch_id}")
         if daily_table is not None and touched:
             months = [p.split("=", 1)[1] for p in touched]
@@ -99,8 +107,8 @@ def run_order_fact_stream(versions: DataFrame, tables: RawTables, fact_path: str
     try:
         query.start().awaitTermination()
     finally:
-        item_r.unpersist()
-        pay_r.unpersist()
+        for df in static:
+            df.unpersist()
 
 
 def read_daily_revenue(spark: SparkSession, daily_path: str, like: DataFrame) -> DataFrame:
