@@ -6,7 +6,8 @@ combined aggregate), cut into value buckets at approximate quantiles of the
 distinct values, and counted per bucket. Only the per-bucket totals (one
 number per bucket) reach the driver, which finds the buckets holding the
 required ranks; the exact values at those ranks are then picked from those
-few buckets, each holding about 1/buckets of the distinct values.
+few buckets. The bucket count follows the number of distinct values, so no
+task sorts more than about max_values_per_task of them.
 
 The interpolation is the one of Spark's `percentile`: with n values sorted
 ascending and h = (n - 1) * p, the cut is (ceil(h) - h) * x[floor(h)] +
@@ -38,22 +39,31 @@ def _bucket_of(v: Column, bounds: list[float], lo: int = 0, hi: int | None = Non
 
 
 def exact_quantiles(df: DataFrame, column: str, probs: Sequence[float],
-                    buckets: int = 256) -> list[float | None]:
-    """Exact interpolated quantiles of a numeric column (NULLs ignored)."""
+                    max_values_per_task: int = 1_000_000) -> list[float | None]:
+    """Exact interpolated quantiles of a numeric column (NULLs ignored).
+
+    The distinct values are cut into ceil(distinct / max_values_per_task)
+    buckets, so the final pick never sorts more than about that many distinct
+    values in one task; small inputs need no bucketing at all.
+    """
     values = df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
     # The distinct-value counts feed three small jobs; keep them instead of
     # recomputing the input plan for each (spills to disk when large).
     hist = values.groupBy("v").agg(F.count(F.lit(1)).alias("c")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        distinct = hist.count()
+        buckets = max(1, -(-distinct // max_values_per_task))
         return _select(hist, probs, buckets)
     finally:
         hist.unpersist()
 
 
 def _select(hist: DataFrame, probs: Sequence[float], buckets: int) -> list[float | None]:
-    probs_b = [i / buckets for i in range(1, buckets)]
-    bounds = sorted(set(b for b in hist.approxQuantile("v", probs_b, 1.0 / (4 * buckets))
-                        if b is not None and not math.isnan(b)))
+    bounds: list[float] = []
+    if buckets > 1:
+        probs_b = [i / buckets for i in range(1, buckets)]
+        bounds = sorted(set(b for b in hist.approxQuantile("v", probs_b, 1.0 / (4 * buckets))
+                            if b is not None and not math.isnan(b)))
     keyed = hist.withColumn("b", _bucket_of(F.col("v"), bounds))
     totals = {r["b"]: r["n"] for r in keyed.groupBy("b").agg(F.sum("c").alias("n")).collect()}
     order = sorted(totals)

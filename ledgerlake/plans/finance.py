@@ -81,15 +81,15 @@ PROBS = (0.25, 0.5, 0.75, 0.9)
 
 
 def clv_percentile_cuts(history: DataFrame, probs: Sequence[float] = PROBS,
-                        buckets: int = 256) -> DataFrame:
+                        max_values_per_task: int = 1_000_000) -> DataFrame:
     """Exact interpolated p25, p50, p75, p90 and the mean of lifetime payment volume.
 
     The cuts are selected by operators.quantiles.exact_quantiles, which never
-    holds more than about 1/buckets of the distinct values in one task; the
+    sorts more than about max_values_per_task distinct values in one task; the
     four cut values come back as a one-row DataFrame.
     """
     names = ["clv_p25", "clv_p50", "clv_p75", "clv_p90"]
-    cuts = exact_quantiles(history, "total_payment_volume_usd", probs, buckets)
+    cuts = exact_quantiles(history, "total_payment_volume_usd", probs, max_values_per_task)
     row = history.sparkSession.createDataFrame(
         [tuple(cuts)], ", ".join(f"{n} double" for n in names))
     mean = history.agg(F.when(F.count("total_payment_volume_usd") > 0,

@@ -88,10 +88,10 @@ def test_fill_calendar_refuses_runaway_span(spark):
 
 
 @settings(max_examples=15, deadline=None)
-@given(st.lists(st.integers(-500, 5000), min_size=1, max_size=200), st.sampled_from([2, 8, 64]))
-def test_exact_quantiles_equal_spark_percentile(spark, cents, buckets):
+@given(st.lists(st.integers(-500, 5000), min_size=1, max_size=200), st.sampled_from([1, 3, 10, 10**6]))
+def test_exact_quantiles_equal_spark_percentile(spark, cents, per_task):
     from ledgerlake.operators.quantiles import exact_quantiles
     probs = [0.25, 0.5, 0.75, 0.9]
     df = spark.createDataFrame([(Decimal(c) / 100,) for c in cents], "x decimal(18,2)")
     want = df.agg(F.percentile(F.col("x").cast("double"), F.array(*[F.lit(p) for p in probs]))).first()[0]
-    assert exact_quantiles(df, "x", probs, buckets) == want
+    assert exact_quantiles(df, "x", probs, per_task) == want
