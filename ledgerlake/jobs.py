@@ -85,8 +85,13 @@ def customer_dominant_payment_type(spark, source_dir):
     return enrich.customer_dominant_payment_type(m.stg_payments, m.stg_orders, m.stg_customers)
 
 
-def fct_orders(spark, source_dir):
-    return models_for(spark, source_dir).fct_orders
+def fct_orders(spark, source_dir, out_dir=None):
+    """Build the order fact, store it partitioned by purchase month, return the stored table."""
+    from ledgerlake.operators.incremental import MonthPartitionedTable
+    fact = models_for(spark, source_dir).fct_orders
+    table = MonthPartitionedTable(spark, f"{_out(spark, out_dir, 'fct_orders')}/fct_orders", fact)
+    table.overwrite(fact)
+    return table.read()
 
 
 def fct_daily_revenue(spark, source_dir):
