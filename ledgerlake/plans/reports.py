@@ -162,7 +162,9 @@ def report_translate_categories(dim_products: DataFrame, translation: DataFrame)
     The lookup has one row per category name, so Spark broadcasts it by size.
     """
     lookup = category_lookup(translation)
-    j = dim_products.join(lookup, dim_products["product_category_name"] == lookup["_key"], "left")
+    named = ~dim_products["product_category_name"].isin("", "UNKNOWN")
+    j = dim_products.join(lookup, named & (dim_products["product_category_name"] == lookup["_key"]),
+                          "left")
     return j.select("product_id", "product_category_name", "product_category_name_english")
 
 
@@ -353,12 +355,14 @@ FROM category_translation GROUP BY 1
 
 REPORT_TRANSLATE_CATEGORIES_SQL = f"""WITH {MART_CTES}, lookup AS ({_LOOKUP_SQL})
 SELECT d.product_id, d.product_category_name, l.product_category_name_english
-FROM dim_products d LEFT JOIN lookup l ON d.product_category_name = l.k
+FROM dim_products d LEFT JOIN lookup l
+  ON d.product_category_name = l.k AND d.product_category_name NOT IN ('', 'UNKNOWN')
 """
 
 CATEGORY_REVENUE_MONTHLY_SQL = f"""WITH {MART_CTES}, lookup AS ({_LOOKUP_SQL}),
 tr AS (SELECT d.product_id, d.product_category_name, l.product_category_name_english
-       FROM dim_products d LEFT JOIN lookup l ON d.product_category_name = l.k)
+       FROM dim_products d LEFT JOIN lookup l
+         ON d.product_category_name = l.k AND d.product_category_name NOT IN ('', 'UNKNOWN'))
 SELECT CAST(date_trunc('month', o.order_purchased_at) AS DATE) AS month,
        coalesce(tr.product_category_name_english, tr.product_category_name) AS category,
        count(*) AS items, count(DISTINCT i.order_id) AS orders,
