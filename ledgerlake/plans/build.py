@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlake.plans.core import (DIM_CUSTOMERS_SQL, DIM_PRODUCTS_SQL, FCT_DAILY_REVENUE_SQL,
-                                   FCT_ORDERS_SQL, fct_daily_revenue)
+                                   FCT_ORDERS_SQL)
 from ledgerlake.plans.finance import FCT_CUSTOMER_KPIS_SQL, FCT_PAYMENT_OPERATIONS_SQL
 from ledgerlake.plans.models import MART_NAMES, Models
 from ledgerlake.plans.quality import DQ_QUALITY_REPORT_SQL, null_counts, quality_report
@@ -29,16 +29,12 @@ EXPORTED_MARTS = ("fct_payment_operations", "fct_customer_kpis", "fct_daily_reve
                   "dim_customers")
 
 
-def _mart_frame(models: Models, name: str) -> DataFrame:
-    return models.mart(name)
-
-
 def write_marts(models: Models, out_dir: str, names: Sequence[str] = MART_NAMES) -> dict[str, int]:
     """Write each mart under out_dir/<name>, replacing earlier copies; rows per mart."""
     counts = {}
     for name in names:
         partition = ("order_month",) if name == "fct_orders" else ()
-        counts[name] = write_mart(_mart_frame(models, name), f"{out_dir}/{name}", partition)
+        counts[name] = write_mart(models.mart(name), f"{out_dir}/{name}", partition)
     return counts
 
 
@@ -190,10 +186,6 @@ def raw_load_validate(tables: RawTables) -> DataFrame:
                       (F.col("failures") == 0).alias("passed"))
 
 
-def daily_revenue_unsorted(models: Models) -> DataFrame:
-    return fct_daily_revenue(models.fct_orders, sort=False)
-
-
 # SQL statements of the build results (DuckDB, over the raw tables).
 
 _MART_SQL = {

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions import (MONEY, approx_percentiles, days_between, flag, month_start, pct,
+from ledgerlake.functions import (MONEY, approx_percentiles, flag, month_start, pct,
                                   rounded_ratio, tier, year_start)
 from ledgerlake.operators.quantiles import exact_quantiles
 from ledgerlake.plans.core import (DIM_CUSTOMERS_BODY_SQL, DIM_PRODUCTS_BODY_SQL,

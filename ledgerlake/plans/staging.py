@@ -14,12 +14,6 @@ from ledgerlake.operators.calendar import calendar_gaps, fill_calendar
 from ledgerlake.operators.dedupe import distinct_rows, pick_one_per_key
 from ledgerlake.plans.sqltext import norm
 
-ORDER_COLUMNS = [
-    "order_id", "customer_id", "order_purchased_at", "order_approved_at",
-    "order_delivered_carrier_date", "order_delivered_customer_date",
-    "order_estimated_delivery_date", "order_status",
-]
-
 # Order of the raw columns that break ties between different versions landed
 # at the same instant (the greatest wins).
 _ORDER_TIEBREAK = [
