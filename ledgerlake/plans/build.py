@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,13 +30,25 @@ EXPORTED_MARTS = ("fct_payment_operations", "fct_customer_kpis", "fct_daily_reve
                   "dim_customers")
 
 
-def write_marts(models: Models, out_dir: str, names: Sequence[str] = MART_NAMES) -> dict[str, int]:
-    """Write each mart under out_dir/<name>, replacing earlier copies; rows per mart."""
-    counts = {}
-    for name in names:
+def write_marts(models: Models, out_dir: str, names: Sequence[str] = MART_NAMES,
+                concurrent: bool = True) -> dict[str, int]:
+    """Write each mart under out_dir/<name>, replacing earlier copies; rows per mart.
+
+    The marts only share the materialised intermediates, so their writes are
+    submitted as concurrent Spark jobs: the scheduler interleaves their
+    stages instead of leaving cores idle between one mart's stages.
+    """
+    frames = {name: models.mart(name) for name in names}
+
+    def write(name: str) -> int:
         partition = ("order_month",) if name == "fct_orders" else ()
-        counts[name] = write_mart(models.mart(name), f"{out_dir}/{name}", partition)
-    return counts
+        return write_mart(frames[name], f"{out_dir}/{name}", partition)
+
+    if not concurrent or len(names) < 2:
+        return {name: write(name) for name in names}
+    with ThreadPoolExecutor(max_workers=len(names)) as pool:
+        results = {name: pool.submit(write, name) for name in names}
+        return {name: f.result() for name, f in results.items()}
 
 
 def counts_frame(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
