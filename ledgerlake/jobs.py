@@ -174,7 +174,7 @@ def dq_missing_fx_orders(spark, source_dir):
 
 def source_freshness(spark, source_dir, as_of=None):
     m = models_for(spark, source_dir, as_of)
-    return quality.source_freshness(m.tables.raw_orders, m.as_of)
+    return quality.source_freshness(m.tables.raw_orders, m.as_of_col)
 
 
 def dq_quality_report(spark, source_dir, as_of=None, work_dir=None):

@@ -101,7 +101,7 @@ DIM_CUSTOMERS_COLUMNS = [
 ]
 
 
-def dim_customers(customers: DataFrame, enriched: DataFrame, as_of: dt.datetime) -> DataFrame:
+def dim_customers(customers: DataFrame, enriched: DataFrame, as_of: dt.datetime | Column) -> DataFrame:
     """One row per person of the customer records, with order metrics to as_of.
 
     Geography comes from the person's record with the smallest customer_id.
@@ -141,7 +141,8 @@ def dim_customers(customers: DataFrame, enriched: DataFrame, as_of: dt.datetime)
         F.coalesce("failed_transaction_count", F.lit(0).cast("long"))
         .alias("failed_transaction_count"),
         "first_transaction_at", "last_transaction_at",
-        days_between("first_transaction_at", F.lit(as_of)).alias("customer_tenure_days"),
+        days_between("first_transaction_at", as_of if isinstance(as_of, Column) else F.lit(as_of))
+        .alias("customer_tenure_days"),
         tier([((n >= 10) & (ltv >= 1000), "VIP"), ((n >= 5) & (ltv >= 500), "LOYAL"),
               (n >= 1, "ACTIVE")], "PROSPECT").alias("customer_segment"))
 

@@ -13,7 +13,7 @@ import datetime as dt
 from functools import cached_property
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.config import BuildConfig
@@ -34,6 +34,12 @@ def default_as_of(raw_orders: DataFrame) -> dt.datetime:
     return dt.datetime.combine(newest.date(), dt.time()) + dt.timedelta(days=1)
 
 
+def default_as_of_column(raw_orders: DataFrame) -> Column:
+    """The same default as a scalar subquery, so no value passes through the driver."""
+    newest = raw_orders.agg(F.max("order_purchase_timestamp").alias("m")).scalar()
+    return F.coalesce(F.date_add(F.to_date(newest), 1).cast("timestamp_ntz"), F.localtimestamp())
+
+
 class Models:
     """Lazily built staging views, intermediates and marts of one build."""
 
@@ -50,8 +56,16 @@ class Models:
 
     @cached_property
     def as_of(self) -> dt.datetime:
+        """as_of as a Python value (runs a small job when it is not configured)."""
         return self.config.as_of or default_as_of(self.tables.raw_orders)
 
+    @cached_property
+    def as_of_col(self) -> Column:
+        """as_of as a column: the configured value, else the lazy data-close default."""
+        if self.config.as_of is not None:
+            return F.lit(self.config.as_of)
+        return default_as_of_column(self.tables.raw_orders)
+
     # staging
     @cached_property
     def stg_orders(self) -> DataFrame:
@@ -111,7 +125,7 @@ class Models:
 
     @cached_property
     def dim_customers(self) -> DataFrame:
-        return core.dim_customers(self.stg_customers, self.int_orders_enriched, self.as_of)
+        return core.dim_customers(self.stg_customers, self.int_orders_enriched, self.as_of_col)
 
     @cached_property
     def dim_products(self) -> DataFrame:

@@ -7,10 +7,9 @@ into one verdict row per check with its severity, which gates publication.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.plans.core import AS_OF_DEFAULT_SQL
@@ -196,12 +195,15 @@ def dq_missing_fx_orders(stg_orders: DataFrame, fx_calendar: DataFrame) -> DataF
     return missing.select("order_id", "order_purchased_at")
 
 
-def source_freshness(raw_orders: DataFrame, as_of: dt.datetime, warn_hours: float = 24.0,
+def source_freshness(raw_orders: DataFrame, as_of, warn_hours: float = 24.0,
                      error_hours: float = 48.0) -> DataFrame:
-    """Age in hours of the newest purchase at as_of, with the pass/warn/error verdict."""
+    """Age in hours of the newest purchase at as_of, with the pass/warn/error verdict.
+
+    as_of is a timestamp or a timestamp column (such as a scalar subquery).
+    """
     newest = raw_orders.agg(F.max("order_purchase_timestamp").alias("newest_purchase_at"))
-    age = (F.timestamp_diff("SECOND", F.col("newest_purchase_at"), F.lit(as_of)).cast("double")
-           / 3600.0)
+    at = as_of if isinstance(as_of, Column) else F.lit(as_of)
+    age = F.timestamp_diff("SECOND", F.col("newest_purchase_at"), at).cast("double") / 3600.0
     out = newest.select("newest_purchase_at", age.alias("age_hours"))
     status = (F.when(F.col("age_hours").isNull(), "error")
               .when(F.col("age_hours") > error_hours, "error")
@@ -225,7 +227,7 @@ def check_frames(models: Models) -> dict[str, DataFrame]:
         "revenue_anomalies": dq_revenue_anomalies(fct_daily_revenue(models.fct_orders, sort=False),
                                                   cfg.anomaly_z),
         "missing_fx_rate": dq_missing_fx_orders(models.stg_orders, models.fx_fill_calendar),
-        "freshness": source_freshness(models.tables.raw_orders, models.as_of,
+        "freshness": source_freshness(models.tables.raw_orders, models.as_of_col,
                                       cfg.freshness_warn_hours, cfg.freshness_error_hours),
     }
 
