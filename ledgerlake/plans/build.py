@@ -82,16 +82,22 @@ def export_marts_csv(models: Models, out_dir: str, verify: bool = True) -> DataF
     side must be zero).
     """
     spark = models.spark
-    counts = {}
-    for name in EXPORTED_MARTS:
-        df = models.mart(name)
-        path = f"{out_dir}/{name}"
-        counts[name] = export_csv(df, path)
+    frames = {name: models.mart(name) for name in EXPORTED_MARTS}
+
+    def export(name: str) -> int:
+        df, path = frames[name], f"{out_dir}/{name}"
+        rows = export_csv(df, path)
         if verify:
             back = read_csv_export(spark, path, df.schema)
             diff = back.exceptAll(df).count() + df.exceptAll(back).count()
             if diff:
                 raise AssertionError(f"CSV export of {name} does not round-trip: {diff} rows differ")
+        return rows
+
+    # the four exports are independent, so they run as concurrent Spark jobs
+    with ThreadPoolExecutor(max_workers=len(frames)) as pool:
+        futures = {name: pool.submit(export, name) for name in frames}
+        counts = {name: f.result() for name, f in futures.items()}
     return counts_frame(spark, counts)
 
 
