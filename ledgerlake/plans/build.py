@@ -122,16 +122,23 @@ def gated_publish(models: Models, publish_dir: str, run_id: str) -> DataFrame:
         models.release()
     blocking = sum(1 for r in report if r["severity"] == "block" and r["status"] == "fail")
     if blocking == 0:
-        for name in MART_NAMES:
-            like = models.mart(name)
+        def publish_mart(name: str) -> None:
             part = ("order_month",) if name == "fct_orders" else ()
-            write_mart(read_mart(spark, f"{staged}/{name}", like), f"{publish_dir}/marts/{name}", part)
-        for name in EXPORTED_MARTS:
-            like = models.mart(name)
-            src = read_mart(spark, f"{staged}/{name}", like)
+            write_mart(models.mart(name), f"{publish_dir}/marts/{name}", part)
+
+        def publish_csv(name: str) -> None:
+            src = models.mart(name)
             if name == "fct_daily_revenue":
                 src = src.orderBy(F.asc_nulls_last("order_date"))
             export_csv(src, f"{publish_dir}/csv/{name}")
+
+        # models.mart(...) now reads the checked staged copies; the ten copies
+        # are independent and run as concurrent Spark jobs
+        with ThreadPoolExecutor(max_workers=len(MART_NAMES) + len(EXPORTED_MARTS)) as pool:
+            done = [pool.submit(publish_mart, n) for n in MART_NAMES]
+            done += [pool.submit(publish_csv, n) for n in EXPORTED_MARTS]
+            for f in done:
+                f.result()
     rows = [(r["check_name"], r["severity"], int(r["violations"]), r["status"]) for r in report]
     rows.append(("publish", "gate", blocking, "pass" if blocking == 0 else "fail"))
     schema = "check_name string, severity string, violations bigint, status string"

@@ -54,3 +54,47 @@ def test_fx_flatten_matches_duckdb_json(spark):
     days = dense.count()
     span = dense.selectExpr("datediff(max(rate_date), min(rate_date)) + 1").first()[0]
     assert days == span
+
+
+def test_gate_publishes_clean_data_and_keeps_it_on_failure(spark):
+    import datetime as dt
+    from decimal import Decimal as D
+
+    from ledgerlake.plans.build import gated_publish
+    from ledgerlake.plans.models import Models
+    from ledgerlake.sources import schemas
+    from ledgerlake.sources.raw import RawTables
+
+    T = dt.datetime
+    mk = spark.createDataFrame
+    # made-up rows that pass every blocking check
+    orders = [("o1", "c1", "delivered", T(2020, 1, 2, 10), T(2020, 1, 2, 11), None, T(2020, 1, 5),
+               T(2020, 1, 9), T(2020, 1, 6)),
+              ("o2", "c2", "shipped", T(2020, 1, 3, 10), T(2020, 1, 3, 12), None, None,
+               T(2020, 1, 9), T(2020, 1, 6))]
+    tables = RawTables(
+        raw_orders=mk(orders, schemas.RAW_ORDERS),
+        raw_customers=mk([("c1", "u1", "a", "sp", "01000"), ("c2", "u2", "b", "rj", "02000")],
+                         schemas.RAW_CUSTOMERS),
+        raw_order_items=mk([("o1", 1, "p1", "s", T(2020, 1, 3), D("10.00"), D("1.00")),
+                            ("o2", 1, "p1", "s", T(2020, 1, 4), D("20.00"), D("2.00"))],
+                           schemas.RAW_ORDER_ITEMS),
+        raw_payments=mk([("o1", 1, "boleto", 1, D("11.00")), ("o2", 1, "credit_card", 2, D("22.00"))],
+                        schemas.RAW_PAYMENTS),
+        raw_products=mk([("p1", "cama", 1, 1, 1, 1)], schemas.RAW_PRODUCTS),
+        raw_brl_usd_exchange_rate=mk([(dt.date(2020, 1, 1), "BRL", D("0.25")),
+                                      (dt.date(2020, 1, 3), "BRL", D("0.24"))],
+                                     schemas.RAW_BRL_USD_EXCHANGE_RATE))
+    out = f"{shared_root(spark)}/tests/gate-{uuid.uuid4().hex[:8]}"
+    report = {r[0]: r for r in gated_publish(Models(tables), out, "ok").collect()}
+    assert report["publish"][3] == "pass", report
+    published = spark.read.parquet(f"{out}/marts/fct_orders").count()
+    assert published == 2
+    assert spark.read.option("header", True).csv(f"{out}/csv/dim_customers").count() == 2
+    # a later run with a delivered order lacking items must not touch the publication
+    bad = tables.replace(raw_orders=tables.raw_orders.unionByName(mk(
+        [("o3", "c1", "delivered", T(2020, 1, 4), T(2020, 1, 4), None, T(2020, 1, 6),
+          T(2020, 1, 9), T(2020, 1, 7))], schemas.RAW_ORDERS)))
+    report = {r[0]: r for r in gated_publish(Models(bad), out, "bad").collect()}
+    assert report["publish"][3] == "fail"
+    assert spark.read.parquet(f"{out}/marts/fct_orders").count() == published
