@@ -41,3 +41,19 @@ CASES = {
 def test_job_matches_sql(spark, duck_factory, folder, name):
     path = sf_dir(folder)
     assert_same_rows(getattr(jobs, name)(spark, path), duck_factory(path), CASES[name])
+
+
+def test_payment_kpis_for_another_slice(spark, duck_factory):
+    from ledgerlake.plans.finance import MART_CTES
+    from ledgerlake.plans.sqltext import pct, ratio
+    path = sf_dir("sf0.01")
+    got = jobs.report_payment_kpis(spark, path, by=("customer_state",))
+    sql = f"""WITH {MART_CTES}
+    SELECT customer_state, count(*) AS orders,
+           CAST(sum(transaction_value_usd) AS DECIMAL(18,2)) AS tpv_usd,
+           {pct('count_if(is_installment_payment)', 'count(*)')} AS installment_rate_pct,
+           {ratio('sum(max_installments)', 'count(max_installments)')} AS avg_installments,
+           {pct('count_if(is_delivered)', 'count(*)')} AS success_rate_pct,
+           {pct('count_if(is_late_delivery)', 'count(*)')} AS late_rate_pct
+    FROM fct_payment_operations GROUP BY customer_state"""
+    assert_same_rows(got, duck_factory(path), sql)
