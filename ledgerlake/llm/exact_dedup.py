@@ -70,7 +70,8 @@ def deduplicate(docs: DataFrame, index: DigestIndex | None = None) -> DataFrame:
     # partial counts before the shuffle: a text that fills a third of the rows is one row per task
     groups = digests.groupBy("digest").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
     index.add(groups.select("digest", "keep_id"))
-    known = groups.select("digest", "group_size").join(index.table(), "digest")
+    # stored, so that both sides of the last join are shuffled and a large group can be split over tasks
+    known = stored(groups.select("digest", "group_size").join(index.table(), "digest"), "digest-groups")
     return digests.join(known.hint("merge"), "digest").select(
         "doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"))
