@@ -73,5 +73,5 @@ def deduplicate(docs: DataFrame, index: DigestIndex | None = None) -> DataFrame:
     # stored, so that both sides of the last join are shuffled and a large group can be split over tasks
     known = stored(groups.select("digest", "group_size").join(index.table(), "digest"), "digest-groups")
     return digests.join(known.hint("merge"), "digest").select(
-        "doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"),
+        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"))

@@ -42,10 +42,9 @@ class QualityRules:
     least_words: int = 10
     repeated_percent: int = 20
     # a histogram counts only from this many characters or words on
-    least_characters: int = 100
+    least_characters: int = 400
     least_histogram_words: int = 50
-    character_distance: float = 0.25
-    word_distance: float = 0.75
+    distance: float = 0.33  # of both histograms together
 
 
 def character_classes() -> np.ndarray:
@@ -167,5 +166,5 @@ def apply_rules(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFr
             yield out
 
     schema = T.StructType([measured.schema[c] for c in keep] + [T.StructField(c, T.DoubleType()) for c in added])
-    return measured.mapInPandas(run, schema).withColumn("kept", ~F.col("base_failed") & (
-        F.col("character_distance") <= rules.character_distance) & (F.col("word_distance") <= rules.word_distance))
+    return measured.mapInPandas(run, schema).withColumn(
+        "kept", ~F.col("base_failed") & (F.hypot("character_distance", "word_distance") <= rules.distance))
