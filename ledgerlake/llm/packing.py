@@ -29,9 +29,9 @@ WINDOW = 2048
 END_OF_DOCUMENT = 1
 PIECES_PER_TASK = 20_000
 WORD_END = "</w>"
-# words that the tokenizer splits into their letters and one punctuation mark
-PLAIN_WORD = re.compile("([a-zß-öø-ÿ]+)([.,;:!?]?)")
-CACHED_WORDS = 250_000
+# words that the tokenizer splits into their letters and the marks after them; an apostrophe may join to letters
+PLAIN_WORD = re.compile(r"([a-zß-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
+CACHED_WORDS = 500_000
 CACHED_BYTES = 64
 
 
@@ -47,28 +47,37 @@ class WordIds:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         added, to_byte = self.tokenizer.get_added_tokens_decoder(), byte_characters()
-        # byte 255 occurs in no UTF-8 text and marks the end of a word here
-        ranks = {bytes(to_byte[c] for c in token.removesuffix(WORD_END)) + b"\xff" * token.endswith(WORD_END): i
+        # a zero byte marks the end of a word here; plain words hold none
+        ranks = {bytes(to_byte[c] for c in token.removesuffix(WORD_END)) + b"\0" * token.endswith(WORD_END): i
                  for token, i in self.tokenizer.get_vocab().items() if i not in added}
-        self.merger = tiktoken.Encoding("words", pat_str=r"\S+", mergeable_ranks=ranks, special_tokens={})
+        self.merger = tiktoken.Encoding("words", pat_str="[^\\x00]+\\x00", mergeable_ranks=ranks, special_tokens={})
+        self.ends_word = np.zeros(max(ranks.values()) + 1, bool)
+        self.ends_word[[i for raw, i in ranks.items() if raw.endswith(b"\0")]] = True
         self.known: dict[bytes, bytes] = {}
 
-    def encode_word(self, word: bytes) -> bytes:
-        """The packed ids of a string without white space."""
-        plain = PLAIN_WORD.fullmatch(word.decode().lower())
+    def learn(self, words: list[bytes]) -> None:
+        """Encode strings without white space: the plain ones together, any other by the tokenizer itself."""
+        plain, parts, sizes = [], [], []
+        for word in words:
+            if found := PLAIN_WORD.fullmatch(word.decode().lower()):
+                letters, mark = found.groups()
+                plain.append(word)
+                parts.append(f"{letters}\0{mark}\0" if mark else letters + "\0")
+                sizes.append(2 if mark else 1)
+            else:
+                ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
+                self.known[word] = struct.pack(f"<{len(ids)}I", *ids)
         if plain:
-            ids = [i for part in plain.groups() if part
-                   for i in self.merger._encode_single_piece(part.encode() + b"\xff")]
-        else:
-            ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-        return struct.pack(f"<{len(ids)}I", *ids)
+            ids = np.array(self.merger.encode_ordinary("".join(parts)), "<u4")
+            ends = (4 * (np.flatnonzero(self.ends_word[ids])[np.cumsum(sizes) - 1] + 1)).tolist()
+            packed = ids.tobytes()
+            self.known.update(zip(plain, [packed[a:b] for a, b in zip([0, *ends], ends)]))
 
     def encode(self, text: bytes) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit integers."""
         words = text.split()
         new = [w for w in set(words) if w not in self.known]
-        for word in new:
-            self.known[word] = self.encode_word(word)
+        self.learn(new)
         ids = b"".join(map(self.known.__getitem__, words))
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
