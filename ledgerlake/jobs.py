@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.config import BuildConfig
-from ledgerlake.plans import core, enrich, finance, quality, reports, staging
+from ledgerlake.plans import core, enrich, finance, operations, quality, reports, staging
 from ledgerlake.plans.models import Models
 from ledgerlake.sources import fx_payloads
 from ledgerlake.sources.raw import load_tables
@@ -392,3 +392,38 @@ def incremental_missed_orders(spark, source_dir, t1=None, t2=None):
     tables = load_tables(spark, source_dir)
     t1, t2 = _window(tables, t1, t2)
     return missed_orders(tables, t1, t2)
+
+
+# operations -----------------------------------------------------------------
+
+def payment_method_switching(spark, source_dir):
+    return operations.payment_method_switching(models_for(spark, source_dir).int_orders_enriched)
+
+
+def seller_fulfilment_performance(spark, source_dir):
+    m = models_for(spark, source_dir)
+    return operations.seller_fulfilment_performance(m.stg_order_items, m.stg_orders)
+
+
+def fx_exposure_daily(spark, source_dir):
+    m = models_for(spark, source_dir)
+    return operations.fx_exposure_daily(m.fct_daily_revenue, m.fx_fill_calendar)
+
+
+def installment_receivables_monthly(spark, source_dir):
+    m = models_for(spark, source_dir)
+    return operations.installment_receivables_monthly(m.stg_payments, m.stg_orders)
+
+
+def pending_payments_daily(spark, source_dir):
+    return operations.pending_payments_daily(models_for(spark, source_dir).int_orders_enriched)
+
+
+def seed_csv_staging_views(spark, source_dir, out_dir=None):
+    """Write the raw tables as headed CSV folders, build the staging views from these and profile them."""
+    from ledgerlake.sources.raw import register_staging_views
+    from ledgerlake.sources.sinks import export_csv
+    folder = _out(spark, out_dir, "seeds")
+    for name, df in load_tables(spark, source_dir).__dict__.items():
+        export_csv(df, f"{folder}/{name}", timestamps="yyyy-MM-dd HH:mm:ss.SSSSSS")
+    return operations.profile_columns(register_staging_views(models_for(spark, folder)))

@@ -27,6 +27,10 @@ def pick_one_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str] =
     return picked.select(*keys, *[F.col(f"_pick.{c}").alias(c) for c in ordered]).select(*df.columns)
 
 
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Rows equal in every column count once (hash aggregate with partial dedupe)."""
-    return df.distinct()
+def distinct_rows(df: DataFrame, near: str) -> DataFrame:
+    """Rows equal in every column count once.
+
+    The rows are dealt out by the column `near`, which is what later steps
+    group and join by, so these need no shuffle of their own.
+    """
+    return df.repartition(near).distinct()

@@ -9,9 +9,9 @@ required ranks; the exact values at those ranks are then picked from those
 few buckets. The bucket count follows the number of distinct values, so no
 task sorts more than about max_values_per_task of them.
 
-The interpolation is the one of Spark's `percentile`: with n values sorted
-ascending and h = (n - 1) * p, the cut is (ceil(h) - h) * x[floor(h)] +
-(h - floor(h)) * x[ceil(h)] (x[floor(h)] when h is whole).
+With n values sorted ascending and h = (n - 1) * p, the cut is x[floor(h)] +
+(h - floor(h)) * (x[ceil(h)] - x[floor(h)]). Written so, equal neighbours give
+exactly their value, and nobody at a cut falls below it.
 """
 
 from __future__ import annotations
@@ -99,7 +99,7 @@ def _select(hist: DataFrame, probs: Sequence[float], buckets: int) -> list[float
     out = []
     for h in positions:
         lo, hi = int(math.floor(h)), int(math.ceil(h))
-        out.append(at[lo] if lo == hi else (hi - h) * at[lo] + (h - lo) * at[hi])
+        out.append(at[lo] if lo == hi else at[lo] + (h - lo) * (at[hi] - at[lo]))
     return out
 
 

@@ -71,8 +71,8 @@ def int_orders_enriched(orders: DataFrame, customers: DataFrame, items: DataFram
                         payment_rollup: DataFrame | None = None) -> DataFrame:
     """One enriched row per order of `orders` (a stg_orders frame).
 
-    The FX calendar holds one row per calendar day of the quoted range, so it
-    is broadcast: its size is bounded by the number of days, not by the data.
+    The FX calendar holds one row per calendar day of the quoted range; Spark
+    picks the join from its measured size.
     Precomputed rollups can be passed in (a stream enriching small batches of
     orders reuses them instead of re-aggregating every item and payment).
     """
@@ -86,7 +86,7 @@ def int_orders_enriched(orders: DataFrame, customers: DataFrame, items: DataFram
               .join(customers.select("customer_id", "customer_unique_id", "customer_city",
                                      "customer_state", "customer_zip_code_prefix"),
                     "customer_id", "left")
-              .join(F.broadcast(fx), F.to_date("order_purchased_at") == F.col("_rate_date"), "left"))
+              .join(fx, F.to_date("order_purchased_at") == F.col("_rate_date"), "left"))
     enriched = joined.select(
         "order_id", "customer_id", "customer_unique_id", "customer_city", "customer_state",
         "customer_zip_code_prefix", "order_status", "order_purchased_at", "order_approved_at",

@@ -204,7 +204,7 @@ p AS (SELECT * FROM (VALUES (1, 0.25), (2, 0.5), (3, 0.75), (4, 0.9)) t(k, p)),
 pos AS (SELECT k, (n - 1) * p AS h, floor((n - 1) * p) AS lo, ceil((n - 1) * p) AS hi
         FROM p, (SELECT DISTINCT n FROM v)),
 cut AS (SELECT pos.k, CASE WHEN pos.hi = pos.lo THEN vl.x
-                      ELSE (pos.hi - pos.h) * vl.x + (pos.h - pos.lo) * vh.x END AS c
+                      ELSE vl.x + (pos.h - pos.lo) * (vh.x - vl.x) END AS c
         FROM pos JOIN v vl ON vl.i = pos.lo JOIN v vh ON vh.i = pos.hi)
 SELECT (SELECT c FROM cut WHERE k = 1) AS clv_p25, (SELECT c FROM cut WHERE k = 2) AS clv_p50,
        (SELECT c FROM cut WHERE k = 3) AS clv_p75, (SELECT c FROM cut WHERE k = 4) AS clv_p90,

@@ -77,10 +77,17 @@ def landed_between(raw_orders: DataFrame, t1: dt.datetime, t2: dt.datetime) -> D
     return w.select("order_id").distinct()
 
 
+def only_orders(tables: RawTables, ids: DataFrame) -> RawTables:
+    """The raw tables cut down to some orders, so that a batch is all that later steps enrich."""
+    few = lambda df: df.join(ids, "order_id", "left_semi")
+    return tables.replace(raw_orders=few(tables.raw_orders), raw_order_items=few(tables.raw_order_items),
+                          raw_payments=few(tables.raw_payments))
+
+
 def changed_batch(tables: RawTables, t1: dt.datetime, t2: dt.datetime) -> DataFrame:
     """Fact rows as of t2 for the orders that landed a row in (t1, t2]."""
     ids = landed_between(tables.raw_orders, t1, t2)
-    return fct_orders_as_of(tables, t2).join(ids, "order_id", "left_semi")
+    return fct_orders_as_of(only_orders(tables, ids), t2)
 
 
 def merge(target: DataFrame, batch: DataFrame, key: str = "order_id") -> DataFrame:
@@ -91,10 +98,9 @@ def merge(target: DataFrame, batch: DataFrame, key: str = "order_id") -> DataFra
 def missed_orders(tables: RawTables, t1: dt.datetime, t2: dt.datetime) -> DataFrame:
     """Orders that landed in (t1, t2] but that a strict high-water mark would skip."""
     before = fct_orders_as_of(tables, t1)
-    after = fct_orders_as_of(tables, t2)
     ids = landed_between(tables.raw_orders, t1, t2)
     mark = high_water_mark(before)
-    cand = after.join(ids, "order_id", "left_semi").crossJoin(F.broadcast(mark))
+    cand = fct_orders_as_of(only_orders(tables, ids), t2).crossJoin(F.broadcast(mark))
     skipped = cand.where(F.col("_mark").isNotNull() & (F.col("order_purchased_at").isNull()
                                                         | (F.col("order_purchased_at") <= F.col("_mark"))))
     known = before.select("order_id", F.lit(True).alias("_known"))

@@ -202,8 +202,11 @@ def source_freshness(raw_orders: DataFrame, as_of, warn_hours: float = 24.0,
     as_of is a timestamp or a timestamp column (such as a scalar subquery).
     """
     newest = raw_orders.agg(F.max("order_purchase_timestamp").alias("newest_purchase_at"))
-    at = as_of if isinstance(as_of, Column) else F.lit(as_of)
-    age = F.timestamp_diff("SECOND", F.col("newest_purchase_at"), at).cast("double") / 3600.0
+    at = as_of if isinstance(as_of, Column) else F.lit(str(as_of))
+    # both without time zone, so neither the session's zone nor a clock change alters the age
+    span = at.cast("timestamp_ntz") - F.col("newest_purchase_at").cast("timestamp_ntz")
+    part = lambda unit: F.extract(F.lit(unit), span)
+    age = (((part("DAY") * 24 + part("HOUR")) * 60 + part("MINUTE")) * 60 + part("SECOND")).cast("double") / 3600.0
     out = newest.select("newest_purchase_at", age.alias("age_hours"))
     status = (F.when(F.col("age_hours").isNull(), "error")
               .when(F.col("age_hours") > error_hours, "error")

@@ -58,7 +58,7 @@ def stg_customers(raw_customers: DataFrame) -> DataFrame:
 
 def stg_payments(raw_payments: DataFrame) -> DataFrame:
     """Distinct payment rows; type normalised, missing installments as 0."""
-    return distinct_rows(raw_payments).select(
+    return distinct_rows(raw_payments, "order_id").select(
         "order_id",
         F.col("payment_sequential").alias("payment_sequence"),
         normalize_label("payment_type").alias("payment_type"),
@@ -68,7 +68,7 @@ def stg_payments(raw_payments: DataFrame) -> DataFrame:
 
 def stg_order_items(raw_items: DataFrame) -> DataFrame:
     """Distinct item rows with an exact item total (NULL if either part is)."""
-    return distinct_rows(raw_items).select(
+    return distinct_rows(raw_items, "order_id").select(
         "order_id",
         F.col("order_item_id").alias("line_item_number"),
         "product_id", "seller_id",

@@ -20,8 +20,11 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     v = F.try_parse_json("body")
     parsed = payloads.select("payload_id", "fetched_at", v.alias("_v"))
     rates = F.try_variant_get("_v", "$.rates", RATES_TYPE)
+    no_date = lambda day: ~F.coalesce(day.rlike(r"^\d{4}-\d{2}-\d{2}$") & day.try_cast("date").isNotNull(), F.lit(False))
     reason = (F.when(F.col("_v").isNull(), "unparseable json")
-              .when(rates.isNull(), "no rates object"))
+              .when(rates.isNull(), "no rates object")
+              .when(F.exists(F.map_keys(rates), no_date), "rates under something other than a date")
+              .when(F.exists(F.map_values(rates), lambda quotes: quotes.isNull()), "no currencies under a date"))
     return parsed.select("payload_id", "fetched_at",
                          F.try_variant_get("_v", "$.base", "string").alias("base"),
                          rates.alias("rates"), reason.alias("reason"))

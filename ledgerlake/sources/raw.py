@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from ledgerlake.sources.schemas import ALL_TABLES
+from ledgerlake.sources.sinks import CSV_READ
 
 
 def read_raw(spark: SparkSession, path: str, schema: T.StructType, fmt: str | None = None) -> DataFrame:
@@ -22,9 +22,7 @@ def read_raw(spark: SparkSession, path: str, schema: T.StructType, fmt: str | No
     fmt = fmt or ("csv" if path.lower().endswith(".csv") else "parquet")
     reader = spark.read.schema(schema)
     if fmt == "csv":
-        return (reader.option("header", True).option("mode", "FAILFAST")
-                .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
-                .option("dateFormat", "yyyy-MM-dd").csv(path))
+        return reader.options(**CSV_READ).option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]").csv(path)
     return reader.format(fmt).load(path)
 
 
@@ -47,19 +45,30 @@ class RawTables:
         return RawTables(**values)
 
 
-def table_path(source_dir: str, name: str) -> str:
-    """Location of a table: <dir>/<name>.parquet when present, else <dir>/<name>."""
-    base = source_dir.rstrip("/")
-    candidate = f"{base}/{name}.parquet"
-    if "://" in base or os.path.exists(candidate):
-        return candidate
-    return f"{base}/{name}"
+def table_path(spark: SparkSession, source_dir: str, name: str) -> tuple[str, str]:
+    """Where a table lies under a folder, in any store that Spark reads, and its format.
+
+    Looked for in this order: <name>.parquet, <name>.csv, and a folder <name>
+    of Parquet or CSV files.
+    """
+    jvm, base = spark.sparkContext._jvm, source_dir.rstrip("/")
+    path = jvm.org.apache.hadoop.fs.Path
+    store = path(base).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for fmt in ("parquet", "csv"):
+        if store.exists(path(f"{base}/{name}.{fmt}")):
+            return f"{base}/{name}.{fmt}", fmt
+    folder = f"{base}/{name}"
+    headed = store.exists(path(folder)) and any(
+        f.getPath().getName().lower().endswith((".csv", ".csv.gz")) for f in store.listStatus(path(folder)))
+    return folder, "csv" if headed else "parquet"
 
 
 def load_tables(spark: SparkSession, source_dir: str) -> RawTables:
     """Read every raw table under source_dir with its declared schema."""
-    frames = {name: read_raw(spark, table_path(source_dir, name), schema)
-              for name, schema in ALL_TABLES.items()}
+    frames = {}
+    for name, schema in ALL_TABLES.items():
+        path, fmt = table_path(spark, source_dir, name)
+        frames[name] = read_raw(spark, path, schema, fmt)
     return RawTables(**frames)
 
 
@@ -68,3 +77,15 @@ def register_views(tables: RawTables) -> None:
     for name, df in tables.__dict__.items():
         if df is not None:
             df.createOrReplaceTempView(name)
+
+
+STAGING_VIEWS = ("stg_orders", "stg_customers", "stg_payments", "stg_order_items", "stg_products",
+                 "stg_brl_usd_exchange_rate")
+
+
+def register_staging_views(models) -> dict[str, DataFrame]:
+    """Expose the staging models of a build to SQL, each under its own name, without storing them."""
+    views = {name: getattr(models, name) for name in STAGING_VIEWS}
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    return views

@@ -13,9 +13,13 @@ CSV_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss",
     "dateFormat": "yyyy-MM-dd",
-    "nullValue": "",
-    "emptyValue": '""',
+    "escape": '"',
 }
+# NULL is written as nothing and blank text as a pair of quotes. The reader hands out its
+# nullValue for nothing, so that must be a text which no cell holds.
+CSV_WRITE = CSV_OPTIONS | {"nullValue": "", "emptyValue": '""', "ignoreLeadingWhiteSpace": "false",
+                           "ignoreTrailingWhiteSpace": "false"}
+CSV_READ = CSV_OPTIONS | {"nullValue": "\0", "emptyValue": "", "multiLine": "true", "mode": "FAILFAST"}
 
 
 def write_mart(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:
@@ -24,22 +28,24 @@ def write_mart(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> in
     The count is observed while writing, so the data is computed once.
     """
     obs = Observation()
-    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
+    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite") \
+        .option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return int(obs.get.get("rows", 0))
 
 
-def export_csv(df: DataFrame, path: str, single_file: bool = False) -> int:
+def export_csv(df: DataFrame, path: str, single_file: bool = False,
+               timestamps: str = CSV_OPTIONS["timestampNTZFormat"]) -> int:
     """Write df as headed CSV (plain decimals, text IDs) and return its row count."""
     obs = Observation()
     out = df.coalesce(1) if single_file else df
     out.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite") \
-        .options(**CSV_OPTIONS).csv(path)
+        .options(**CSV_WRITE).option("timestampNTZFormat", timestamps).csv(path)
     return int(obs.get.get("rows", 0))
 
 
 def read_csv_export(spark, path: str, schema: T.StructType) -> DataFrame:
     """Read an export back with the mart's schema."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).option("mode", "FAILFAST").csv(path)
+    return spark.read.schema(schema).options(**CSV_READ).csv(path)

@@ -11,21 +11,20 @@ markers keyed by the batch id), so a replayed batch changes nothing.
   month-partitioned order fact after each micro-batch. With daily_path it
   also recomputes the daily revenue of the months those orders left or
   entered, so an order that fails or moves day leaves its old day.
-- run_status_change_stream emits one row per status transition, keeping
-  each order's last status in the state store.
+- run_status_change_stream keeps one row per status transition, with the
+  statuses of every order in the state store.
 - run_freshness_stream maintains the newest purchase time and its verdict.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 
-import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ledgerlake.functions import month_start, normalize_label
 from ledgerlake.operators.incremental import MonthPartitionedTable
@@ -54,6 +53,11 @@ def latest_versions(versions: DataFrame) -> DataFrame:
     return best.select("order_id", *[F.col(f"_v.{c}").alias(c) for c in ["landed_at", *_VERSION_COLUMNS]])
 
 
+def checkpoint_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that Spark gave the query of a checkpoint folder when it first started."""
+    return json.loads("".join(r[0] for r in spark.read.text(f"{checkpoint}/metadata").collect()))["id"]
+
+
 def _daily_with_month(fact: DataFrame) -> DataFrame:
     daily = core.fct_daily_revenue(fact, sort=False)
     return daily.withColumn("order_month", month_start("order_date"))
@@ -85,10 +89,14 @@ def run_order_fact_stream(versions: DataFrame, tables: RawTables, fact_path: str
                    if daily_path else None)
 
     def upsert_batch(batch: DataFrame, batch_id: int) -> None:
+        name = f"stream-{checkpoint_id(spark, checkpoint)}-{batch_id}"
+        if fact_table.is_committed(name):
+            # stopped after the fact was written: Spark still has to see the batch read to save its state
+            batch.write.format("noop").mode("overwrite").save()
         raw = batch.select(*RAW_ORDERS.fieldNames())
         fact_rows = (Models(tables.replace(raw_orders=raw), base.config, (item_r, pay_r))
                      .preset(stg_customers=customers, fx_fill_calendar=calendar).fct_orders)
-        touched = fact_table.upsert(fact_rows, f"stream-{batch_id}")
+        touched = fact_table.upsert(fact_rows, name)
         if daily_table is not None and touched:
             months = [p.split("=", 1)[1] for p in touched]
             values = [None if m == "__HIVE_DEFAULT_PARTITION__" else dt.date.fromisoformat(m)
@@ -98,7 +106,7 @@ def run_order_fact_stream(versions: DataFrame, tables: RawTables, fact_path: str
             if any(v is None for v in values):
                 cond = cond | F.col("order_month").isNull()
             content = _daily_with_month(fact_table.read().where(cond))
-            daily_table.replace_partitions(content, touched, f"stream-{batch_id}")
+            daily_table.replace_partitions(content, touched, name)
 
     query = (latest_versions(versions).writeStream.outputMode("update")
              .option("checkpointLocation", checkpoint)
@@ -121,48 +129,46 @@ CHANGES_SCHEMA = T.StructType([
     T.StructField("order_id", T.StringType()), T.StructField("previous_status", T.StringType()),
     T.StructField("new_status", T.StringType()), T.StructField("changed_at", T.TimestampNTZType())])
 
-_STATE_SCHEMA = T.StructType([T.StructField("last_status", T.StringType()),
-                              T.StructField("last_landed_at", T.TimestampNTZType())])
-
-
-def _status_changes(key, batches, state):
-    """Per order: compare each new version's status with the last one kept in state."""
-    last_status, last_landed = (state.get if state.exists else (None, None))
-    frames = [b for b in batches if len(b)]
-    if not frames:
-        return
-    rows = pd.concat(frames)
-    rows = rows.drop_duplicates().sort_values(["landed_at", "order_status"], na_position="first")
-    if last_landed is not None:
-        rows = rows[rows["landed_at"] > last_landed]
-    out = []
-    first = last_landed is None
-    for landed, status in zip(rows["landed_at"], rows["order_status"]):
-        if first or status != last_status:
-            out.append((key[0], last_status, status, landed))
-        first = False
-        last_status, last_landed = status, landed
-    if last_landed is not None:
-        state.update((last_status, last_landed))
-    if out:
-        yield pd.DataFrame(out, columns=["order_id", "previous_status", "new_status", "changed_at"])
+def status_changes(versions: DataFrame) -> DataFrame:
+    """One row per status transition from (order_id, versions), versions being all (landed_at, status) of an order."""
+    ordered = versions.select("order_id", F.array_sort("versions").alias("now"))
+    ordered = ordered.select("order_id", "now", F.concat(F.array(F.lit(None)), "now").alias("before"))
+    pairs = ordered.select("order_id", F.posexplode(F.arrays_zip("now", "before")).alias("at", "pair"))
+    changed = (F.col("at") == 0) | ~F.col("pair.before.status").eqNullSafe(F.col("pair.now.status"))
+    return pairs.where(F.col("pair.now").isNotNull() & changed).select(
+        "order_id", F.col("pair.before.status").alias("previous_status"), F.col("pair.now.status").alias("new_status"),
+        F.col("pair.now.landed_at").alias("changed_at"))
 
 
 def run_status_change_stream(versions: DataFrame, out_path: str, checkpoint: str,
                              available_now: bool = True) -> None:
-    """Append one row per order status transition to out_path (Parquet)."""
-    # No streaming dropDuplicates: its state would keep every row forever.
-    # Repeats within a batch are dropped by the state function, and a
-    # repeat arriving later is at or before the landed_at kept in state.
-    v = versions.select("order_id", "landed_at", normalize_label("order_status").alias("order_status"))
-    changes = v.groupBy("order_id").applyInPandasWithState(
-        _status_changes, CHANGES_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    query = (changes.writeStream.outputMode("append").format("parquet")
-             .option("path", out_path).option("checkpointLocation", checkpoint))
+    """Keep the status transitions of every order current under out_path.
+
+    Spark's state store holds the distinct statuses of each order with their
+    landing times, so a version that arrives late is put in its place. Each
+    micro-batch writes the full transitions of its orders into a folder of its
+    own, replacing it if the batch is repeated; read_status_changes takes the
+    newest batch of each order.
+    """
+    seen = versions.groupBy("order_id").agg(F.collect_set(F.struct(
+        "landed_at", normalize_label("order_status").alias("status"))).alias("versions"))
+
+    def write_changes(batch: DataFrame, batch_id: int) -> None:
+        status_changes(batch).write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}")
+
+    query = (seen.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+             .foreachBatch(write_changes))
     query = query.trigger(availableNow=True) if available_now else query
     query.start().awaitTermination()
 
 
+def read_status_changes(spark: SparkSession, out_path: str) -> DataFrame:
+    """The transitions written last for every order."""
+    rows = spark.read.schema(T.StructType([*CHANGES_SCHEMA.fields, T.StructField("batch", T.LongType())])).parquet(out_path)
+    last = rows.groupBy("order_id").agg(F.max("batch").alias("batch"))
+    return rows.join(last, ["order_id", "batch"], "left_semi").select(*CHANGES_SCHEMA.fieldNames())
+
+
 def run_freshness_stream(versions: DataFrame, as_of: dt.datetime, out_path: str, checkpoint: str,
                          warn_hours: float = 24.0, error_hours: float = 48.0,
                          available_now: bool = True) -> None:

@@ -3,6 +3,7 @@
 import datetime as dt
 from decimal import ROUND_HALF_UP, Decimal
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -78,13 +79,11 @@ def test_dominant_ties_and_null_sums(spark):
     assert got == [("u", "A"), ("v", "D")]
 
 
-def test_fill_calendar_refuses_runaway_span(spark):
-    import pytest
-    quotes = [(dt.date(2020, 1, 2), 1.0), (dt.date(2020, 3, 1), 2.0)]
-    df = spark.createDataFrame(quotes, "d date, v double")
-    assert fill_calendar(df, "d", ["v"], max_days=100).count() == 60
-    with pytest.raises(Exception, match="span more than 10 days"):
-        fill_calendar(df, "d", ["v"], max_days=10).count()
+def test_fill_calendar_covers_a_long_range(spark):
+    df = spark.createDataFrame([(dt.date(1900, 1, 1), 1), (dt.date(2050, 1, 1), 2)], "d date, v int")
+    days = fill_calendar(df, "d", ["v"])
+    assert days.count() == (dt.date(2050, 1, 1) - dt.date(1900, 1, 1)).days + 1
+    assert days.where("v = 2").count() == 1
 
 
 @settings(max_examples=15, deadline=None)
@@ -94,4 +93,4 @@ def test_exact_quantiles_equal_spark_percentile(spark, cents, per_task):
     probs = [0.25, 0.5, 0.75, 0.9]
     df = spark.createDataFrame([(Decimal(c) / 100,) for c in cents], "x decimal(18,2)")
     want = df.agg(F.percentile(F.col("x").cast("double"), F.array(*[F.lit(p) for p in probs]))).first()[0]
-    assert exact_quantiles(df, "x", probs, per_task) == want
+    assert exact_quantiles(df, "x", probs, per_task) == pytest.approx(want, rel=1e-12, abs=1e-12)

@@ -48,7 +48,7 @@ def test_status_changes_match_ordered_versions(spark):
     _land(tables.raw_orders, f"{root}/landing")
     versions = streams.order_versions_stream(spark, f"{root}/landing")
     streams.run_status_change_stream(versions, f"{root}/out", f"{root}/ckpt")
-    got = spark.read.schema(streams.CHANGES_SCHEMA).parquet(f"{root}/out")
+    got = streams.read_status_changes(spark, f"{root}/out")
     rows = {}
     for r in tables.raw_orders.select("order_id", "landed_at", F.upper(F.trim("order_status"))).distinct().collect():
         rows.setdefault(r[0], []).append((r[1], r[2]))
