@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.config import BuildConfig
-from ledgerlake.plans import core, enrich, finance, operations, quality, reports, staging
+from ledgerlake.plans import core, enrich, finance, history, operations, quality, reports, staging
 from ledgerlake.plans.models import Models
 from ledgerlake.sources import fx_payloads
 from ledgerlake.sources.raw import load_tables
@@ -427,3 +427,36 @@ def seed_csv_staging_views(spark, source_dir, out_dir=None):
     for name, df in load_tables(spark, source_dir).__dict__.items():
         export_csv(df, f"{folder}/{name}", timestamps="yyyy-MM-dd HH:mm:ss.SSSSSS")
     return operations.profile_columns(register_staging_views(models_for(spark, folder)))
+
+
+# how published figures change afterwards --------------------------------------
+
+def revenue_restatement_ledger(spark, source_dir):
+    m = models_for(spark, source_dir)
+    return history.revenue_restatement_ledger(m.tables.raw_orders, m.stg_order_items)
+
+
+def revenue_anomaly_drivers(spark, source_dir):
+    m = models_for(spark, source_dir)
+    return history.revenue_anomaly_drivers(m.fct_orders, core.fct_daily_revenue(m.fct_orders, sort=False),
+                                           m.stg_order_items, m.stg_products)
+
+
+def dim_customers_history(spark, source_dir):
+    return history.dim_customers_history(models_for(spark, source_dir).int_orders_enriched)
+
+
+def fct_orders_fx_repricing(spark, source_dir, out_dir=None):
+    """Store the order fact at the rates first quoted, then reprice it with the latest quotes."""
+    from ledgerlake.operators.incremental import MonthPartitionedTable
+    tables, root = load_tables(spark, source_dir), _out(spark, out_dir, "fct_orders_fx_repricing")
+    rates = {}
+    for name in ("original", "revised"):
+        quotes = fx_payloads.latest_quotes(tables.fx_payloads, original=name == "original").where("currency_code = 'BRL'")
+        days = staging.fx_fill_calendar(quotes)
+        days.write.parquet(f"{root}/{name}_rates")
+        rates[name] = spark.read.schema(days.schema).parquet(f"{root}/{name}_rates")
+    fct = Models(tables).preset(fx_fill_calendar=rates["original"]).fct_orders
+    fact = MonthPartitionedTable(spark, f"{root}/fct_orders", fct)
+    fact.overwrite(fct)
+    return history.reprice_orders(fact, rates["original"], rates["revised"], f"{root}/repriced_orders")

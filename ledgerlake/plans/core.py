@@ -101,6 +101,12 @@ DIM_CUSTOMERS_COLUMNS = [
 ]
 
 
+def customer_segment(orders: Column, value_usd: Column) -> Column:
+    """Lifecycle segment by number of orders and their summed value."""
+    return tier([((orders >= 10) & (value_usd >= 1000), "VIP"), ((orders >= 5) & (value_usd >= 500), "LOYAL"),
+                 (orders >= 1, "ACTIVE")], "PROSPECT")
+
+
 def dim_customers(customers: DataFrame, enriched: DataFrame, as_of: dt.datetime | Column) -> DataFrame:
     """One row per person of the customer records, with order metrics to as_of.
 
@@ -143,8 +149,7 @@ def dim_customers(customers: DataFrame, enriched: DataFrame, as_of: dt.datetime
         "first_transaction_at", "last_transaction_at",
         days_between("first_transaction_at", as_of if isinstance(as_of, Column) else F.lit(as_of))
         .alias("customer_tenure_days"),
-        tier([((n >= 10) & (ltv >= 1000), "VIP"), ((n >= 5) & (ltv >= 500), "LOYAL"),
-              (n >= 1, "ACTIVE")], "PROSPECT").alias("customer_segment"))
+        customer_segment(n, ltv).alias("customer_segment"))
 
 
 DIM_PRODUCTS_COLUMNS = [

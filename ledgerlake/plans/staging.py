@@ -16,7 +16,7 @@ from ledgerlake.plans.sqltext import norm
 
 # Order of the raw columns that break ties between different versions landed
 # at the same instant (the greatest wins).
-_ORDER_TIEBREAK = [
+ORDER_VERSION_COLUMNS = [
     "customer_id", "order_status", "order_purchase_timestamp", "order_approved_at",
     "order_delivered_carrier_date", "order_delivered_customer_date",
     "order_estimated_delivery_date",
@@ -25,7 +25,7 @@ _ORDER_TIEBREAK = [
 
 def latest_order_versions(raw_orders: DataFrame) -> DataFrame:
     """The latest landed raw row of each order_id, landed_at kept."""
-    cols = ["order_id", "landed_at", *_ORDER_TIEBREAK]
+    cols = ["order_id", "landed_at", *ORDER_VERSION_COLUMNS]
     return pick_one_per_key(raw_orders.select(*cols), ["order_id"], ["landed_at"])
 
 

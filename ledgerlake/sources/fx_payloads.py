@@ -47,13 +47,16 @@ def quarantined_payloads(payloads: DataFrame) -> DataFrame:
         .select("payload_id", "fetched_at", "reason")
 
 
-def latest_quotes(payloads: DataFrame, quote_currency: str = "USD") -> DataFrame:
-    """One quote per (base, date): the latest fetch wins, ties to the larger payload_id."""
+def latest_quotes(payloads: DataFrame, quote_currency: str = "USD", original: bool = False) -> DataFrame:
+    """One quote per (base, date): the latest fetch wins, ties to the larger payload_id.
+
+    With original, the earliest fetch and the smaller payload_id win instead.
+    """
     q = flatten_fx_quotes(payloads).where(F.col("quote_currency") == quote_currency)
     q = q.select(normalize_label("base").alias("currency_code"), "rate_date", "fetched_at",
                  "payload_id", "rate")
     best = q.groupBy("currency_code", "rate_date").agg(
-        F.max(F.struct("fetched_at", "payload_id", "rate")).alias("_b"))
+        (F.min if original else F.max)(F.struct("fetched_at", "payload_id", "rate")).alias("_b"))
     return best.select("rate_date", "currency_code",
                        F.col("_b.rate").alias("exchange_rate_to_usd"))
 
