@@ -164,7 +164,7 @@ def dq_non_positive_payments(spark, source_dir):
 
 def dq_revenue_anomalies(spark, source_dir):
     m = models_for(spark, source_dir)
-    return quality.dq_revenue_anomalies(core.fct_daily_revenue(m.fct_orders, sort=False))
+    return quality.dq_revenue_anomalies(m.daily_revenue)
 
 
 def dq_missing_fx_orders(spark, source_dir):
@@ -218,7 +218,7 @@ def report_cohort_retention(spark, source_dir):
 
 def report_rolling_revenue_anomalies(spark, source_dir, window_days=30, threshold=3.0, excluded=()):
     m = models_for(spark, source_dir)
-    return reports.report_rolling_revenue_anomalies(core.fct_daily_revenue(m.fct_orders, sort=False),
+    return reports.report_rolling_revenue_anomalies(m.daily_revenue,
                                                     window_days, threshold, excluded)
 
 
@@ -438,7 +438,7 @@ def revenue_restatement_ledger(spark, source_dir):
 
 def revenue_anomaly_drivers(spark, source_dir):
     m = models_for(spark, source_dir)
-    return history.revenue_anomaly_drivers(m.fct_orders, core.fct_daily_revenue(m.fct_orders, sort=False),
+    return history.revenue_anomaly_drivers(m.fct_orders, m.daily_revenue,
                                            m.stg_order_items, m.stg_products)
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlake.operators.incremental import HadoopFiles
 from ledgerlake.plans.core import (DIM_CUSTOMERS_SQL, DIM_PRODUCTS_SQL, FCT_DAILY_REVENUE_SQL,
                                    FCT_ORDERS_SQL)
 from ledgerlake.plans.finance import FCT_CUSTOMER_KPIS_SQL, FCT_PAYMENT_OPERATIONS_SQL
@@ -101,44 +102,46 @@ def export_marts_csv(models: Models, out_dir: str, verify: bool = True) -> DataF
     return counts_frame(spark, counts)
 
 
+def published_version(spark: SparkSession, publish_dir: str) -> str | None:
+    """The folder of the current publication, with its marts and csv; None before the first."""
+    markers = HadoopFiles(spark, publish_dir).names(f"{publish_dir}/_published")
+    return f"{publish_dir}/versions/{max(markers).split('-', 1)[1]}" if markers else None
+
+
 def gated_publish(models: Models, publish_dir: str, run_id: str) -> DataFrame:
-    """Build into a staging folder, run every check, publish only if nothing blocks.
+    """Build a new version, run every check on it, and publish it only if nothing blocks.
 
-    Publication copies the staged marts to publish_dir/marts and writes the
-    CSV exports to publish_dir/csv. When a blocking check fails nothing is
-    written there, so the previous publication stays as it was.
+    A version lies in publish_dir/versions/<run_id>, with Parquet marts and CSV
+    exports. Publishing it is the creation of one marker file, so readers that
+    ask published_version see either the former version whole or the new one,
+    wherever a run stops. Former versions stay for their readers; a version
+    that fails is removed.
     """
     spark = models.spark
-    staged = f"{publish_dir}/_staging/{run_id}"
-    models.persist_shared(f"{staged}/_work")
+    version = f"{publish_dir}/versions/{run_id}"
+    models.persist_shared(f"{version}/_work")
     try:
-        write_marts(models, staged)
-        # The checks read the staged copies: what is checked is exactly what
-        # would be published, and no mart is computed a second time.
-        for name in MART_NAMES:
-            models.__dict__[name] = read_mart(spark, f"{staged}/{name}", models.mart(name))
+        write_marts(models, f"{version}/marts")
+        # what is checked is exactly what would be published, and no mart is computed twice
+        stored = {name: read_mart(spark, f"{version}/marts/{name}", models.mart(name)) for name in MART_NAMES}
+        models.preset(**stored, daily_revenue=stored["fct_daily_revenue"])
         report = quality_report(models).collect()
     finally:
         models.release()
+    files = HadoopFiles(spark, publish_dir)
     blocking = sum(1 for r in report if r["severity"] == "block" and r["status"] == "fail")
     if blocking == 0:
-        def publish_mart(name: str) -> None:
-            part = ("order_month",) if name == "fct_orders" else ()
-            write_mart(models.mart(name), f"{publish_dir}/marts/{name}", part)
-
         def publish_csv(name: str) -> None:
-            src = models.mart(name)
-            if name == "fct_daily_revenue":
-                src = src.orderBy(F.asc_nulls_last("order_date"))
-            export_csv(src, f"{publish_dir}/csv/{name}")
-
-        # models.mart(...) now reads the checked staged copies; the ten copies
-        # are independent and run as concurrent Spark jobs
-        with ThreadPoolExecutor(max_workers=len(MART_NAMES) + len(EXPORTED_MARTS)) as pool:
-            done = [pool.submit(publish_mart, n) for n in MART_NAMES]
-            done += [pool.submit(publish_csv, n) for n in EXPORTED_MARTS]
-            for f in done:
-                f.result()
+            mart = models.mart(name)
+            export_csv(mart.orderBy(F.asc_nulls_last("order_date")) if name == "fct_daily_revenue" else mart,
+                       f"{version}/csv/{name}")
+
+        with ThreadPoolExecutor(max_workers=len(EXPORTED_MARTS)) as pool:
+            list(pool.map(publish_csv, EXPORTED_MARTS))
+        now = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+        files.write_text(f"{publish_dir}/_published/{now}-{run_id}", "")
+    else:
+        files.delete(version)
     rows = [(r["check_name"], r["severity"], int(r["violations"]), r["status"]) for r in report]
     rows.append(("publish", "gate", blocking, "pass" if blocking == 0 else "fail"))
     schema = "check_name string, severity string, violations bigint, status string"
@@ -146,12 +149,16 @@ def gated_publish(models: Models, publish_dir: str, run_id: str) -> DataFrame:
 
 
 def rebuild_differences(tables: RawTables, as_of: dt.datetime, out_a: str, out_b: str,
-                        partitions: tuple[int, int] = (3, 17)) -> DataFrame:
-    """Build all marts twice with different shuffle partition counts; rows differing per mart."""
+                        partitions: tuple[int, int] | None = None) -> DataFrame:
+    """Build all marts twice with different shuffle partition counts; rows differing per mart.
+
+    The counts default to the session's own and a third more.
+    """
     from ledgerlake.config import BuildConfig
 
     spark = tables.raw_orders.sparkSession
     previous = spark.conf.get("spark.sql.shuffle.partitions")
+    partitions = partitions or (int(previous), int(previous) + int(previous) // 3 + 1)
     try:
         for n, out in zip(partitions, (out_a, out_b)):
             spark.conf.set("spark.sql.shuffle.partitions", str(n))

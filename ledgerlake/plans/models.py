@@ -119,6 +119,11 @@ class Models:
     def fct_orders(self) -> DataFrame:
         return core.fct_orders(self.int_orders_enriched)
 
+    @cached_property
+    def daily_revenue(self) -> DataFrame:
+        """Daily revenue in no particular order, for checks and joins."""
+        return core.fct_daily_revenue(self.fct_orders, sort=False)
+
     @cached_property
     def fct_daily_revenue(self) -> DataFrame:
         return core.fct_daily_revenue(self.fct_orders)

@@ -63,8 +63,7 @@ def _frame(models: Models, name: str) -> DataFrame:
     if name.startswith("raw_"):
         return getattr(models.tables, name)
     if name == "fct_daily_revenue":
-        from ledgerlake.plans.core import fct_daily_revenue
-        return fct_daily_revenue(models.fct_orders, sort=False)
+        return models.daily_revenue
     return models.mart(name)
 
 
@@ -216,7 +215,6 @@ def source_freshness(raw_orders: DataFrame, as_of, warn_hours: float = 24.0,
 
 def check_frames(models: Models) -> dict[str, DataFrame]:
     """Every check of a build, by name."""
-    from ledgerlake.plans.core import fct_daily_revenue
     cfg = models.config
     return {
         "unique": dq_unique_keys(models),
@@ -227,8 +225,7 @@ def check_frames(models: Models) -> dict[str, DataFrame]:
         "delivered_without_items": dq_delivered_without_items(models.stg_orders,
                                                               models.tables.raw_order_items),
         "non_positive_payments": dq_non_positive_payments(models.stg_payments),
-        "revenue_anomalies": dq_revenue_anomalies(fct_daily_revenue(models.fct_orders, sort=False),
-                                                  cfg.anomaly_z),
+        "revenue_anomalies": dq_revenue_anomalies(models.daily_revenue, cfg.anomaly_z),
         "missing_fx_rate": dq_missing_fx_orders(models.stg_orders, models.fx_fill_calendar),
         "freshness": source_freshness(models.tables.raw_orders, models.as_of_col,
                                       cfg.freshness_warn_hours, cfg.freshness_error_hours),

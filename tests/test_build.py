@@ -1,8 +1,10 @@
 """Full build, CSV round trip, publication gate and FX payload parsing."""
 
+import os
 import uuid
 
 import duckdb
+import pytest
 
 from ledgerlake import jobs
 from ledgerlake.plans.models import MART_NAMES
@@ -60,11 +62,15 @@ def test_gate_publishes_clean_data_and_keeps_it_on_failure(spark):
     import datetime as dt
     from decimal import Decimal as D
 
-    from ledgerlake.plans.build import gated_publish
+    from ledgerlake.plans import build
+    from ledgerlake.plans.build import gated_publish, published_version
     from ledgerlake.plans.models import Models
     from ledgerlake.sources import schemas
     from ledgerlake.sources.raw import RawTables
 
+    def stop(*_):
+        raise OSError("made-up failure while exporting")
+
     T = dt.datetime
     mk = spark.createDataFrame
     # made-up rows that pass every blocking check
@@ -88,13 +94,22 @@ def test_gate_publishes_clean_data_and_keeps_it_on_failure(spark):
     out = f"{shared_root(spark)}/tests/gate-{uuid.uuid4().hex[:8]}"
     report = {r[0]: r for r in gated_publish(Models(tables), out, "ok").collect()}
     assert report["publish"][3] == "pass", report
-    published = spark.read.parquet(f"{out}/marts/fct_orders").count()
-    assert published == 2
-    assert spark.read.option("header", True).csv(f"{out}/csv/dim_customers").count() == 2
+    published = published_version(spark, out)
+    assert spark.read.parquet(f"{published}/marts/fct_orders").count() == 2
+    assert spark.read.option("header", True).csv(f"{published}/csv/dim_customers").count() == 2
     # a later run with a delivered order lacking items must not touch the publication
     bad = tables.replace(raw_orders=tables.raw_orders.unionByName(mk(
         [("o3", "c1", "delivered", T(2020, 1, 4), T(2020, 1, 4), None, T(2020, 1, 6),
           T(2020, 1, 9), T(2020, 1, 7))], schemas.RAW_ORDERS)))
     report = {r[0]: r for r in gated_publish(Models(bad), out, "bad").collect()}
     assert report["publish"][3] == "fail"
-    assert spark.read.parquet(f"{out}/marts/fct_orders").count() == published
+    assert published_version(spark, out) == published
+    assert spark.read.parquet(f"{published}/marts/fct_orders").count() == 2
+    assert os.listdir(f"{out}/versions") == ["ok"]  # nothing is left of the version that failed
+    # a run that stops while it publishes leaves the former version current
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(build, "export_csv", stop)
+        build.gated_publish(Models(tables), out, "stopped")
+    assert published_version(spark, out) == published
+    build.gated_publish(Models(tables), out, "again")
+    assert published_version(spark, out) == f"{out}/versions/again"
