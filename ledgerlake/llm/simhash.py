@@ -11,7 +11,7 @@ there are then checked bit by bit.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import combinations
 
 import numpy as np
@@ -117,16 +117,17 @@ def close_pairs(distinct: DataFrame, distance: int = MAX_DISTANCE) -> DataFrame:
             .filter(manhattan <= distance).select("a", "b").distinct())
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
-                    distance: int = MAX_DISTANCE) -> DataFrame:
+def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE,
+                    keep: Sequence[str] = ()) -> DataFrame:
     """Per document: doc_id, its fingerprint and component_id.
 
     component_id is the smallest doc_id that can be reached over links between
     fingerprints that differ in at most `distance` bits. Equal fingerprints are
     one point of the search, however many documents share them. Repeated rows
-    get the same result; other columns are ignored.
+    get the same result. A null doc_id is never the smallest, unless a group
+    has no other. The columns named in `keep` pass; others are ignored.
     """
-    prints = stored(fingerprints(docs.select("doc_id", "text"), shingle_words), "fingerprints")
+    prints = stored(fingerprints(docs.select("doc_id", "text", *keep), shingle_words), "fingerprints")
     first = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
     pairs = close_pairs(first.select("fingerprint"), distance)
     links = (pairs.join(first.select(F.col("fingerprint").alias("a"), F.col("first").alias("first_a")), "a")
@@ -135,4 +136,4 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     groups = stored(first.join(moved, first["first"] == moved["node"], "left").select(
         "fingerprint", F.coalesce("component", "first").alias("component_id")), "fingerprint-groups")
     return prints.join(groups, "fingerprint").select(
-        "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+        "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id", *keep)
