@@ -24,13 +24,21 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return scored.filter("predicted = 0").select("row.*")
 
 
+def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The rows that are not in `dropped` (dropped_id, digest), as row, doc_id and own_digest.
+
+    Rows are told apart by id and text, so different texts under one id, or without an id, have their own fate.
+    """
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", exact_dedup.text_digest().alias("own_digest"))
+    return rows.join(dropped, F.col("doc_id").eqNullSafe(F.col("dropped_id")) & (F.col("own_digest") == F.col("digest")),
+                     "left_anti")
+
+
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each text; rows that repeat a document are reduced to one as well."""
     verdicts = stored(exact_dedup.deduplicate(docs), "exact-copies")
     dropped = verdicts.filter("NOT kept").select(F.col("doc_id").alias("dropped_id"), F.unhex("text_sha256").alias("digest"))
-    left = docs.select(F.struct("*").alias("row"), "doc_id", exact_dedup.text_digest().alias("own_digest"))
-    left = left.join(dropped, (F.col("doc_id") == F.col("dropped_id")) & (F.col("own_digest") == F.col("digest")),
-                     "left_anti")
+    left = without(docs, dropped)
     if not verdicts.filter("kept").groupBy("doc_id", "text_sha256").count().filter("count > 1").isEmpty():
         left = left.dropDuplicates(["doc_id", "own_digest"])
     return left.select("row.*")
@@ -38,8 +46,10 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near-duplicates."""
-    dropped = simhash.near_duplicates(docs).filter("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    marked = docs.select("doc_id", "text", exact_dedup.text_digest().alias("digest"))
+    dropped = simhash.near_duplicates(marked, keep=["digest"]).filter("NOT doc_id <=> component_id").select(
+        F.col("doc_id").alias("dropped_id"), "digest")
+    return without(docs, dropped).select("row.*")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
