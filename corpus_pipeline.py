@@ -45,9 +45,10 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates."""
+    """One document of each group of near-duplicates, the one with the smallest id; exact copies must be gone."""
     marked = docs.select("doc_id", "text", exact_dedup.text_digest().alias("digest"))
-    dropped = simhash.near_duplicates(marked, keep=["digest"]).filter("NOT doc_id <=> component_id").select(
+    stays = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("digest") == F.col("first.digest"))
+    dropped = simhash.near_groups(marked, keep=["digest"]).filter(~stays).select(
         F.col("doc_id").alias("dropped_id"), "digest")
     return without(docs, dropped).select("row.*")
 

@@ -117,23 +117,35 @@ def close_pairs(distinct: DataFrame, distance: int = MAX_DISTANCE) -> DataFrame:
             .filter(manhattan <= distance).select("a", "b").distinct())
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE,
-                    keep: Sequence[str] = ()) -> DataFrame:
-    """Per document: doc_id, its fingerprint and component_id.
-
-    component_id is the smallest doc_id that can be reached over links between
-    fingerprints that differ in at most `distance` bits. Equal fingerprints are
-    one point of the search, however many documents share them. Repeated rows
-    get the same result. A null doc_id is never the smallest, unless a group
-    has no other. The columns named in `keep` pass; others are ignored.
+def near_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE,
+                keep: Sequence[str] = ()) -> DataFrame:
+    """Per row: doc_id, the columns named in `keep`, its fingerprint and `first`, the row that stands for its group.
+
+    A group is what can be reached over links between fingerprints that differ
+    in at most `distance` bits. Fingerprints are linked, not ids, so rows that
+    share an id or lack one are told apart. `first` holds doc_id and `keep` of
+    the row with the smallest id; rows without an id come last.
     """
     prints = stored(fingerprints(docs.select("doc_id", "text", *keep), shingle_words), "fingerprints")
-    first = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
-    pairs = close_pairs(first.select("fingerprint"), distance)
-    links = (pairs.join(first.select(F.col("fingerprint").alias("a"), F.col("first").alias("first_a")), "a")
-             .join(first.select(F.col("fingerprint").alias("b"), F.col("first").alias("first_b")), "b"))
-    moved = connected_components(links.select(F.col("first_a").alias("a"), F.col("first_b").alias("b")))
-    groups = stored(first.join(moved, first["first"] == moved["node"], "left").select(
-        "fingerprint", F.coalesce("component", "first").alias("component_id")), "fingerprint-groups")
-    return prints.join(groups, "fingerprint").select(
-        "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id", *keep)
+    row = F.struct(F.col("doc_id").isNull().alias("lacks_id"), "doc_id", *keep)
+    distinct = stored(prints.groupBy("fingerprint").agg(F.min(row).alias("first")), "distinct-fingerprints")
+    moved = connected_components(close_pairs(distinct.select("fingerprint"), distance))
+    members = stored(distinct.join(moved, distinct["fingerprint"] == moved["node"], "left").select(
+        "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component")), "linked-fingerprints")
+    # stored, so that both sides of the join are shuffled and a large group can be split over tasks
+    firsts = stored(members.groupBy("component").agg(F.min("first").alias("first")), "group-firsts")
+    groups = stored(members.select("fingerprint", "component").hint("merge").join(firsts, "component").select(
+        "fingerprint", "first"), "fingerprint-groups")
+    return prints.join(groups, "fingerprint").select("doc_id", *keep, "fingerprint", "first")
+
+
+def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE) -> DataFrame:
+    """Per document: doc_id, its fingerprint and component_id, the smallest doc_id of its group.
+
+    Equal fingerprints are one point of the search, however many documents
+    share them. Repeated rows get the same result. component_id is null only
+    where no document of a group has an id.
+    """
+    return near_groups(docs, shingle_words, distance).select(
+        "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
+        F.col("first.doc_id").alias("component_id"))
