@@ -3,9 +3,10 @@
 Known formats are assignments to names such as password, access keys and long
 hexadecimal strings. Besides these, every candidate string is scanned with a
 sliding window whose Shannon entropy is kept up to date from character counts
-as it moves; each class of characters has its own threshold. An allow-list
-suppresses what is known to be harmless among these. Everything is built from
-Spark SQL functions; positions count code points, with the end exclusive.
+as it moves; each class of characters has its own threshold. What an allow-list
+knows to be harmless is cut out of a candidate first, so a path in front of a
+secret does not hide it. Everything is built from Spark SQL functions;
+positions count code points, with the end exclusive.
 """
 
 from __future__ import annotations
@@ -22,11 +23,16 @@ HEX = "[0-9a-f]{32,}"
 SHORTEST_VALUE = 8
 
 WINDOW = 20
-# a whole string of letters, digits and the signs of base 64, with a digit in it
-CANDIDATE = (r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]{0,40}[0-9])[A-Za-z0-9+/_=-]{%d,}" % WINDOW)
+# a whole string of letters, digits and the signs of base 64
+CANDIDATE = "(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{%d,}" % WINDOW
 # class of characters, and the bits per character from which a window looks random
 CLASSES = (("^[0-9]+$", math.inf), ("^[0-9a-fA-F]+$", 3.2), ("^[0-9A-Z]+$|^[0-9a-z]+$", 3.7), ("", 3.9))
-ALLOWED = "(?i)example|sample|placeholder|x{6,}|0123456789|abcdefgh|(?:[a-z]+[-_/]){3,}"
+# parts of a path that say they are made up, and three or more words in a row that each end in a separator
+NAME = "(?:[A-Z]+|[A-Z]?[a-z]+(?:[A-Z][a-z]+)*)"
+ALLOWED = ("(?i:[^/]*(?:example|sample|placeholder|x{6,}|0123456789|abcdefgh)[^/]*)"
+           "|(?<![A-Za-z0-9+=])(?:%s[-_/]+){3,}" % NAME)
+# names of several words, such as those of functions; random letters rarely have a small one after every capital
+WORDS = "^[-_/]*[A-Z]?[a-z]{1,15}(?:[-_/]*[A-Z][a-z]{1,15}|[-_/]+[a-z]{1,15})+[-_/]*$"
 
 
 def spans(text: Column, pattern: str, kind: int) -> Column:
@@ -83,9 +89,13 @@ def highest_entropy(string: Column, window: int = WINDOW) -> Column:
 
 
 def looks_random(string: Column) -> Column:
-    """Whether some window of a candidate reaches its class's threshold and no allow-list entry applies."""
-    threshold = F.coalesce(*[F.when(F.regexp_like(string, F.lit(kind)), F.lit(bits)) for kind, bits in CLASSES])
-    return ~F.regexp_like(string, F.lit(ALLOWED)) & (highest_entropy(string) >= threshold)
+    """Whether some window of a candidate, outside what the allow-list names, reaches its class's threshold."""
+    def reaches(part: Column) -> Column:
+        threshold = F.coalesce(*[F.when(F.regexp_like(part, F.lit(kind)), F.lit(bits)) for kind, bits in CLASSES])
+        return ((F.char_length(part) >= WINDOW) & ~F.regexp_like(part, F.lit(WORDS))
+                & (highest_entropy(part) >= threshold))
+
+    return F.exists(F.split(string, ALLOWED, -1), reaches)
 
 
 def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
