@@ -160,8 +160,8 @@ def find_licenses(docs: DataFrame, templates: dict[str, tuple[str, ...]] | None
             2.0 * F.size(F.array_intersect(passage.grams, t.grams)) / (F.size(passage.grams) + F.size(t.grams))
         ).alias("dice"), passage.passage.alias("passage")))
 
-    # a passage with too few or too many characters for every template is dropped before its bigrams are made
-    sized = F.filter(passages, lambda p: F.char_length(p).between(3 * min(sizes) * low, 60 * max(sizes) * high))
+    # a passage with too few characters for every template is dropped before its bigrams are made
+    sized = F.filter(passages, lambda p: F.char_length(p) >= 3 * min(sizes) * low)
     cut = F.transform(sized, lambda p: F.struct(p.alias("passage"), F.array_distinct(word_pairs(normal(p))).alias("grams")))
     scored = F.filter(F.flatten(F.transform(cut, compare)), lambda m: m.dice >= threshold)
     best = F.filter("scored", lambda m: ~F.exists("scored", lambda o: (
