@@ -4,7 +4,8 @@ Every document is described by two histograms: its characters by class, and
 its words by which common word of a language they are. The references are the
 same histograms over all documents of each language that pass the count
 rules. A document is rejected when it is far, by Jensen-Shannon distance, from
-every language. Texts too short for a histogram to mean much are let through.
+the references for its language. Texts too short for a histogram to mean much,
+and those of a language with too few documents for a reference, are let through.
 """
 
 from __future__ import annotations
@@ -45,6 +46,8 @@ class QualityRules:
     least_characters: int = 400
     least_histogram_words: int = 50
     distance: float = 0.33  # of both histograms together
+    # a language whose common words are not listed has a reference from this many documents on
+    least_documents: int = 20
 
 
 def character_classes() -> np.ndarray:
@@ -116,28 +119,42 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
         T.StructField(n, t) for n, t in zip(added, kinds)]))
 
 
-def language_references(measured: DataFrame, languages: tuple[str, ...] = tuple(COMMON_WORDS)) -> dict[str, np.ndarray]:
-    """The histograms of each language as shares, over all its documents that passed the count rules.
+def language_references(measured: DataFrame, least_documents: int) -> tuple[list[str | None], dict[str, np.ndarray]]:
+    """The languages, and their histograms as shares over all their documents that passed the count rules.
 
-    A language without documents has no reference; with no reference at all, all documents together are one.
+    Without any language there is one reference, of all documents together, whose language is None.
     """
     sums = [F.sum(F.get(name, F.lit(i))) for name, size in (("characters", len(CLASSES)), ("common_words", len(WORDS) + 1))
             for i in range(size)]
     passed = measured.filter("NOT base_failed")
-    rows = passed.filter(F.col("lang").isin(*languages)).groupBy("lang").agg(*sums).collect()
-    rows = [r[1:] for r in rows] or [r for r in passed.agg(*sums).collect() if r[0]]
-    table = np.array(rows, float).reshape(-1, len(sums))
+    enough = F.col("lang").isin(*COMMON_WORDS) | (F.col("n_documents") >= least_documents)
+    rows = passed.filter("lang IS NOT NULL").groupBy("lang").agg(F.count("*").alias("n_documents"), *sums).filter(
+        enough).drop("n_documents").collect()
+    rows = rows or [(None, *r) for r in passed.agg(*sums).collect() if r[0]]
+    table = np.array([r[1:] for r in rows], float).reshape(-1, len(sums))
     shares = lambda counts: counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
-    return {"characters": shares(table[:, :len(CLASSES)]), "common_words": shares(table[:, len(CLASSES):])}
+    return [r[0] for r in rows], {"characters": shares(table[:, :len(CLASSES)]),
+                                  "common_words": shares(table[:, len(CLASSES):])}
+
+
+def references_for(lang: str | None, languages: list[str | None]) -> list[int]:
+    """Which references a text is held against: all if its language is unknown, else its own.
+
+    Languages with listed common words share theirs, since texts are at times taken for a related language.
+    """
+    group = COMMON_WORDS if lang in COMMON_WORDS else (lang,)
+    return [i for i, known in enumerate(languages) if lang is None or known in group]
 
 
 def distance(counts: np.ndarray, references: np.ndarray) -> np.ndarray:
     """The Jensen-Shannon distance, base 2, of each row's shares to the nearest reference."""
-    p = (counts / np.maximum(counts.sum(axis=1, keepdims=True), 1))[:, None, :]
-    q = references[None, :, :]
-    m = (p + q) / 2
-    part = lambda x: np.where(x > 0, x * np.log2(np.where(x > 0, x, 1) / np.where(m > 0, m, 1)), 0).sum(axis=2)
-    return np.sqrt(np.maximum((part(p) + part(q)) / 2, 0)).min(axis=1)
+    p = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
+    part = lambda x, m: np.where(x > 0, x * np.log2(np.where(x > 0, x, 1) / np.where(m > 0, m, 1)), 0).sum(axis=1)
+    nearest = np.full(len(p), np.inf)
+    for q in references:
+        m = (p + q) / 2
+        nearest = np.minimum(nearest, np.sqrt(np.maximum((part(p, m) + part(q[None, :], m)) / 2, 0)))
+    return nearest
 
 
 def apply_rules(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -145,24 +162,29 @@ def apply_rules(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFr
 
     docs has the columns doc_id, text and lang, which may be null. Returns per
     row: doc_id, the counts, base_failed, character_distance, word_distance
-    (0 where a text is too short or no reference exists) and kept. A null or
+    (0 where a text is too short or its language has no reference) and kept. A null or
     empty text has no words and fails. Repeated rows get equal results.
     """
     measured = stored(measure(docs.select("doc_id", "lang", "text")).withColumn("base_failed", F.expr(
         f"n_words < {rules.least_words} OR 100 * n_repeat_words > {rules.repeated_percent} * n_words")), "text-measures")
-    references = language_references(measured)
+    languages, references = language_references(measured, rules.least_documents)
     added = ["character_distance", "word_distance"]
     keep = [c for c in measured.columns if c not in ("lang", "characters", "common_words")]
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             out = frame[keep].copy()
+            numbers, names = pd.factorize(frame["lang"])  # null is -1
             for name, column, least in zip(added, ("characters", "common_words"),
                                            (rules.least_characters, rules.least_histogram_words)):
-                out[name] = 0.0
-                if len(frame) and len(references[column]):
-                    counts = np.stack(frame[column].to_numpy()).astype(float)
-                    out[name] = np.where(counts.sum(axis=1) < least, 0.0, distance(counts, references[column]))
+                found = np.zeros(len(frame))
+                for number in np.unique(numbers):
+                    against = references_for(None if number < 0 else names[number], languages)
+                    if against:
+                        rows = np.flatnonzero(numbers == number)
+                        counts = np.stack(frame[column].to_numpy()[rows]).astype(float)
+                        found[rows] = np.where(counts.sum(axis=1) < least, 0.0, distance(counts, references[column][against]))
+                out[name] = found
             yield out
 
     schema = T.StructType([measured.schema[c] for c in keep] + [T.StructField(c, T.DoubleType()) for c in added])

@@ -37,6 +37,17 @@ def test_rules_count_like_a_plain_search_and_keep_prose(make_docs):
     assert quality_rules.apply_rules(make_docs(["x"]).limit(0)).count() == 0
 
 
+def test_prose_of_any_language_is_kept(spark):
+    draw = random.Random(6)
+    other = lambda letters: " ".join("".join(draw.choice(letters) for _ in range(draw.randint(2, 10))) for _ in range(90))
+    rows = [("en", prose(draw, 100)) for _ in range(30)] + [("ru", other("оеаинтсрвл")) for _ in range(30)]
+    rows += [("el", other("αοιετσνηυρ"))]  # too few for a reference
+    noisy = " | ".join(f"C{i}#%" for i in range(200))
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate([*rows, ("en", noisy), ("ru", noisy)])],
+                                 "doc_id long, lang string, text string")
+    assert {r.doc_id for r in quality_rules.apply_rules(docs).collect() if r.kept} == set(range(len(rows)))
+
+
 def labelled_texts(bad):
     """Prose of which every third text is made bad; the words are invented for the test."""
     draw = random.Random(2)
