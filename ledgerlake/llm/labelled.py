@@ -29,7 +29,8 @@ def training_sample(docs: DataFrame, labels: DataFrame, label: str, size: Sample
 
     Only documents that are not held out are taken, chosen by a hash of their
     id, as many of each label as size allows. The weights restore how common
-    each label is. Repeated texts, null labels and ids count once or not at all.
+    each label is. Repeated texts, null labels and ids count once or not at all;
+    of several texts under one id the first in order is taken.
     """
     usable = labels.filter(~held_out()).filter(F.col(label).isin(0, 1)).select("doc_id", F.col(label).alias("label"))
     chosen = None
@@ -38,7 +39,7 @@ def training_sample(docs: DataFrame, labels: DataFrame, label: str, size: Sample
         chosen = some if chosen is None else chosen.union(some)
     rows = (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
             .filter(F.char_length("text") <= size.most_characters)
-            .join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "label").toPandas())
+            .join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "label").agg(F.min("text").alias("text")).toPandas())
     rows = rows.sort_values("doc_id").drop_duplicates("text", ignore_index=True)
     total = dict(usable.groupBy("label").count().collect())
     share = rows["label"].map(total) / rows.groupby("label")["text"].transform("size")

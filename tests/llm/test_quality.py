@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 
 from ledgerlake.llm import quality_classifier, quality_rules, toxicity
-from ledgerlake.llm.labelled import SampleSize
+from ledgerlake.llm.labelled import SampleSize, training_sample
 
 
 def plain_counts(text):
@@ -61,6 +61,13 @@ def accuracy(scored, truth):
     return np.mean([r.predicted == truth[r.doc_id] for r in rows])
 
 
+def test_the_sample_has_one_text_of_each_id(spark):
+    docs = spark.createDataFrame([(i % 20, f"text {i}") for i in range(400)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(20)], "doc_id long, toxic int")
+    sample = training_sample(docs, labels, "toxic")
+    assert 0 < len(sample) <= 20 and set(sample["label"]) == {0, 1}
+
+
 def test_toxicity_is_learned_from_marked_texts(spark, make_docs):
     def bad(draw, text):
         words = text.split()
