@@ -1,7 +1,7 @@
 """The text operators applied to whole tables, one function per result.
 
 Every function takes the session and the folder that holds the tables
-documents, labels and conversations as <name>.parquet.
+documents, labels, pages, embeddings and conversations as <name>.parquet.
 """
 
 from __future__ import annotations
@@ -20,8 +20,11 @@ from ledgerlake.llm import (
     secret_scan,
     simhash,
     toxicity,
+    warc,
+    whitening,
 )
 from ledgerlake.llm.documents import read_table
+from ledgerlake.session import new_run_dir
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -75,3 +78,15 @@ def scan_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
 def scan_licenses(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which licences every document names."""
     return license_scan.document_licenses(read_table(spark, source_dir, "documents"))
+
+
+def archive_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Size, digest and kind of every page's record, read back from the archives it was written to."""
+    path = new_run_dir(spark, "archives")
+    warc.write_archives(read_table(spark, source_dir, "pages"), path)
+    return warc.page_records(warc.read_chunks(spark, path))
+
+
+def whiten_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The leading whitened components of every embedding."""
+    return whitening.whitened(read_table(spark, source_dir, "embeddings"))
