@@ -27,12 +27,9 @@ WINDOW = 20
 CANDIDATE = "(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{%d,}" % WINDOW
 # class of characters, and the bits per character from which a window looks random
 CLASSES = (("^[0-9]+$", math.inf), ("^[0-9a-fA-F]+$", 3.2), ("^[0-9A-Z]+$|^[0-9a-z]+$", 3.7), ("", 3.9))
-# parts of a path that say they are made up, and three or more words in a row that each end in a separator
-NAME = "(?:[A-Z]+|[A-Z]?[a-z]+(?:[A-Z][a-z]+)*)"
-ALLOWED = ("(?i:[^/]*(?:example|sample|placeholder|x{6,}|0123456789|abcdefgh)[^/]*)"
-           "|(?<![A-Za-z0-9+=])(?:%s[-_/]+){3,}" % NAME)
-# names of several words, such as those of functions; random letters rarely have a small one after every capital
-WORDS = "^[-_/]*[A-Z]?[a-z]{1,15}(?:[-_/]*[A-Z][a-z]{1,15}|[-_/]+[a-z]{1,15})+[-_/]*$"
+# what says that a part of a path is made up
+MADE_UP = "(?i)example|sample|placeholder|x{6}|0123456789|abcdefgh"
+MATCHES_AT_ONCE = 200
 
 
 def spans(text: Column, pattern: str, kind: int) -> Column:
@@ -43,8 +40,8 @@ def spans(text: Column, pattern: str, kind: int) -> Column:
     """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     gaps = F.split(text, pattern, -1)
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast(
-        "array<struct<start:int,kind:int,end:int,found:string>>").alias("spans"))
+    nothing = F.array().cast("array<struct<start:int,kind:int,end:int,found:string>>")
+    begin = F.struct(F.lit(0).alias("at"), nothing.alias("spans"))
 
     def step(state: Column, pair: Column) -> Column:
         start = state.at + F.char_length(pair.gap)
@@ -52,50 +49,86 @@ def spans(text: Column, pattern: str, kind: int) -> Column:
         span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), pair.found.alias("found"))
         return F.struct(end.alias("at"), F.concat(state.spans, F.array(span)).alias("spans"))
 
+    def follow(state: Column, some: Column) -> Column:
+        """Add a group of matches, whose positions count from the end of the one before."""
+        moved = F.transform(some.spans, lambda s: F.struct(
+            (s.start + state.at).alias("start"), s.kind.alias("kind"), (s.end + state.at).alias("end"), s.found.alias("found")))
+        return F.struct((state.at + some.at).alias("at"), F.concat(state.spans, F.array(moved)).alias("spans"))
+
     pairs = F.zip_with(F.slice(gaps, F.lit(1), F.size(found)), found,
                        lambda gap, match: F.struct(gap.alias("gap"), match.alias("found")))
-    every = F.aggregate(pairs, begin, step, lambda state: state.spans)
-    return F.when(F.regexp_like(text, F.lit(pattern)), every).otherwise(begin.spans)
+    # in groups, as an array is copied whenever it grows
+    groups = F.transform(F.sequence(F.lit(1), F.size(found), F.lit(MATCHES_AT_ONCE)), lambda at: F.aggregate(
+        F.slice(pairs, at, MATCHES_AT_ONCE), begin, step))
+    none = F.struct(F.lit(0).alias("at"), F.array().cast(
+        "array<array<struct<start:int,kind:int,end:int,found:string>>>").alias("spans"))
+    every = F.aggregate(groups, none, follow, lambda state: F.flatten(state.spans))
+    return F.when(F.regexp_like(text, F.lit(pattern)), every).otherwise(nothing)
 
 
 def highest_entropy(string: Column, window: int = WINDOW) -> Column:
     """The largest Shannon entropy, in bits per character, of any window of an ASCII string.
 
-    The state holds the count of each character in the window and the sum of
-    count * log2(count); moving on by one character changes two counts.
+    The state holds the window and the sum of count * log2(count) over its
+    characters; moving on by one character changes two counts.
     """
     weight = lambda n: F.when(n > 0, n * F.log2(n.cast("double"))).otherwise(F.lit(0.0))
-    codes = F.transform(F.split(string, ""), F.ascii)
-    pairs = F.zip_with(codes, F.concat(F.array_repeat(F.lit(-1), window), codes),
-                       lambda new, old: F.struct(new.alias("new"), old.alias("old")))
-    begin = F.struct(F.array_repeat(F.lit(0), 128).alias("counts"), F.lit(0.0).alias("sum"),
-                     F.lit(0).alias("length"), F.lit(0.0).alias("highest"))
-
-    def move(state: Column, pair: Column) -> Column:
-        same = pair.new == pair.old
-        grown = F.get(state.counts, pair.new)
-        shrunk = F.when(pair.old >= 0, F.get(state.counts, pair.old)).otherwise(F.lit(0))
-        total = F.when(same, state.sum).otherwise(
-            state.sum - weight(grown) + weight(grown + 1) - weight(shrunk) + weight(shrunk - 1))
-        length = F.least(state.length + 1, F.lit(window))
-        counts = F.when(same, state.counts).otherwise(F.transform(
-            state.counts, lambda n, i: n + (i == pair.new).cast("int") - (i == pair.old).cast("int")))
-        entropy = F.when(length == window, F.log2(F.lit(float(window))) - total / window).otherwise(F.lit(0.0))
-        return F.struct(counts.alias("counts"), total.alias("sum"), length.alias("length"),
+    times = lambda text, character: F.length(text) - F.length(F.replace(text, character, F.lit("")))
+    begin = F.struct(F.lit("").alias("window"), F.lit(0.0).alias("sum"), F.lit(0.0).alias("highest"))
+
+    def move(state: Column, new: Column) -> Column:
+        full = F.length(state.window) == window
+        old = F.substring(state.window, 1, 1)
+        before = times(state.window, old)
+        less = F.when(full, state.sum - weight(before) + weight(before - 1)).otherwise(state.sum)
+        rest = F.when(full, F.substring(state.window, 2, window)).otherwise(state.window)
+        others = times(rest, new)
+        total = less - weight(others) + weight(others + 1)
+        entropy = F.when(F.length(rest) == window - 1, F.log2(F.lit(float(window))) - total / window).otherwise(F.lit(0.0))
+        return F.struct(F.concat(rest, new).alias("window"), total.alias("sum"),
                         F.greatest(state.highest, entropy).alias("highest"))
 
-    # concat makes `pairs` longer than the string; the tail has no new character
-    return F.aggregate(F.slice(pairs, F.lit(1), F.char_length(string)), begin, move, lambda state: state.highest)
+    return F.aggregate(F.split(string, ""), begin, move, lambda state: state.highest)
+
+
+def unexplained(string: Column) -> Column:
+    """What is left of a candidate without the parts that the allow-list knows, as an array.
+
+    These are the parts of a path that say they are made up, and three or more
+    words in a row that each end in a separator.
+    """
+    has = lambda text, pattern: F.regexp_like(text, F.lit(pattern))
+    made_up = lambda text: F.array_join(F.transform(
+        F.split(text, "/"), lambda part: F.when(has(part, MADE_UP), " ").otherwise(part)), "/")
+    pieces = F.split(F.when(has(string, MADE_UP), made_up(string)).otherwise(string), "(?<=[-_/ ])(?![-_/ ])")
+    words = F.transform(pieces, lambda piece: F.struct(piece.alias("text"), (
+        has(piece, "^[A-Z]+[-_/]+$") | has(piece, "^[A-Za-z]+[-_/]+$") & ~has(piece, "[A-Z](?![a-z])")).alias("word")))
+
+    def blank(pieces: Column) -> Column:
+        word = lambda at: F.coalesce(F.when(at >= 0, F.get(pieces, at).word), F.lit(False))
+        in_a_row = lambda at: word(at) & (word(at - 1) & (word(at - 2) | word(at + 1)) | word(at + 1) & word(at + 2))
+        return F.array_join(F.transform(pieces, lambda piece, at: F.when(in_a_row(at), " ").otherwise(piece.text)), "")
+
+    # passed on as an element, so that the pieces are cut once and not at every use
+    return F.split(F.element_at(F.transform(F.array(words), blank), 1), " +")
+
+
+def names_words(part: Column) -> Column:
+    """Whether a string is a name of several words, such as that of a function.
+
+    Random letters rarely have a small one after every capital.
+    """
+    has = lambda pattern: F.regexp_like(part, F.lit(pattern))
+    return (has("^[A-Za-z/_-]+$") & ~has("[A-Z](?![a-z])|[a-z]{16}") & has("[a-z][-_/]*[A-Z]|[a-z][-_/]+[a-z]"))
 
 
 def looks_random(string: Column) -> Column:
     """Whether some window of a candidate, outside what the allow-list names, reaches its class's threshold."""
     def reaches(part: Column) -> Column:
         threshold = F.coalesce(*[F.when(F.regexp_like(part, F.lit(kind)), F.lit(bits)) for kind, bits in CLASSES])
-        return ((F.char_length(part) >= WINDOW) & ~F.regexp_like(part, F.lit(WORDS))
-                & (highest_entropy(part) >= threshold))
+        return (F.char_length(part) >= WINDOW) & ~names_words(part) & (highest_entropy(part) >= threshold)
 
-    return F.exists(F.split(string, ALLOWED, -1), reaches)
+    return F.exists(unexplained(string), reaches)
 
 
 def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -110,11 +143,12 @@ def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
     whole = F.coalesce(text, F.lit(""))
     assigned = F.filter(spans(whole, ASSIGN, 0), lambda s: F.char_length(
         F.regexp_extract(s.found, ASSIGN, 2)) >= SHORTEST_VALUE)
-    known = F.concat(assigned, spans(whole, ACCESS, 1), spans(whole, HEX, 2))
-    free = lambda s: ~F.exists("known_spans", lambda k: (k.start < s.end) & (s.start < k.end))
-    random = F.filter(spans(whole, CANDIDATE, 3), lambda s: free(s) & looks_random(s.found))
-    return (docs.drop("secrets").withColumn("known_spans", known)
-            .withColumn("secrets", F.array_sort(F.concat("known_spans", random))).drop("known_spans"))
+    # a candidate that touches a key or hexadecimal string holds all of it
+    touches = lambda s: F.regexp_like(s.found, F.lit(f"{ACCESS}|{HEX}")) | F.exists(
+        "secrets", lambda k: (k.start < s.end) & (s.start < k.end))
+    random = F.filter(spans(whole, CANDIDATE, 3), lambda s: ~touches(s) & looks_random(s.found))
+    return docs.withColumn("secrets", assigned).withColumn("secrets", F.array_sort(F.concat(
+        "secrets", spans(whole, ACCESS, 1), spans(whole, HEX, 2), random)))
 
 
 def redact(text: Column, secrets: Column, mark: str = "[SECRET]") -> Column:
