@@ -10,6 +10,7 @@ landing_window), so a rerun on the same input gives the same answer.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -294,8 +295,6 @@ def export_marts_csv(spark, source_dir, out_dir=None, as_of=None):
 
 
 def gated_publish(spark, source_dir, publish_dir=None, as_of=None):
-    import uuid
-
     from ledgerlake.plans.build import gated_publish as publish
     return publish(models_for(spark, source_dir, as_of), _out(spark, publish_dir, "publish"),
                    uuid.uuid4().hex[:12])
@@ -340,10 +339,11 @@ def _window(tables, t1, t2):
 
 
 def fct_orders_newer_than_target(spark, source_dir, t1=None, t2=None):
-    from ledgerlake.plans.incremental import fct_orders_as_of, newer_than_mark
+    from ledgerlake.plans.incremental import landed_by, newer_orders
     tables = load_tables(spark, source_dir)
     t1, t2 = _window(tables, t1, t2)
-    return newer_than_mark(fct_orders_as_of(tables, t2), fct_orders_as_of(tables, t1))
+    # the fact holds every staged order, so these have its latest purchase time
+    return newer_orders(tables, staging.stg_orders(landed_by(tables, t1).raw_orders), t2)
 
 
 def fct_orders_upsert(spark, source_dir, t1=None, t2=None, out_dir=None):
@@ -355,7 +355,6 @@ def fct_orders_upsert(spark, source_dir, t1=None, t2=None, out_dir=None):
 
 
 def fct_orders_lookback_upsert(spark, source_dir, t1=None, t2=None, lookback_days=3, out_dir=None):
-    import datetime as dt
     tables, store = _store(spark, source_dir, out_dir, "fct_orders_lookback_upsert")
     t1, t2 = _window(tables, t1, t2)
     store.build_full(t1)
@@ -420,12 +419,13 @@ def pending_payments_daily(spark, source_dir):
 
 
 def seed_csv_staging_views(spark, source_dir, out_dir=None):
-    """Write the raw tables as headed CSV folders, build the staging views from these and profile them."""
+    """Write the six raw business tables as headed CSV folders, build the staging views from these and profile them."""
     from ledgerlake.sources.raw import register_staging_views
     from ledgerlake.sources.sinks import export_csv
     folder = _out(spark, out_dir, "seeds")
     for name, df in load_tables(spark, source_dir).__dict__.items():
-        export_csv(df, f"{folder}/{name}", timestamps="yyyy-MM-dd HH:mm:ss.SSSSSS")
+        if name.startswith("raw_"):
+            export_csv(df, f"{folder}/{name}", timestamps="yyyy-MM-dd HH:mm:ss.SSSSSS")
     return operations.profile_columns(register_staging_views(models_for(spark, folder)))
 
 
@@ -451,12 +451,13 @@ def fct_orders_fx_repricing(spark, source_dir, out_dir=None):
     from ledgerlake.operators.incremental import MonthPartitionedTable
     tables, root = load_tables(spark, source_dir), _out(spark, out_dir, "fct_orders_fx_repricing")
     rates = {}
+    run = uuid.uuid4().hex[:12]
     for name in ("original", "revised"):
         quotes = fx_payloads.latest_quotes(tables.fx_payloads, original=name == "original").where("currency_code = 'BRL'")
         days = staging.fx_fill_calendar(quotes)
-        days.write.parquet(f"{root}/{name}_rates")
-        rates[name] = spark.read.schema(days.schema).parquet(f"{root}/{name}_rates")
+        days.write.parquet(f"{root}/rates-{run}/{name}")
+        rates[name] = spark.read.schema(days.schema).parquet(f"{root}/rates-{run}/{name}")
     fct = Models(tables).preset(fx_fill_calendar=rates["original"]).fct_orders
     fact = MonthPartitionedTable(spark, f"{root}/fct_orders", fct)
     fact.overwrite(fct)
-    return history.reprice_orders(fact, rates["original"], rates["revised"], f"{root}/repriced_orders")
+    return history.reprice_orders(fact, rates["original"], rates["revised"], f"{root}/repriced-{run}")

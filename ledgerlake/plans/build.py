@@ -15,12 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlake.operators.incremental import HadoopFiles
 from ledgerlake.plans.core import (DIM_CUSTOMERS_SQL, DIM_PRODUCTS_SQL, FCT_DAILY_REVENUE_SQL,
                                    FCT_ORDERS_SQL)
 from ledgerlake.plans.finance import FCT_CUSTOMER_KPIS_SQL, FCT_PAYMENT_OPERATIONS_SQL
 from ledgerlake.plans.models import MART_NAMES, Models
 from ledgerlake.plans.quality import DQ_QUALITY_REPORT_SQL, null_counts, quality_report
+from ledgerlake.sources.files import HadoopFiles
 from ledgerlake.sources.raw import RawTables, register_views
 from ledgerlake.sources.sinks import export_csv, read_csv_export, write_mart
 
@@ -139,7 +139,7 @@ def gated_publish(models: Models, publish_dir: str, run_id: str) -> DataFrame:
         with ThreadPoolExecutor(max_workers=len(EXPORTED_MARTS)) as pool:
             list(pool.map(publish_csv, EXPORTED_MARTS))
         now = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-        files.write_text(f"{publish_dir}/_published/{now}-{run_id}", "")
+        files.create(f"{publish_dir}/_published/{now}-{run_id}")
     else:
         files.delete(version)
     rows = [(r["check_name"], r["severity"], int(r["violations"]), r["status"]) for r in report]

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -122,12 +126,13 @@ USD_AMOUNTS = {"total_item_price_usd": "total_item_price_brl", "total_freight_us
                "order_total_usd": "order_total_brl", "total_paid_usd": "total_paid_brl"}
 
 
-def reprice_orders(fact: MonthPartitionedTable, old_rates: DataFrame, new_rates: DataFrame, report_path: str,
-                   batch_id: str = "repricing") -> DataFrame:
+def reprice_orders(fact: MonthPartitionedTable, old_rates: DataFrame, new_rates: DataFrame, report_path: str) -> DataFrame:
     """Bring the USD amounts of a stored order fact to revised daily rates; one row per order concerned.
 
-    Only orders of days whose rate changed are read again and replaced. The
-    report is written first, as it compares the fact with its former self.
+    Only orders of days whose rate changed are read again, and those whose
+    amounts differ are replaced, so repeating a revision changes nothing while
+    each further one is applied. The report goes to a new folder, before the
+    fact is changed, as it compares the fact with its former self.
     """
     rate = lambda rates, name: rates.select(F.col("rate_date").alias("order_date"), F.col("exchange_rate_to_usd").alias(name))
     revised = rate(old_rates, "old_rate").join(rate(new_rates, "new_rate"), "order_date").where(
@@ -139,5 +144,6 @@ def reprice_orders(fact: MonthPartitionedTable, old_rates: DataFrame, new_rates:
         F.col("order_total_usd").alias("old_order_total_usd"), new["order_total_usd"].alias("new_order_total_usd"),
         F.col("total_paid_usd").alias("old_total_paid_usd"), new["total_paid_usd"].alias("new_total_paid_usd"),
     ).write.parquet(report_path)
-    fact.upsert(concerned.withColumns(new).select(*fact.columns), batch_id)
+    differs = reduce(or_, (~F.col(usd).eqNullSafe(amount) for usd, amount in new.items()))
+    fact.upsert(concerned.where(differs).withColumns(new).select(*fact.columns), f"repricing-{uuid.uuid4().hex}")
     return fact.spark.read.parquet(report_path)

@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.config import BuildConfig
-from ledgerlake.operators.incremental import BatchInterrupted, MonthPartitionedTable, run_batches
+from ledgerlake.operators.incremental import MonthPartitionedTable, run_batches
 from ledgerlake.plans.core import FCT_ORDERS_BODY_SQL
 from ledgerlake.plans.enrich import INT_ORDERS_ENRICHED_BODY_SQL
 from ledgerlake.plans.models import Models
-from ledgerlake.plans.staging import STAGING_CTES, STG_ORDERS_SQL
+from ledgerlake.plans.staging import STAGING_CTES, STG_ORDERS_SQL, stg_orders
 from ledgerlake.sources.raw import RawTables
 
 
@@ -90,6 +90,16 @@ def changed_batch(tables: RawTables, t1: dt.datetime, t2: dt.datetime) -> DataFr
     return fct_orders_as_of(only_orders(tables, ids), t2)
 
 
+def newer_orders(tables: RawTables, target: DataFrame, cut: dt.datetime | None = None,
+                 lookback: dt.timedelta | None = None) -> DataFrame:
+    """Fact rows as of a cut for the orders purchased after the target's mark.
+
+    They are chosen among the staged orders, so only they are enriched.
+    """
+    staged = stg_orders(landed_by(tables, cut).raw_orders).select("order_id", "order_purchased_at")
+    return fct_orders_as_of(only_orders(tables, newer_than_mark(staged, target, lookback).select("order_id")), cut)
+
+
 def merge(target: DataFrame, batch: DataFrame, key: str = "order_id") -> DataFrame:
     """Target rows whose key is not in the batch, plus the batch (the upsert law)."""
     return target.join(batch.select(key), key, "left_anti").unionByName(batch)
@@ -128,38 +138,30 @@ class OrderFactStore:
         if not self.table.exists():
             self.build_full()
             return ["full"]
-        batch = newer_than_mark(Models(self.tables).fct_orders, self.read(), lookback)
-        return self.table.upsert(batch, batch_id)
+        return self.table.upsert(newer_orders(self.tables, self.read(), None, lookback), batch_id)
 
-    def upsert_window(self, t1: dt.datetime, t2: dt.datetime, batch_id: str,
-                      interrupt_after: int | None = None) -> list[str]:
-        return self.table.upsert(changed_batch(self.tables, t1, t2), batch_id, interrupt_after)
+    def upsert_window(self, t1: dt.datetime, t2: dt.datetime, batch_id: str) -> list[str]:
+        return self.table.upsert(changed_batch(self.tables, t1, t2), batch_id)
 
     def lookback_upsert(self, t1: dt.datetime, t2: dt.datetime, lookback: dt.timedelta,
                         batch_id: str) -> list[str]:
-        source = fct_orders_as_of(self.tables, t2)
-        batch = newer_than_mark(source, self.read(), lookback)
-        return self.table.upsert(batch, batch_id)
+        return self.table.upsert(newer_orders(self.tables, self.read(), t2, lookback), batch_id)
 
-    def replay(self, cuts: Sequence[dt.datetime], stop_at: int | None = None,
-               stop_after_partitions: int = 1) -> int:
+    def replay(self, cuts: Sequence[dt.datetime], stop_at: int | None = None) -> int:
         """Upsert (T(i-1), Ti] for each cut from an empty fact; restart after a stop.
 
-        stop_at is the 1-based batch at which the first attempt stops part-way;
-        the run then restarts and resumes from the first uncommitted batch.
+        stop_at is the 1-based batch at which the first attempt ends: its files
+        are written, but do not count yet. The restart goes on from there.
         Returns the number of attempts.
         """
         prev = [dt.datetime.min] + list(cuts[:-1])
         batches = [(f"window-{i + 1}", (lambda a=a, b=b: changed_batch(self.tables, a, b)))
                    for i, (a, b) in enumerate(zip(prev, cuts))]
-        interrupt = (f"window-{stop_at}", stop_after_partitions) if stop_at else None
-        attempts = 1
-        try:
-            run_batches(self.table, batches, interrupt)
-        except BatchInterrupted:
-            attempts += 1
-            run_batches(self.table, batches)
-        return attempts
+        if stop_at:
+            run_batches(self.table, batches[:stop_at - 1])
+            self.table.prepare(batches[stop_at - 1][1]())
+        run_batches(self.table, batches)
+        return 2 if stop_at else 1
 
     def backfill_by_month(self, source_path: str) -> list[str]:
         """From empty, merge the fact one purchase month at a time, oldest first, then NULL.

@@ -5,10 +5,10 @@ progress in a checkpoint folder, so a restarted job neither skips nor
 repeats input, and its writes per micro-batch are idempotent (commit
 markers keyed by the batch id), so a replayed batch changes nothing.
 
-- run_order_fact_stream keeps the latest version of every order in Spark's
-  state store (a streaming max over landed_at, which also handles rows that
-  arrive out of order) and upserts the affected orders into the
-  month-partitioned order fact after each micro-batch. With daily_path it
+- run_order_fact_stream upserts the orders of each micro-batch into the
+  month-partitioned order fact. The fact's index remembers which version of an
+  order it holds, so a row that arrives out of order is told apart without any
+  state that grows with the number of orders. With daily_path it
   also recomputes the daily revenue of the months those orders left or
   entered, so an order that fails or moves day leaves its old day.
 - run_status_change_stream keeps one row per status transition, with the
@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -27,16 +28,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlake.functions import month_start, normalize_label
-from ledgerlake.operators.incremental import MonthPartitionedTable
+from ledgerlake.operators.incremental import NULL_PARTITION, MonthPartitionedTable, is_in
 from ledgerlake.plans import core, enrich
+from ledgerlake.plans.incremental import only_orders
 from ledgerlake.plans.models import Models
 from ledgerlake.plans.quality import source_freshness
+from ledgerlake.plans.staging import ORDER_VERSION_COLUMNS, latest_order_versions
 from ledgerlake.sources.raw import RawTables
 from ledgerlake.sources.schemas import RAW_ORDERS
 
-_VERSION_COLUMNS = [f.name for f in RAW_ORDERS.fields if f.name not in ("order_id", "landed_at")]
-
-
 def order_versions_stream(spark: SparkSession, landing_dir: str,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Raw order versions as a stream of the Parquet files landing in landing_dir."""
@@ -46,13 +46,6 @@ def order_versions_stream(spark: SparkSession, landing_dir: str,
     return reader.parquet(landing_dir)
 
 
-def latest_versions(versions: DataFrame) -> DataFrame:
-    """Streaming aggregate: the latest landed version of every order seen so far."""
-    best = versions.groupBy("order_id").agg(
-        F.max(F.struct("landed_at", *_VERSION_COLUMNS)).alias("_v"))
-    return best.select("order_id", *[F.col(f"_v.{c}").alias(c) for c in ["landed_at", *_VERSION_COLUMNS]])
-
-
 def checkpoint_id(spark: SparkSession, checkpoint: str) -> str:
     """The id that Spark gave the query of a checkpoint folder when it first started."""
     return json.loads("".join(r[0] for r in spark.read.text(f"{checkpoint}/metadata").collect()))["id"]
@@ -63,54 +56,66 @@ def _daily_with_month(fact: DataFrame) -> DataFrame:
     return daily.withColumn("order_month", month_start("order_date"))
 
 
-def run_order_fact_stream(versions: DataFrame, tables: RawTables, fact_path: str,
+def order_fact_table(spark: SparkSession, path: str, tables: RawTables) -> MonthPartitionedTable:
+    """The stored order fact of a stream; its index remembers the version of each order."""
+    version = F.struct("landed_at", *ORDER_VERSION_COLUMNS).alias("version")
+    like = Models(tables).fct_orders.join(tables.raw_orders.select("order_id", version), "order_id")
+    return MonthPartitionedTable(spark, path, like, remembered=["version"])
+
+
+def daily_revenue_table(spark: SparkSession, path: str, tables: RawTables) -> MonthPartitionedTable:
+    """The stored daily revenue of a stream, partitioned by month."""
+    return MonthPartitionedTable(spark, path, _daily_with_month(Models(tables).fct_orders), key="order_date")
+
+
+def run_order_fact_stream(versions: DataFrame, tables: RawTables | Callable[[], RawTables], fact_path: str,
                           checkpoint: str, daily_path: str | None = None,
                           available_now: bool = True) -> None:
     """Keep the order fact (and optionally daily revenue) current from the stream.
 
-    The item and payment rollups do not change with order versions, so they
-    are aggregated once and persisted; each micro-batch only joins its own
-    orders to them.
+    Items, payments and customers are prepared once, and each micro-batch joins
+    its own orders to them. Where these tables grow while the stream runs, pass
+    a function that loads them: it is called for every micro-batch, of which
+    only the orders concerned are read.
     """
     spark = versions.sparkSession
-    base = Models(tables)
-    keep = StorageLevel.MEMORY_AND_DISK
-    # Static sides, prepared once: the rollups come out hash-partitioned by
-    # order_id and the customers are partitioned by customer_id, so each
-    # micro-batch shuffles only its own orders to meet them.
-    item_r = enrich.order_item_rollup(base.stg_order_items).persist(keep)
-    pay_r = enrich.order_payment_rollup(base.stg_payments).persist(keep)
-    customers = base.stg_customers.repartition("customer_id").persist(keep)
-    calendar = base.fx_fill_calendar.persist(keep)
-    static = [item_r, pay_r, customers, calendar]
-    fact_table = MonthPartitionedTable(spark, fact_path, base.fct_orders)
-    daily_like = _daily_with_month(base.fct_orders)
-    daily_table = (MonthPartitionedTable(spark, daily_path, daily_like, key="order_date")
-                   if daily_path else None)
+    first = tables() if callable(tables) else tables
+    base = Models(first)
+    static = []
+    if not callable(tables):
+        # the rollups come out hash-partitioned by order_id and the customers are partitioned by
+        # customer_id, so each micro-batch shuffles only its own orders to meet them
+        static = [df.persist(StorageLevel.MEMORY_AND_DISK) for df in (
+            enrich.order_item_rollup(base.stg_order_items), enrich.order_payment_rollup(base.stg_payments),
+            base.stg_customers.repartition("customer_id"), base.fx_fill_calendar)]
+    fact_table = order_fact_table(spark, fact_path, first)
+    daily_table = daily_revenue_table(spark, daily_path, first) if daily_path else None
+
+    def fact_rows(orders: DataFrame) -> DataFrame:
+        if callable(tables):
+            return Models(only_orders(tables(), orders.select("order_id")).replace(raw_orders=orders)).fct_orders
+        items, payments, customers, calendar = static
+        return (Models(first.replace(raw_orders=orders), base.config, (items, payments))
+                .preset(stg_customers=customers, fx_fill_calendar=calendar).fct_orders)
 
     def upsert_batch(batch: DataFrame, batch_id: int) -> None:
         name = f"stream-{checkpoint_id(spark, checkpoint)}-{batch_id}"
-        if fact_table.is_committed(name):
-            # stopped after the fact was written: Spark still has to see the batch read to save its state
-            batch.write.format("noop").mode("overwrite").save()
-        raw = batch.select(*RAW_ORDERS.fieldNames())
-        fact_rows = (Models(tables.replace(raw_orders=raw), base.config, (item_r, pay_r))
-                     .preset(stg_customers=customers, fx_fill_calendar=calendar).fct_orders)
-        touched = fact_table.upsert(fact_rows, name)
+        made = fact_table.committed(name)  # stopped after the fact was written, before the stream knew
+        if made:
+            touched = made.touched
+        else:
+            latest = latest_order_versions(batch).withColumn("version", F.struct("landed_at", *ORDER_VERSION_COLUMNS)).persist()
+            newer = fact_table.newer(latest, "version")
+            touched = fact_table.upsert(fact_rows(newer.select(*RAW_ORDERS.fieldNames())).join(
+                newer.select("order_id", "version"), "order_id"), name)
+            latest.unpersist()
         if daily_table is not None and touched:
             months = [p.split("=", 1)[1] for p in touched]
-            values = [None if m == "__HIVE_DEFAULT_PARTITION__" else dt.date.fromisoformat(m)
-                      for m in months]
-            present = [v for v in values if v is not None]
-            cond = F.col("order_month").isin(*present) if present else F.lit(False)
-            if any(v is None for v in values):
-                cond = cond | F.col("order_month").isNull()
-            content = _daily_with_month(fact_table.read().where(cond))
-            daily_table.replace_partitions(content, touched, name)
-
-    query = (latest_versions(versions).writeStream.outputMode("update")
-             .option("checkpointLocation", checkpoint)
-             .foreachBatch(upsert_batch))
+            values = [None if m == NULL_PARTITION else dt.date.fromisoformat(m) for m in months]
+            daily_table.replace_partitions(
+                _daily_with_month(fact_table.read().where(is_in(F.col("order_month"), values))), touched, name)
+
+    query = versions.writeStream.option("checkpointLocation", checkpoint).foreachBatch(upsert_batch)
     query = query.trigger(availableNow=True) if available_now else query
     try:
         query.start().awaitTermination()
@@ -119,10 +124,10 @@ def run_order_fact_stream(versions: DataFrame, tables: RawTables, fact_path: str
             df.unpersist()
 
 
-def read_daily_revenue(spark: SparkSession, daily_path: str, like: DataFrame) -> DataFrame:
+def read_daily_revenue(spark: SparkSession, daily_path: str, tables: RawTables) -> DataFrame:
     """The streamed daily revenue without its partition column, sorted by day."""
-    df = spark.read.schema(_daily_with_month(like).schema).parquet(daily_path)
-    return df.select(*core.DAILY_REVENUE_COLUMNS).orderBy(F.asc_nulls_last("order_date"))
+    return daily_revenue_table(spark, daily_path, tables).read().select(*core.DAILY_REVENUE_COLUMNS).orderBy(
+        F.asc_nulls_last("order_date"))
 
 
 CHANGES_SCHEMA = T.StructType([

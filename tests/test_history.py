@@ -1,5 +1,6 @@
 """Reports on changing figures, against plain Python over the staged rows and books built anew."""
 
+import glob
 from collections import defaultdict
 from dataclasses import replace
 from decimal import ROUND_HALF_UP, Decimal
@@ -8,6 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake import jobs
+from ledgerlake.operators.incremental import MonthPartitionedTable
+from ledgerlake.plans import history
 from ledgerlake.plans.core import fct_daily_revenue
 from ledgerlake.plans.models import Models
 from ledgerlake.sources.raw import load_tables
@@ -84,15 +87,32 @@ def test_customer_history(spark, folder):
 
 def test_repricing_gives_the_fact_at_revised_rates(spark, folder, scratch):
     rows = jobs.fct_orders_fx_repricing(spark, folder, scratch).collect()
+    assert {tuple(r) for r in jobs.fct_orders_fx_repricing(spark, folder, scratch).collect()} == {tuple(r) for r in rows}
     tables = load_tables(spark, folder)
-    fact = lambda rates: Models(tables).preset(
-        fx_fill_calendar=spark.read.parquet(f"{scratch}/{rates}_rates")).fct_orders
-    stored = spark.read.parquet(f"{scratch}/fct_orders").select(*fact("revised").columns)
+    rates_of = lambda name: spark.read.parquet(glob.glob(f"{scratch}/rates-*/{name}")[0])
+    fact = lambda rates: Models(tables).preset(fx_fill_calendar=rates_of(rates)).fct_orders
+    stored = MonthPartitionedTable(spark, f"{scratch}/fct_orders", fact("revised")).read()
     assert stored.exceptAll(fact("revised")).isEmpty() and fact("revised").exceptAll(stored).isEmpty()
-    rate = {name: {r.rate_date: r.exchange_rate_to_usd for r in spark.read.parquet(f"{scratch}/{name}_rates").collect()}
+    rate = {name: {r.rate_date: r.exchange_rate_to_usd for r in rates_of(name).collect()}
             for name in ("original", "revised")}
     old, new = ({r.order_id: r for r in fact(name).collect()} for name in ("original", "revised"))
     assert {tuple(r) for r in rows} == {
         (i, r.order_date, rate["original"][r.order_date], rate["revised"][r.order_date], r.order_total_usd,
          new[i].order_total_usd, r.total_paid_usd, new[i].total_paid_usd)
         for i, r in old.items() if rate["original"].get(r.order_date) != rate["revised"].get(r.order_date)}
+
+
+def test_every_revision_reaches_the_fact(spark, scratch):
+    tables = load_tables(spark, sf_dir("sf0.001"))
+    priced = lambda rate: spark.range(1200).selectExpr("date_add(date '2018-12-01', cast(id AS int)) AS rate_date",
+                                                       f"cast({rate} AS decimal(12,6)) AS exchange_rate_to_usd")
+    at = lambda rate: Models(tables).preset(fx_fill_calendar=priced(rate)).fct_orders
+    fact = MonthPartitionedTable(spark, f"{scratch}/fact", at(1))
+    fact.overwrite(at(1))
+    for i, (old, new) in enumerate([(1, 2), (2, 3), (3, 1), (1, 2), (1, 2)]):
+        before = fact.current().partitions
+        report = history.reprice_orders(fact, priced(old), priced(new), f"{scratch}/report-{i}").agg(
+            F.sum("new_order_total_usd")).first()[0]
+        assert report == fact.read().where("order_date IS NOT NULL").agg(F.sum("order_total_usd")).first()[0]
+        assert fact.read().exceptAll(at(new)).isEmpty()
+    assert fact.current().partitions == before  # the last revision was known already

@@ -6,10 +6,11 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlake.operators.incremental import BatchInterrupted, MonthPartitionedTable, run_batches
+from ledgerlake.operators.incremental import MonthPartitionedTable, run_batches
 from ledgerlake.plans.incremental import OrderFactStore, fct_orders_as_of, merge
 from ledgerlake.plans.models import Models
 from ledgerlake.session import shared_root
+from ledgerlake.sources.files import HadoopFiles
 from ledgerlake.sources.raw import load_tables
 from tests.conftest import sf_dir
 
@@ -32,22 +33,56 @@ def test_upsert_replaces_moves_and_empties(spark):
     assert "order_month=2020-03-01" in touched
     want = _rows(merge(target, batch))
     assert _rows(table.read()) == want
-    assert not table.fs.exists(f"{root}/order_month=2020-03-01")
+    assert "order_month=2020-03-01" not in table.current().partitions
     table.upsert(batch, "b1")
     assert _rows(table.read()) == want
 
 
-def test_interrupted_batch_resumes(spark):
-    root = f"{shared_root(spark)}/tests/resume-{uuid.uuid4().hex[:8]}"
+@pytest.mark.parametrize("moment", ["writing", "before", "during", "after"])
+def test_readers_see_the_old_table_or_the_new_one(spark, scratch, monkeypatch, moment):
     jan, feb = dt.date(2020, 1, 1), dt.date(2020, 2, 1)
     first = spark.createDataFrame([("a", jan, 1), ("b", feb, 1)], SCHEMA)
     second = spark.createDataFrame([("a", feb, 2), ("b", jan, 2), ("c", jan, 2)], SCHEMA)
-    table = MonthPartitionedTable(spark, root, first)
+    table = MonthPartitionedTable(spark, scratch, first)
     batches = [("w1", lambda: first), ("w2", lambda: second)]
-    with pytest.raises(BatchInterrupted):
-        run_batches(table, batches, interrupt=("w2", 1))
-    assert run_batches(table, batches) == ["w2"]
-    assert _rows(table.read()) == sorted([("a", feb, 2), ("b", jan, 2), ("c", jan, 2)])
+    run_batches(table, batches[:1])
+    create = HadoopFiles.create
+
+    def stop(self, path, text="", *more):
+        if moment in ("during", "after"):
+            create(self, path, text if moment == "after" else text[:9])
+        raise OSError("stopped")
+
+    with monkeypatch.context() as patch:
+        if moment == "writing":
+            patch.setattr(MonthPartitionedTable, "_write", stop)
+        else:
+            patch.setattr(HadoopFiles, "create", stop)
+        with pytest.raises(OSError):
+            run_batches(table, batches)
+    assert _rows(table.read()) == _rows(second if moment == "after" else first)
+    assert run_batches(table, batches) == ([] if moment == "after" else ["w2"])
+    assert _rows(table.read()) == _rows(second)
+
+
+def test_a_small_batch_reads_its_own_buckets_and_months(spark, scratch):
+    many = spark.range(2000).selectExpr("cast(id AS string) AS order_id",
+                                        "add_months(date '2020-01-01', cast(id % 20 AS int)) AS order_month", "1 AS v")
+    table = MonthPartitionedTable(spark, scratch, many, buckets=50)
+    table.upsert(many, "all")
+    before = table.current()
+    assert len(before.index) == 50 and len(before.partitions) == 20
+    batch = spark.createDataFrame([("7", dt.date(2021, 1, 1), 2)], SCHEMA)
+    assert table.upsert(batch, "one") == ["order_month=2020-08-01", "order_month=2021-01-01"]
+    after = table.current()
+    assert sum(after.index[b] != before.index[b] for b in before.index) == 1
+    assert sum(after.partitions[m] != before.partitions[m] for m in before.partitions) == 2
+    places, buckets = table._places(after, batch)
+    assert len(buckets) == 1 and len(places.inputFiles()) == 1
+    assert _rows(table.read()) == _rows(merge(many, batch))
+    assert len(table.unused(keep=1)) == 0 and {r.order_id for r in table.read().where("v = 2").collect()} == {"7"}
+    table.overwrite(many)
+    assert len(table.unused(keep=1)) == 4
 
 
 def test_replay_and_backfill_equal_full_build(spark):

@@ -11,6 +11,7 @@ from ledgerlake.plans.models import Models
 from ledgerlake.plans.quality import source_freshness
 from ledgerlake.session import apply_recommended_conf
 from ledgerlake.sources import sinks
+from ledgerlake.sources.files import HadoopFiles
 from ledgerlake.sources.fx_payloads import flatten_fx_quotes, quarantined_payloads
 from ledgerlake.sources.raw import load_tables
 from ledgerlake.streaming import orders as streams
@@ -100,29 +101,42 @@ def test_a_status_that_lands_late_is_put_in_its_place(spark, scratch):
     assert changes() == {(None, "CREATED"), ("CREATED", "SHIPPED"), ("SHIPPED", "DELIVERED")}
 
 
-@pytest.mark.parametrize("stopped_in", ["upsert", "replace_partitions"])
-def test_a_stream_stopped_between_two_commits_goes_on(spark, scratch, monkeypatch, stopped_in):
+@pytest.mark.parametrize("table", ["fact", "daily"])
+@pytest.mark.parametrize("moment", ["before", "during", "after"])
+def test_a_stream_stopped_around_a_commit_goes_on(spark, scratch, monkeypatch, table, moment):
     tables = load_tables(spark, sf_dir("sf0.001"))
-    tables.raw_orders.coalesce(1).write.parquet(f"{scratch}/landing")
+    streams_of = tables.raw_orders.repartitionByRange(3, "landed_at")
+    streams_of.write.parquet(f"{scratch}/landing")
 
     def run():
-        streams.run_order_fact_stream(streams.order_versions_stream(spark, f"{scratch}/landing"), tables,
+        streams.run_order_fact_stream(streams.order_versions_stream(spark, f"{scratch}/landing", 1), tables,
                                       f"{scratch}/fact", f"{scratch}/checkpoint", daily_path=f"{scratch}/daily")
 
-    whole = getattr(MonthPartitionedTable, stopped_in)
+    create = HadoopFiles.create
 
-    def stop(self, *args):
-        if stopped_in == "upsert":
-            whole(self, *args)
+    def stop(self, path, text=""):
+        if f"/{table}/versions/000000002" not in path:
+            return create(self, path, text)
+        if moment != "before":
+            create(self, path, text if moment == "after" else text[:len(text) // 2])
         raise RuntimeError("the machine went away")
 
     with monkeypatch.context() as patch:
-        patch.setattr(MonthPartitionedTable, stopped_in, stop)
+        patch.setattr(HadoopFiles, "create", stop)
         with pytest.raises(Exception, match="the machine went away"):
             run()
     run()
     models = Models(tables)
-    fact = spark.read.schema(models.fct_orders.schema).parquet(f"{scratch}/fact").select(*models.fct_orders.columns)
+    fact = streams.order_fact_table(spark, f"{scratch}/fact", tables).read()
     assert fact.exceptAll(models.fct_orders).count() == 0 and fact.count() == models.fct_orders.count()
-    daily = streams.read_daily_revenue(spark, f"{scratch}/daily", models.fct_orders)
+    daily = streams.read_daily_revenue(spark, f"{scratch}/daily", tables)
     assert daily.exceptAll(models.fct_daily_revenue).count() == 0 and daily.count() == models.fct_daily_revenue.count()
+
+
+def test_items_that_arrive_while_a_stream_runs_are_seen(spark, scratch):
+    tables = load_tables(spark, sf_dir("sf0.001"))
+    tables.raw_orders.write.parquet(f"{scratch}/landing")
+    loads = iter([tables.replace(raw_order_items=tables.raw_order_items.limit(0)), tables])
+    streams.run_order_fact_stream(streams.order_versions_stream(spark, f"{scratch}/landing"), lambda: next(loads),
+                                  f"{scratch}/fact", f"{scratch}/checkpoint")
+    assert streams.order_fact_table(spark, f"{scratch}/fact", tables).read().exceptAll(Models(tables).fct_orders).count() == 0

@@ -35,9 +35,9 @@ def test_fact_stream_restarts_without_loss_or_repeat(spark):
     streams.run_order_fact_stream(versions, tables, f"{root}/fact", f"{root}/ckpt", daily_path=f"{root}/daily")
     models = Models(tables)
     full = models.fct_orders
-    got = spark.read.schema(full.schema).parquet(f"{root}/fact").select(*full.columns)
+    got = streams.order_fact_table(spark, f"{root}/fact", tables).read()
     assert got.exceptAll(full).count() == 0 and full.exceptAll(got).count() == 0
-    daily = streams.read_daily_revenue(spark, f"{root}/daily", full)
+    daily = streams.read_daily_revenue(spark, f"{root}/daily", tables)
     want = models.fct_daily_revenue
     assert daily.exceptAll(want).count() == 0 and want.exceptAll(daily).count() == 0
 
