@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.config import BuildConfig
-from ledgerlake.plans import core, enrich, finance, history, operations, quality, reports, staging
+from ledgerlake.plans import core, enrich, finance, history, operations, quality, reports, risk, staging
 from ledgerlake.plans.models import Models
 from ledgerlake.sources import fx_payloads
 from ledgerlake.sources.raw import load_tables
@@ -429,6 +429,11 @@ def seed_csv_staging_views(spark, source_dir, out_dir=None):
     return operations.profile_columns(register_staging_views(models_for(spark, folder)))
 
 
+def late_delivery_risk(spark, source_dir, out_dir=None):
+    """Store the order fact, learn from its past deliveries and score the orders of the last 90 days."""
+    return risk.late_delivery_risk(fct_orders(spark, source_dir, _out(spark, out_dir, "late_delivery_risk")))
+
+
 # how published figures change afterwards --------------------------------------
 
 def revenue_restatement_ledger(spark, source_dir):

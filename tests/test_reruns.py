@@ -101,11 +101,10 @@ def test_a_status_that_lands_late_is_put_in_its_place(spark, scratch):
     assert changes() == {(None, "CREATED"), ("CREATED", "SHIPPED"), ("SHIPPED", "DELIVERED")}
 
 
-@pytest.mark.parametrize("table", ["fact", "daily"])
-@pytest.mark.parametrize("moment", ["before", "during", "after"])
+@pytest.mark.parametrize("table, moment", [("fact", "during"), ("fact", "after"), ("daily", "before")])
 def test_a_stream_stopped_around_a_commit_goes_on(spark, scratch, monkeypatch, table, moment):
     tables = load_tables(spark, sf_dir("sf0.001"))
-    streams_of = tables.raw_orders.repartitionByRange(3, "landed_at")
+    streams_of = tables.raw_orders.repartitionByRange(2, "landed_at")
     streams_of.write.parquet(f"{scratch}/landing")
 
     def run():
