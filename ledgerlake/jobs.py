@@ -180,15 +180,12 @@ def source_freshness(spark, source_dir, as_of=None):
 
 def dq_quality_report(spark, source_dir, as_of=None, work_dir=None):
     """One verdict row per check. The enriched orders and person history, which
-    most checks read, are written once to a work folder under the shared root
-    (removed afterwards); the ten verdict rows are returned."""
-    m = models_for(spark, source_dir, as_of).persist_shared(f"{_out(spark, work_dir, 'quality')}/_work")
+    most checks read, are written once to a work folder (removed afterwards)."""
+    m = models_for(spark, source_dir, as_of).persist_shared(_out(spark, work_dir, "quality"))
     try:
-        report = quality.quality_report(m)
-        rows = [tuple(r) for r in report.collect()]
+        return quality.quality_report(m)
     finally:
         m.release()
-    return spark.createDataFrame(rows, report.schema)
 
 
 # reports --------------------------------------------------------------------

@@ -19,10 +19,10 @@ from ledgerlake.plans.core import (DIM_CUSTOMERS_SQL, DIM_PRODUCTS_SQL, FCT_DAIL
                                    FCT_ORDERS_SQL)
 from ledgerlake.plans.finance import FCT_CUSTOMER_KPIS_SQL, FCT_PAYMENT_OPERATIONS_SQL
 from ledgerlake.plans.models import MART_NAMES, Models
-from ledgerlake.plans.quality import DQ_QUALITY_REPORT_SQL, null_counts, quality_report
+from ledgerlake.plans.quality import DQ_QUALITY_REPORT_SQL, null_counts, quality_report, row_counts
 from ledgerlake.sources.files import HadoopFiles
 from ledgerlake.sources.raw import RawTables, register_views
-from ledgerlake.sources.sinks import export_csv, read_csv_export, write_mart
+from ledgerlake.sources.sinks import export_csv, read_counts, read_csv_export, write_counted
 
 COUNTS_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()),
                               T.StructField("row_count", T.LongType())])
@@ -43,7 +43,7 @@ def write_marts(models: Models, out_dir: str, names: Sequence[str] = MART_NAMES,
 
     def write(name: str) -> int:
         partition = ("order_month",) if name == "fct_orders" else ()
-        return write_mart(frames[name], f"{out_dir}/{name}", partition)
+        return write_counted(frames[name], f"{out_dir}/{name}", row_counts(name), partition)["rows"]
 
     if not concurrent or len(names) < 2:
         return {name: write(name) for name in names}
@@ -125,7 +125,8 @@ def gated_publish(models: Models, publish_dir: str, run_id: str) -> DataFrame:
         # what is checked is exactly what would be published, and no mart is computed twice
         stored = {name: read_mart(spark, f"{version}/marts/{name}", models.mart(name)) for name in MART_NAMES}
         models.preset(**stored, daily_revenue=stored["fct_daily_revenue"])
-        report = quality_report(models).collect()
+        counted = {name: read_counts(spark, f"{version}/marts/{name}") for name in MART_NAMES}
+        report = quality_report(models, counted).collect()
     finally:
         models.release()
     files = HadoopFiles(spark, publish_dir)

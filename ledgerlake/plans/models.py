@@ -10,6 +10,7 @@ several marts read, for a full build.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from functools import cached_property
 
 from pyspark import StorageLevel
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.config import BuildConfig
 from ledgerlake.plans import core, enrich, finance, staging
+from ledgerlake.sources.files import HadoopFiles
 from ledgerlake.sources.raw import RawTables
 
 
@@ -166,15 +168,15 @@ class Models:
         Both are read by several marts. With work_dir they are written there as
         Parquet and read back: the lineage is cut and an executor lost later in
         the build costs a re-read, not a recomputation of the order joins. That
-        folder must be shared by the cluster (see ledgerlake.session); release()
-        removes it. Without work_dir they are cached (memory, then disk).
+        folder must be shared by the cluster (see ledgerlake.session); they lie in
+        a new folder there, which release() removes. Without work_dir they are cached (memory, then disk).
         """
-        self._work_dir = work_dir
+        work_dir = self._work_dir = f"{work_dir}/{uuid.uuid4().hex}" if work_dir else None
         for name in self.SHARED:
             df = getattr(self, name)
             if work_dir:
                 path = f"{work_dir}/{name}"
-                df.write.mode("overwrite").parquet(path)
+                df.write.parquet(path)
                 df = self.spark.read.schema(df.schema).parquet(path).select(*df.columns)
             else:
                 df = df.persist(StorageLevel.MEMORY_AND_DISK)
@@ -189,9 +191,7 @@ class Models:
         self._persisted.clear()
         work_dir = getattr(self, "_work_dir", None)
         if work_dir:
-            jvm = self.spark.sparkContext._jvm
-            path = jvm.org.apache.hadoop.fs.Path(work_dir)
-            path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+            HadoopFiles(self.spark, work_dir).delete(work_dir)
             self._work_dir = None
 
 

@@ -7,9 +7,10 @@ into one verdict row per check with its severity, which gates publication.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ledgerlake.plans.core import AS_OF_DEFAULT_SQL
@@ -17,6 +18,8 @@ from ledgerlake.plans.finance import MART_CTES
 from ledgerlake.plans.models import Models
 from ledgerlake.plans.staging import STAGING_CTES
 
+Watch = Callable[[str, DataFrame], DataFrame]
+
 UNIQUE_COLUMNS = [
     ("raw_orders", "order_id"), ("raw_customers", "customer_id"),
     ("raw_products", "product_id"), ("raw_brl_usd_exchange_rate", "rate_date"),
@@ -84,14 +87,14 @@ def duplicate_values(df: DataFrame, model: str, column: str) -> DataFrame:
                     F.col("_v").cast("string").alias("value"), "occurrences"))
 
 
-def _key_values(models: Models, columns: Sequence[tuple[str, str]]) -> DataFrame:
+def _key_values(models: Models, columns: Sequence[tuple[str, str]], watch: Watch) -> DataFrame:
     """(model, column_name, value) rows of every listed column, non-null values as text."""
     by_model: dict[str, list[str]] = {}
     for m, c in columns:
         by_model.setdefault(m, []).append(c)
     parts = []
     for m, cs in by_model.items():
-        df = _frame(models, m)
+        df = watch(m, _frame(models, m))
         pairs = ", ".join(f"'{c}', CAST(`{c}` AS STRING)" for c in cs)
         parts.append(df.selectExpr(f"stack({len(cs)}, {pairs}) AS (column_name, value)")
                      .where(F.col("value").isNotNull())
@@ -99,13 +102,23 @@ def _key_values(models: Models, columns: Sequence[tuple[str, str]]) -> DataFrame
     return _union(parts)
 
 
-def dq_unique_keys(models: Models, columns: Sequence[tuple[str, str]] = UNIQUE_COLUMNS) -> DataFrame:
+def row_counts(model: str) -> dict[str, Column]:
+    """What the checks count in the rows of a model: nulls, and labels that are not allowed."""
+    nulls = {f"null {c}": F.count_if(F.col(c).isNull()) for m, c in NOT_NULL_COLUMNS if m == model}
+    return nulls | {f"label {c}": F.count_if(F.col(c).isNotNull() & ~F.col(c).isin(*allowed))
+                    for m, c, allowed in ACCEPTED_VALUES if m == model}
+
+
+def dq_unique_keys(models: Models, columns: Sequence[tuple[str, str]] = UNIQUE_COLUMNS,
+                   watch: Watch = lambda model, df: df) -> DataFrame:
     """Values occurring more than once, over all declared columns in one aggregation.
 
+    Every model that is read passes through `watch`, which may observe its rows.
+
     The key columns of every model are stacked into (model, column, value)
     rows first, so the whole check is a single shuffle with map-side counting.
     """
-    counted = _key_values(models, columns).groupBy("model", "column_name", "value") \
+    counted = _key_values(models, columns, watch).groupBy("model", "column_name", "value") \
         .agg(F.count(F.lit(1)).alias("occurrences"))
     return counted.where(F.col("occurrences") > 1)
 
@@ -214,12 +227,9 @@ def source_freshness(raw_orders: DataFrame, as_of, warn_hours: float = 24.0,
 
 
 def check_frames(models: Models) -> dict[str, DataFrame]:
-    """Every check of a build, by name."""
+    """The checks that look for rows, by name; nulls and labels are counted while these are read."""
     cfg = models.config
     return {
-        "unique": dq_unique_keys(models),
-        "not_null": dq_not_null(models),
-        "accepted_values": dq_accepted_values(models),
         "relationships": dq_relationships(models),
         "orphan_payments": dq_orphan_payments(models.stg_payments, models.stg_orders),
         "delivered_without_items": dq_delivered_without_items(models.stg_orders,
@@ -227,51 +237,66 @@ def check_frames(models: Models) -> dict[str, DataFrame]:
         "non_positive_payments": dq_non_positive_payments(models.stg_payments),
         "revenue_anomalies": dq_revenue_anomalies(models.daily_revenue, cfg.anomaly_z),
         "missing_fx_rate": dq_missing_fx_orders(models.stg_orders, models.fx_fill_calendar),
-        "freshness": source_freshness(models.tables.raw_orders, models.as_of_col,
-                                      cfg.freshness_warn_hours, cfg.freshness_error_hours),
     }
 
 
-# (check name, severity, how violations are counted)
-CHECKS = [
-    ("unique", "block", "rows"),
-    ("not_null", "block", "null_rows"),
-    ("accepted_values", "block", "occurrences"),
-    ("relationships", "block", "orders"),
-    ("orphan_payments", "block", "orphaned_payment_records"),
-    ("delivered_without_items", "block", "rows"),
-    ("non_positive_payments", "block", "rows"),
-    ("revenue_anomalies", "warn", "rows"),
-    ("missing_fx_rate", "warn", "rows"),
-    ("freshness", "alert", "freshness"),
-]
+# check name -> severity, and the column whose sum is the number of violations, if it is not that of rows
+CHECKS = {
+    "unique": ("block", None),
+    "not_null": ("block", None),
+    "accepted_values": ("block", None),
+    "relationships": ("block", "orders"),
+    "orphan_payments": ("block", "orphaned_payment_records"),
+    "delivered_without_items": ("block", None),
+    "non_positive_payments": ("block", None),
+    "revenue_anomalies": ("warn", None),
+    "missing_fx_rate": ("warn", None),
+    "freshness": ("alert", None),
+}
+REPORT = "check_name string, severity string, violations bigint, status string"
 
 
-def quality_report(models: Models) -> DataFrame:
+def quality_report(models: Models, counted: Mapping[str, Mapping[str, int]] | None = None) -> DataFrame:
     """One verdict row per check: severity, violations and pass/warn/fail status.
 
-    Each check is reduced to a single count row before the union, so the
-    report is ten one-row aggregates.
+    `counted` holds, for models already stored, what was counted as they were
+    written (see row_counts). The others are counted while their keys are read
+    for the uniqueness check, so no model is read once more for nulls or labels.
+    The checks are separate jobs that run side by side.
     """
+    counts = dict(counted or {})
+    watched: dict[str, Observation] = {}
+
+    def watch(model: str, df: DataFrame) -> DataFrame:
+        if model in counts or not row_counts(model):
+            return df
+        watched[model] = Observation()
+        return df.observe(watched[model], *[c.alias(name) for name, c in row_counts(model).items()])
+
+    keys = dq_unique_keys(models, watch=watch)
+    keyless = [m for m in dict.fromkeys(m for m, _ in NOT_NULL_COLUMNS) if m not in counts and m not in watched]
+
+    def count(df: DataFrame, measure: str | None) -> int:
+        return int(df.agg(F.sum(measure) if measure else F.count("*")).first()[0] or 0)
+
     frames = check_frames(models)
-    rows = []
-    for name, severity, measure in CHECKS:
-        df = frames[name]
-        if measure == "rows":
-            counted = df.agg(F.count(F.lit(1)).cast("long").alias("violations"))
-            status = F.when(F.col("violations") == 0, "pass").otherwise(
-                "fail" if severity == "block" else "warn")
-        elif measure == "freshness":
-            counted = df.select(F.when(F.col("status") == "pass", 0).otherwise(1).cast("long")
-                                .alias("violations"), F.col("status").alias("_s"))
-            status = F.when(F.col("violations") == 0, "pass").otherwise(F.col("_s"))
-        else:
-            counted = df.agg(F.coalesce(F.sum(measure), F.lit(0)).cast("long").alias("violations"))
-            status = F.when(F.col("violations") == 0, "pass").otherwise(
-                "fail" if severity == "block" else "warn")
-        rows.append(counted.select(F.lit(name).alias("check_name"), F.lit(severity).alias("severity"),
-                                   "violations", status.alias("status")))
-    return _union(rows)
+    with ThreadPoolExecutor(max_workers=len(frames) + len(keyless) + 2) as pool:
+        found = {"unique": pool.submit(count, keys, None)}
+        found |= {name: pool.submit(count, df, CHECKS[name][1]) for name, df in frames.items()}
+        rows = {m: pool.submit(lambda m=m: _frame(models, m).agg(
+            *[c.alias(name) for name, c in row_counts(m).items()]).first().asDict()) for m in keyless}
+        freshness = pool.submit(source_freshness(
+            models.tables.raw_orders, models.as_of_col, models.config.freshness_warn_hours,
+            models.config.freshness_error_hours).first)
+        violations = {name: job.result() for name, job in found.items()}
+        counts |= {m: job.result() for m, job in rows.items()} | {m: obs.get for m, obs in watched.items()}
+        fresh = freshness.result().status
+    total = lambda kind: sum(int(n or 0) for c in counts.values() for name, n in c.items() if name.startswith(kind))
+    violations |= {"not_null": total("null "), "accepted_values": total("label "), "freshness": int(fresh != "pass")}
+    failed = {"block": "fail", "warn": "warn", "alert": fresh}
+    return models.spark.createDataFrame([
+        (name, severity, violations[name], "pass" if violations[name] == 0 else failed[severity])
+        for name, (severity, _) in CHECKS.items()], REPORT)
 
 
 # SQL statements of the check results (DuckDB, over the raw tables).

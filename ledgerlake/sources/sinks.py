@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlake.sources.files import HadoopFiles
+
+COUNTS_FILE = "_counts.json"  # readers of the table skip names that start so
+
 CSV_OPTIONS = {
     "header": "true",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
@@ -22,18 +27,31 @@ CSV_WRITE = CSV_OPTIONS | {"nullValue": "", "emptyValue": '""', "ignoreLeadingWh
 CSV_READ = CSV_OPTIONS | {"nullValue": "\0", "emptyValue": "", "multiLine": "true", "mode": "FAILFAST"}
 
 
-def write_mart(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:
-    """Replace the table at path with df and return the number of rows written.
+def write_counted(df: DataFrame, path: str, counts: Mapping[str, Column], partition_by: Sequence[str] = ()) -> dict[str, int]:
+    """Replace the table at path with df; returns its number of `rows` and the given counts.
 
-    The count is observed while writing, so the data is computed once.
+    All are observed while writing, so the data is computed once. They are kept
+    beside the data, see read_counts.
     """
     obs = Observation()
-    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite") \
-        .option("partitionOverwriteMode", "static")
+    writer = df.observe(obs, F.count(F.lit(1)).alias("rows"), *[c.alias(name) for name, c in counts.items()]) \
+        .write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return int(obs.get.get("rows", 0))
+    found = {name: int(obs.get.get(name) or 0) for name in ("rows", *counts)}
+    HadoopFiles(df.sparkSession, path).create(f"{path}/{COUNTS_FILE}", json.dumps(found))
+    return found
+
+
+def read_counts(spark: SparkSession, path: str) -> dict[str, int]:
+    """What was counted when the table at path was written."""
+    return json.loads(HadoopFiles(spark, path).read_text(f"{path}/{COUNTS_FILE}"))
+
+
+def write_mart(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:
+    """Replace the table at path with df and return the number of rows written."""
+    return write_counted(df, path, {}, partition_by)["rows"]
 
 
 def export_csv(df: DataFrame, path: str, single_file: bool = False,
