@@ -13,9 +13,10 @@ import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlake.config import BuildConfig
-from ledgerlake.plans import core, enrich, finance, history, operations, quality, reports, risk, staging
+from ledgerlake.plans import activity, core, enrich, finance, history, operations, quality, reports, risk, staging
 from ledgerlake.plans.models import Models
 from ledgerlake.sources import fx_payloads
 from ledgerlake.sources.raw import load_tables
@@ -426,6 +427,27 @@ def seed_csv_staging_views(spark, source_dir, out_dir=None):
     return operations.profile_columns(register_staging_views(models_for(spark, folder)))
 
 
+def delivery_estimate_bias(spark, source_dir):
+    return operations.delivery_estimate_bias(models_for(spark, source_dir).fct_orders)
+
+
+def tpv_revenue_bridge_monthly(spark, source_dir):
+    return operations.tpv_revenue_bridge_monthly(models_for(spark, source_dir).int_orders_enriched)
+
+
+def voucher_dependence(spark, source_dir):
+    m = models_for(spark, source_dir)
+    return operations.voucher_dependence(m.int_orders_enriched, m.stg_payments)
+
+
+def active_customers_rolling(spark, source_dir, out_dir=None):
+    """Store a small summary of each day's customers, then count all windows from these."""
+    folder = f"{_out(spark, out_dir, 'active_customers')}/daily-{uuid.uuid4().hex[:12]}"
+    daily = activity.daily_customers(models_for(spark, source_dir).fct_orders)
+    daily.write.parquet(folder)
+    return activity.active_customers(spark.read.schema(daily.schema).parquet(folder))
+
+
 def late_delivery_risk(spark, source_dir, out_dir=None):
     """Store the order fact, learn from its past deliveries and score the orders of the last 90 days."""
     return risk.late_delivery_risk(fct_orders(spark, source_dir, _out(spark, out_dir, "late_delivery_risk")))
@@ -463,3 +485,11 @@ def fct_orders_fx_repricing(spark, source_dir, out_dir=None):
     fact = MonthPartitionedTable(spark, f"{root}/fct_orders", fct)
     fact.overwrite(fct)
     return history.reprice_orders(fact, rates["original"], rates["revised"], f"{root}/repriced-{run}")
+
+
+def landed_batch_withdrawal(spark, source_dir, batch_month=None, out_dir=None):
+    """Store the order fact, then take the rows that landed in a faulty month back out of it."""
+    tables, store = _store(spark, source_dir, out_dir, "landed_batch_withdrawal")
+    store.build_full()
+    month = F.lit(batch_month) if batch_month else history.busiest_landing_month(tables.raw_orders)
+    return history.withdraw_landed_month(store.table, tables, month, f"{store.table.path}-withdrawn-{uuid.uuid4().hex[:12]}")

@@ -14,8 +14,11 @@ from ledgerlake.operators.dedupe import pick_one_per_key
 from ledgerlake.operators.incremental import MonthPartitionedTable
 from ledgerlake.plans.core import customer_segment
 from ledgerlake.plans.enrich import FAILED_STATUSES, order_item_rollup
+from ledgerlake.plans.incremental import only_orders
+from ledgerlake.plans.models import Models
 from ledgerlake.plans.quality import dq_revenue_anomalies
 from ledgerlake.plans.staging import ORDER_VERSION_COLUMNS, clean_orders
+from ledgerlake.sources.raw import RawTables
 
 
 def revenue_restatement_ledger(raw_orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -147,3 +150,37 @@ def reprice_orders(fact: MonthPartitionedTable, old_rates: DataFrame, new_rates:
     differs = reduce(or_, (~F.col(usd).eqNullSafe(amount) for usd, amount in new.items()))
     fact.upsert(concerned.where(differs).withColumns(new).select(*fact.columns), f"repricing-{uuid.uuid4().hex}")
     return fact.spark.read.parquet(report_path)
+
+
+def busiest_landing_month(raw_orders: DataFrame) -> Column:
+    """The month in which most order rows landed, the earlier of equals, as a scalar subquery."""
+    months = raw_orders.groupBy(month_start("landed_at").alias("month")).count()
+    return months.agg(F.min(F.struct(-F.col("count"), "month")).alias("best")).select("best.month").scalar()
+
+
+def withdraw_landed_month(fact: MonthPartitionedTable, tables: RawTables, month: Column, report_path: str) -> DataFrame:
+    """Take the order rows that landed in a month back out of the stored fact; one row per order that changes.
+
+    An order falls back to its latest other version, or goes if it has none.
+    Only orders with a row of that month are built again. The report is written
+    to a new folder first, with the rows that the fact is then given.
+    """
+    faulty = month_start("landed_at").eqNullSafe(month)
+    ids = tables.raw_orders.where(faulty).select("order_id").distinct()
+    kept = only_orders(tables.replace(raw_orders=tables.raw_orders.where(~faulty)), ids)
+    columns = [c for c in fact.columns if c != "order_id"]
+    before = fact.read().join(ids, "order_id", "left_semi").select("order_id", F.struct(*columns).alias("old"))
+    after = Models(kept).fct_orders.select("order_id", F.struct(*columns).alias("new"))
+    changes = before.join(after, "order_id", "left").where(~F.col("old").eqNullSafe(F.col("new")))
+    changes.write.parquet(report_path)
+    changes = fact.spark.read.schema(changes.schema).parquet(report_path)
+    restored = changes.where("new IS NOT NULL")
+    fact.upsert(restored.select("order_id", "new.*").select(*fact.columns), f"withdrawal-{uuid.uuid4().hex}",
+                gone=changes.where("new IS NULL"))
+    revenue = lambda row: F.when(F.col(row).isNull() | F.col(f"{row}.is_failed_transaction"), 0).otherwise(
+        F.coalesce(f"{row}.order_total_brl", F.lit(0)))
+    return changes.select(
+        "order_id", F.when(F.col("new").isNull(), "removed").otherwise("restored").alias("outcome"),
+        F.col("old.order_status").alias("old_status"), F.col("new.order_status").alias("new_status"),
+        F.col("old.order_date").alias("old_order_date"), F.col("new.order_date").alias("new_order_date"),
+        (revenue("new") - revenue("old")).cast(MONEY).alias("revenue_change_brl"))

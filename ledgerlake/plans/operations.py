@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.functions import MONEY, month_start, pct
+from ledgerlake.functions import MONEY, month_start, pct, rounded_ratio
 from ledgerlake.operators.calendar import fill_calendar
 from ledgerlake.plans.enrich import DELIVERED, FAILED_STATUSES
+from ledgerlake.plans.finance import MART_CTES
+from ledgerlake.plans.sqltext import days, ratio
+from ledgerlake.plans.sqltext import pct as pct_sql
 
 
 def payment_method_switching(enriched: DataFrame) -> DataFrame:
@@ -145,3 +148,115 @@ def profile_columns(views: dict[str, DataFrame]) -> DataFrame:
                                           ("row_count", "null_count", "distinct_count")])
         profiles = own if profiles is None else profiles.unionByName(own)
     return profiles
+
+
+def delivery_estimate_bias(fact: DataFrame) -> DataFrame:
+    """Per customer state and purchase month, how many days deliveries lie after their estimate; negative is early."""
+    error = F.date_diff(F.to_date("order_delivered_customer_date"), F.to_date("order_estimated_delivery_date"))
+    known = fact.select("customer_state", "order_month", error.alias("days")).where("days IS NOT NULL")
+    return known.groupBy("customer_state", "order_month").agg(
+        F.count("*").alias("deliveries"), rounded_ratio(F.sum("days"), F.count("*")).alias("mean_error_days"),
+        F.median("days").alias("median_error_days"),
+        rounded_ratio(F.sum(F.abs("days")), F.count("*")).alias("mean_abs_error_days"),
+        F.count_if(F.col("days") > 0).alias("late_deliveries"))
+
+
+def tpv_revenue_bridge_monthly(enriched: DataFrame) -> DataFrame:
+    """Per purchase month, the steps that lead from gross revenue to total payment volume.
+
+    The amounts of the first six steps add up to the last one to the cent.
+    """
+    failed = F.coalesce("is_failed_transaction", F.lit(False))
+    paid, due = F.col("total_paid_brl"), F.col("order_total_brl")
+    reason = (F.when(F.col("payment_method_used") == 0, "not_paid").when(F.col("total_items") == 0, "no_items")
+              .when(paid > due, "paid_more").when(paid < due, "paid_less"))
+    difference = lambda currency: F.col(f"total_paid_{currency}") - F.col(f"order_total_{currency}")
+    steps = {"gross_revenue": (~failed, lambda c: F.col(f"order_total_{c}"))}
+    steps |= {name: (~failed & (reason == name), difference) for name in ("not_paid", "no_items", "paid_more", "paid_less")}
+    steps |= {"failed": (failed, lambda c: F.col(f"total_paid_{c}")), "tpv": (F.lit(True), lambda c: F.col(f"total_paid_{c}"))}
+    total = lambda belongs, amount: F.coalesce(F.sum(F.when(belongs, amount)), F.lit(0)).cast(MONEY)
+    months = enriched.where(F.col("order_purchased_at").isNotNull()).groupBy(
+        month_start("order_purchased_at").alias("order_month")).agg(F.array(*[F.struct(
+            F.lit(name).alias("step"), F.count_if(belongs).alias("orders"), total(belongs, amount("brl")).alias("amount_brl"),
+            total(belongs, amount("usd")).alias("amount_usd")) for name, (belongs, amount) in steps.items()]).alias("steps"))
+    return months.select("order_month", F.explode("steps").alias("step")).select("order_month", "step.*")
+
+
+def voucher_dependence(enriched: DataFrame, payments: DataFrame) -> DataFrame:
+    """How many persons come to pay mostly by voucher, and what they pay afterwards; one row.
+
+    Payments so far are summed by month first and then within the month, so a
+    person with very many orders is spread over their months.
+    """
+    value = F.coalesce("payment_value", F.lit(0))
+    paid = payments.groupBy("order_id").agg(
+        F.sum(value).alias("paid"), F.sum(F.when(F.col("payment_type") == "VOUCHER", value).otherwise(0)).alias("voucher"))
+    orders = enriched.where("customer_unique_id IS NOT NULL AND order_purchased_at IS NOT NULL").select(
+        F.col("customer_unique_id").alias("person"), month_start("order_purchased_at").alias("month"),
+        F.struct("order_purchased_at", "order_id").alias("place"), "order_id").join(paid, "order_id")
+    earlier = Window.partitionBy("person").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    so_far = Window.partitionBy("person", "month").orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    months = orders.groupBy("person", "month").agg(F.sum("paid").alias("paid_in"), F.sum("voucher").alias("voucher_in")).select(
+        "person", "month", *[F.coalesce(F.sum(f"{c}_in").over(earlier), F.lit(0)).alias(f"{c}_before") for c in ("paid", "voucher")])
+    total = lambda c: F.col(f"{c}_before") + F.sum(c).over(so_far)
+    states = orders.join(months, ["person", "month"]).withColumn(
+        "mostly", (total("voucher") > 0) & (2 * total("voucher") > total("paid")))
+    persons = states.groupBy("person").agg(F.min(F.when(F.col("mostly"), F.col("place"))).alias("since"))
+    later = orders.join(persons.where("since IS NOT NULL"), "person").where("place > since").groupBy("person").agg(
+        F.count("*").alias("orders"), F.sum("paid").alias("paid"), F.sum("voucher").alias("voucher"))
+    amount = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast(MONEY)
+    found = persons.agg(F.count("*").alias("persons"), F.count("since").alias("dependent_persons"))
+    after = later.agg(F.count("*").alias("returning_persons"), F.coalesce(F.sum("orders"), F.lit(0)).alias("later_orders"),
+                      amount("paid").alias("later_paid_brl"), amount("voucher").alias("later_voucher_brl"))
+    return found.crossJoin(F.broadcast(after)).select(
+        "persons", "dependent_persons", pct("dependent_persons", "persons").alias("dependent_share_pct"),
+        "returning_persons", "later_orders", "later_paid_brl", "later_voucher_brl")
+
+
+# SQL statements of the results (DuckDB, over the raw tables).
+
+DELIVERY_ESTIMATE_BIAS_SQL = f"""WITH {MART_CTES},
+e AS (SELECT customer_state, order_month, {days('order_estimated_delivery_date', 'order_delivered_customer_date')} AS d
+      FROM fct_orders WHERE order_estimated_delivery_date IS NOT NULL AND order_delivered_customer_date IS NOT NULL)
+SELECT customer_state, order_month, count(*) AS deliveries, {ratio('sum(d)', 'count(*)')} AS mean_error_days,
+       median(d) AS median_error_days, {ratio('sum(abs(d))', 'count(*)')} AS mean_abs_error_days,
+       count_if(d > 0) AS late_deliveries
+FROM e GROUP BY ALL
+"""
+
+TPV_REVENUE_BRIDGE_MONTHLY_SQL = f"""WITH {MART_CTES},
+o AS (SELECT CAST(date_trunc('month', order_purchased_at) AS DATE) AS order_month, *,
+             CASE WHEN is_failed_transaction THEN 'failed' WHEN payment_method_used = 0 THEN 'not_paid'
+                  WHEN total_items = 0 THEN 'no_items' WHEN total_paid_brl > order_total_brl THEN 'paid_more'
+                  WHEN total_paid_brl < order_total_brl THEN 'paid_less' END AS reason
+      FROM int_orders_enriched WHERE order_purchased_at IS NOT NULL),
+amounts AS (
+  SELECT order_month, 'gross_revenue' AS step, order_total_brl AS brl, order_total_usd AS usd FROM o
+  WHERE NOT is_failed_transaction
+  UNION ALL SELECT order_month, 'tpv', total_paid_brl, total_paid_usd FROM o
+  UNION ALL SELECT order_month, 'failed', total_paid_brl, total_paid_usd FROM o WHERE reason = 'failed'
+  UNION ALL SELECT order_month, reason, total_paid_brl - order_total_brl, total_paid_usd - order_total_usd FROM o
+  WHERE reason <> 'failed'),
+grid AS (SELECT DISTINCT order_month, step FROM o,
+         (SELECT unnest(['gross_revenue', 'not_paid', 'no_items', 'paid_more', 'paid_less', 'failed', 'tpv']) AS step))
+SELECT g.order_month, g.step, count(a.brl) AS orders, CAST(coalesce(sum(a.brl), 0) AS DECIMAL(18,2)) AS amount_brl,
+       CAST(coalesce(sum(a.usd), 0) AS DECIMAL(18,2)) AS amount_usd
+FROM grid g LEFT JOIN amounts a USING (order_month, step) GROUP BY ALL
+"""
+
+VOUCHER_DEPENDENCE_SQL = f"""WITH {MART_CTES},
+p AS (SELECT order_id, sum(payment_value) AS paid, coalesce(sum(payment_value) FILTER (payment_type = 'VOUCHER'), 0) AS v
+      FROM stg_payments GROUP BY order_id),
+o AS (SELECT customer_unique_id AS person, paid, v, row_number() OVER w AS n,
+             sum(v) OVER w > 0 AND 2 * sum(v) OVER w > sum(paid) OVER w AS mostly
+      FROM int_orders_enriched JOIN p USING (order_id)
+      WHERE customer_unique_id IS NOT NULL AND order_purchased_at IS NOT NULL
+      WINDOW w AS (PARTITION BY customer_unique_id ORDER BY order_purchased_at, order_id ROWS UNBOUNDED PRECEDING)),
+s AS (SELECT *, min(n) FILTER (mostly) OVER (PARTITION BY person) AS since FROM o)
+SELECT count(DISTINCT person) AS persons, count(DISTINCT person) FILTER (since IS NOT NULL) AS dependent_persons,
+       {pct_sql('count(DISTINCT person) FILTER (since IS NOT NULL)', 'count(DISTINCT person)')} AS dependent_share_pct,
+       count(DISTINCT person) FILTER (n > since) AS returning_persons, count_if(n > since) AS later_orders,
+       CAST(coalesce(sum(paid) FILTER (n > since), 0) AS DECIMAL(18,2)) AS later_paid_brl,
+       CAST(coalesce(sum(v) FILTER (n > since), 0) AS DECIMAL(18,2)) AS later_voucher_brl
+FROM s
+"""

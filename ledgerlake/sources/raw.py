@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from ledgerlake.sources.files import HadoopFiles
 from ledgerlake.sources.schemas import ALL_TABLES
 from ledgerlake.sources.sinks import CSV_READ
 
@@ -64,11 +65,15 @@ def table_path(spark: SparkSession, source_dir: str, name: str) -> tuple[str, st
 
 
 def load_tables(spark: SparkSession, source_dir: str) -> RawTables:
-    """Read every raw table under source_dir with its declared schema."""
-    frames = {}
+    """Read every raw table under source_dir with its declared schema.
+
+    The rate responses and category names, which few jobs need, may be missing.
+    """
+    frames, files = {}, HadoopFiles(spark, source_dir)
     for name, schema in ALL_TABLES.items():
         path, fmt = table_path(spark, source_dir, name)
-        frames[name] = read_raw(spark, path, schema, fmt)
+        if name.startswith("raw_") or files.exists(path):
+            frames[name] = read_raw(spark, path, schema, fmt)
     return RawTables(**frames)
 
 

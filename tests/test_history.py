@@ -1,7 +1,7 @@
 """Reports on changing figures, against plain Python over the staged rows and books built anew."""
 
 import glob
-from collections import defaultdict
+from collections import Counter, defaultdict
 from dataclasses import replace
 from decimal import ROUND_HALF_UP, Decimal
 
@@ -116,3 +116,23 @@ def test_every_revision_reaches_the_fact(spark, scratch):
         assert report == fact.read().where("order_date IS NOT NULL").agg(F.sum("order_total_usd")).first()[0]
         assert fact.read().exceptAll(at(new)).isEmpty()
     assert fact.current().partitions == before  # the last revision was known already
+
+
+def test_a_withdrawn_month_leaves_the_fact_without_it(spark, folder, scratch):
+    tables = load_tables(spark, folder)
+    months = Counter(r.landed_at.strftime("%Y-%m-01") for r in tables.raw_orders.collect())
+    month = min(m for m in months if months[m] == max(months.values()))
+    found = {r.order_id: r for r in jobs.landed_batch_withdrawal(spark, folder, out_dir=scratch).collect()}
+    kept = tables.replace(raw_orders=tables.raw_orders.where(F.trunc(F.to_date("landed_at"), "month") != F.lit(month)))
+    before, after = Models(tables).fct_orders, Models(kept).fct_orders
+    fact = MonthPartitionedTable(spark, f"{scratch}/fct_orders", before)
+    assert fact.read().exceptAll(after).isEmpty() and after.exceptAll(fact.read()).isEmpty()
+    old, new = ({r.order_id: r for r in df.collect()} for df in (before, after))
+    revenue = lambda r: 0 if r is None or r.is_failed_transaction else r.order_total_brl
+    assert {i: tuple(r)[1:] for i, r in found.items()} == {
+        i: ("restored" if i in new else "removed", r.order_status, new[i].order_status if i in new else None, r.order_date,
+            new[i].order_date if i in new else None, revenue(new.get(i)) - revenue(r))
+        for i, r in old.items() if r != new.get(i)}
+    assert "removed" in {r.outcome for r in found.values()}
+    again = history.withdraw_landed_month(fact, tables, F.lit(month).cast("date"), f"{scratch}/again")
+    assert again.isEmpty()

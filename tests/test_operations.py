@@ -5,10 +5,13 @@ from collections import defaultdict
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlake import jobs
+from ledgerlake.plans import activity, operations
 from ledgerlake.plans.models import Models
 from ledgerlake.sources.raw import load_tables
+from tests.compare import assert_same_rows
 from tests.conftest import sf_dir
 
 FAILED = ("CANCELED", "UNAVAILABLE")
@@ -117,3 +120,26 @@ def test_staging_views_from_csv_seeds(spark, folder, scratch):
             r = rows[view, column]
             assert r.row_count == len(staged) == spark.table(view).count()
             assert (r.null_count, r.distinct_count) == (staged[column].isna().sum(), staged[column].nunique()), (view, column)
+
+
+@pytest.mark.parametrize("name", ["delivery_estimate_bias", "tpv_revenue_bridge_monthly", "voucher_dependence"])
+def test_job_matches_sql(spark, duck_factory, folder, name):
+    assert_same_rows(getattr(jobs, name)(spark, folder), duck_factory(folder), getattr(operations, f"{name.upper()}_SQL"))
+
+
+def test_active_customers_are_close_to_exact_counts(spark, scratch):
+    folder = sf_dir("sf0.01")
+    found = {r.day: r for r in jobs.active_customers_rolling(spark, folder, scratch).collect()}
+    days = defaultdict(set)
+    for r in Models(load_tables(spark, folder)).fct_orders.where("NOT is_failed_transaction AND order_date IS NOT NULL").collect():
+        days[r.order_date].add(r.customer_key)
+    assert len(found) == (max(days) - min(days)).days + 1
+    for day, row in found.items():
+        for length in (7, 30, 365):
+            exact = len(set().union(*(days.get(day - dt.timedelta(days=i), ()) for i in range(length))))
+            assert abs(row[f"active_{length}d"] - exact) <= (1 if exact < 20 else 0.05 * exact), (day, length)
+    orders = Models(load_tables(spark, folder)).fct_orders
+    some = activity.customers_between(activity.daily_customers(orders), F.lit(min(days)), F.lit(max(days))).first()[0]
+    exact = len(set().union(*days.values()))
+    assert abs(some - exact) <= 0.05 * exact
+    assert activity.active_customers(activity.daily_customers(orders.limit(0))).count() == 0
