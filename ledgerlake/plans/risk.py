@@ -6,7 +6,6 @@ import math
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -79,9 +78,9 @@ def late_delivery_risk(orders: DataFrame, scored_days: int = SCORED_DAYS) -> Dat
         return recent.select("order_id", F.lit((counts.late + 1) / (counts.orders + 2)).alias("late_probability"), was_late)
 
     features = known_at_purchase()
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    prepare = lambda df, *keep: assembler.transform(df.select(*keep, *[c.alias(name) for name, c in features.items()]))
-    model = LogisticRegression(regParam=1e-4, maxIter=30, probabilityCol="probability").fit(
-        prepare(with_usual_days(past, past), label.alias("label")).select("features", "label"))
-    scored = model.transform(prepare(recent, "order_id", was_late))
-    return scored.select("order_id", vector_to_array("probability")[1].alias("late_probability"), "was_late")
+    numbers = with_usual_days(past, past).select(label.alias("label"), *[c.alias(name) for name, c in features.items()])
+    model = LogisticRegression(regParam=1e-4, maxIter=30).fit(
+        VectorAssembler(inputCols=list(features), outputCol="features").transform(numbers).select("features", "label"))
+    # written out as an expression, so scoring needs no Python and no model on the executors
+    weighted = sum((weight * c for weight, c in zip(model.coefficients.toArray().tolist(), features.values())), F.lit(model.intercept))
+    return recent.select("order_id", (1 / (1 + F.exp(-weighted))).alias("late_probability"), was_late)
