@@ -56,11 +56,12 @@ TEMPLATE = ChatTemplate()
 
 
 def escape(text: Column, template: ChatTemplate = TEMPLATE) -> Column:
-    return F.regexp_replace(text, rf"(\\*(?:{template.mark}))", r"\\$1")
+    """Put one more backslash before every control string; a run of backslashes is looked at once."""
+    return F.regexp_replace(text, rf"(?<!\\)(\\*(?:{template.mark}))", r"\\$1")
 
 
 def unescape(text: Column, template: ChatTemplate = TEMPLATE) -> Column:
-    return F.regexp_replace(text, rf"\\(\\*(?:{template.mark}))", "$1")
+    return F.regexp_replace(text, rf"(?<!\\)\\(\\*(?:{template.mark}))", "$1")
 
 
 def final_state(turns: Column, template: ChatTemplate = TEMPLATE) -> Column:

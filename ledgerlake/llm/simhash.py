@@ -3,7 +3,7 @@
 A fingerprint has 64 bits: each is the majority of that bit over the hashes of
 a text's word shingles. Texts are linked when their fingerprints differ in few
 bits. To find such pairs without comparing all, a fingerprint is embedded as
-the number of ones in each of its 16 segments of four bits. The Manhattan
+the number of ones in each of its 32 segments of two bits. The Manhattan
 distance of two embeddings is never larger than the number of differing bits,
 so close fingerprints lie in neighbouring points of that grid. Pairs found
 there are then checked bit by bit.
@@ -27,7 +27,7 @@ from ledgerlake.llm.documents import slices, stored, texts, with_columns
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
 SEED = 42
-GROUPS = 8  # of two segments, a byte of the embedding each
+GROUPS = 8  # of four segments, a byte of the embedding each
 SHINGLES_AT_ONCE = 100_000
 
 
@@ -77,18 +77,14 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, text: str
 
 
 def embedding(fingerprint: Column) -> Column:
-    """The ones in each segment of four bits, written as that many low bits of the segment.
+    """The ones in each segment of two bits, written as that many low bits of the segment.
 
     Written so, the Manhattan distance of two embeddings is the number of bits
-    in which they differ. The four bits are put in order by compare-and-swap
-    steps on all segments at once.
+    in which they differ.
     """
-    ones = F.lit(0x1111111111111111)
-    bits = [F.shiftrightunsigned(fingerprint, i).bitwiseAND(ones) for i in range(4)]
-    for low, high in ((0, 1), (2, 3), (0, 2), (1, 3), (1, 2)):
-        bits[low], bits[high] = bits[low].bitwiseOR(bits[high]), bits[low].bitwiseAND(bits[high])
-    return bits[0].bitwiseOR(F.shiftleft(bits[1], 1)).bitwiseOR(F.shiftleft(bits[2], 2)).bitwiseOR(
-        F.shiftleft(bits[3], 3))
+    low = F.lit(0x5555555555555555)
+    first, second = fingerprint.bitwiseAND(low), F.shiftrightunsigned(fingerprint, 1).bitwiseAND(low)
+    return first.bitwiseOR(second).bitwiseOR(F.shiftleft(first.bitwiseAND(second), 1))
 
 
 def cells(embedded: Column, distance: int = MAX_DISTANCE) -> Column:
