@@ -17,6 +17,9 @@ from ledgerlake.llm.documents import stored
 from ledgerlake.session import new_run_dir
 
 
+SPREAD = 64  # over how many keys a group of equal texts is dealt out
+
+
 def text_digest(text: str = "text"):
     """SHA-256 of a text with A-Z in lower case; other letters keep their case, null counts as empty."""
     return F.unhex(F.sha2(F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase,
@@ -66,12 +69,16 @@ def deduplicate(docs: DataFrame, index: DigestIndex | None = None) -> DataFrame:
     with the same text share its verdict. Other columns are ignored.
     """
     index = index or DigestIndex(docs.sparkSession)
-    digests = stored(docs.select("doc_id", text_digest().alias("digest")), "text-digests")
-    # partial counts before the shuffle: a text that fills a third of the rows is one row per task
-    groups = digests.groupBy("digest").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+    # rows are numbered through, so that a large group of equal texts is dealt out over many keys
+    part = F.pmod(F.monotonically_increasing_id(), F.lit(SPREAD)).alias("part")
+    digests = stored(docs.select("doc_id", text_digest().alias("digest"), part), "text-digests")
+    parts = stored(digests.groupBy("digest", "part").agg(
+        F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")), "digest-parts")
+    groups = parts.groupBy("digest").agg(F.max("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size"))
     index.add(groups.select("digest", "keep_id"))
-    # stored, so that both sides of the last join are shuffled and a large group can be split over tasks
     known = stored(groups.select("digest", "group_size").join(index.table(), "digest"), "digest-groups")
-    return digests.join(known.hint("merge"), "digest").select(
+    # the verdict on a group meets its parts first, of which there are few, and then their rows
+    known = stored(parts.select("digest", "part").join(known, "digest"), "digest-verdicts")
+    return digests.join(known, ["digest", "part"]).select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"))
