@@ -16,7 +16,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.config import BuildConfig
-from ledgerlake.plans import activity, core, enrich, finance, history, operations, quality, reports, risk, staging
+from ledgerlake.plans import (
+    activity,
+    baskets,
+    core,
+    enrich,
+    finance,
+    forecasts,
+    history,
+    operations,
+    quality,
+    reports,
+    risk,
+    staging,
+)
 from ledgerlake.plans.models import Models
 from ledgerlake.sources import fx_payloads
 from ledgerlake.sources.raw import load_tables
@@ -453,6 +466,18 @@ def late_delivery_risk(spark, source_dir, out_dir=None):
     return risk.late_delivery_risk(fct_orders(spark, source_dir, _out(spark, out_dir, "late_delivery_risk")))
 
 
+def products_bought_together(spark, source_dir):
+    return baskets.products_bought_together(models_for(spark, source_dir).stg_order_items)
+
+
+def daily_revenue_forecast(spark, source_dir):
+    return forecasts.daily_revenue_forecast(models_for(spark, source_dir).daily_revenue)
+
+
+def customer_spend_forecast(spark, source_dir):
+    return forecasts.customer_spend_forecast(models_for(spark, source_dir).int_orders_enriched)
+
+
 # how published figures change afterwards --------------------------------------
 
 def revenue_restatement_ledger(spark, source_dir):
