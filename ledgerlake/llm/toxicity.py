@@ -22,12 +22,12 @@ from pyspark.sql import types as T
 from ledgerlake.llm.documents import slices, texts, with_columns
 from ledgerlake.llm.labelled import SampleSize, held_out, training_sample
 
-WINDOW, STRIDE = 32, 24
+WINDOW, STRIDE = 32, 16
 HIDDEN = 8
 VECTOR = 8  # each of the word's and the trigrams' part
 KNOWN_WORDS, TRIGRAM_BUCKETS = 5000, 2048
 THRESHOLD = 0.3
-MOST_TELLING = 3
+LONGEST_PHRASE = 3
 EDGES = b""".,;:!?"'()[]{}*#$%&|<>-"""
 CACHED_WORDS = 250_000
 WINDOWS_AT_ONCE = 4096
@@ -60,6 +60,15 @@ def mean_vectors(table: np.ndarray, buckets: np.ndarray, firsts: np.ndarray) ->
     return np.add.reduceat(table[buckets], firsts, axis=0) / sizes[:, None].astype(np.float32)
 
 
+def sum_by_number(values: np.ndarray, numbers: np.ndarray, count: int) -> np.ndarray:
+    """Rows (of the second last axis) added up by number, for the numbers below count."""
+    order = np.argsort(numbers, kind="stable")
+    found, firsts = np.unique(numbers[order], return_index=True)
+    total = np.zeros((*values.shape[:-2], count, values.shape[-1]), values.dtype)
+    total[..., found, :] = np.add.reduceat(values[..., order, :], firsts, axis=-2)
+    return total
+
+
 def window_starts(words: int) -> range | list[int]:
     """Where the windows of a text begin; the last one ends with the text."""
     if words <= WINDOW:
@@ -126,7 +135,7 @@ class Network:
         w, h, length = self.weights, self.size, rows.shape[1]
         grad = {k: np.zeros_like(v) for k, v in w.items()}
         grad["shift"][0] = error.sum()
-        d_gates, d_state = np.zeros_like(gates), np.zeros((2, len(rows), h), np.float32)
+        d_inputs, d_state = np.empty((2, *rows.shape, 3 * h), gates.dtype), np.zeros((2, len(rows), h), np.float32)
         for t in range(length - 1, -1, -1):
             before, after, update, reset, candidate, own = trace[t]
             at = np.array([t, length - 1 - t])
@@ -141,8 +150,8 @@ class Network:
             d_own = np.concatenate([d_update, d_reset, d_candidate * reset], axis=2)
             grad["state"] += before.transpose(0, 2, 1) @ d_own
             d_state = d_state * update + d_own @ w["state"].transpose(0, 2, 1)
-            for direction in (0, 1):
-                np.add.at(d_gates[direction], rows[:, at[direction]], d_input[direction])
+            d_inputs[0, :, at[0]], d_inputs[1, :, at[1]] = d_input
+        d_gates = sum_by_number(d_inputs.reshape(2, -1, 3 * h), rows.ravel(), gates.shape[1])
         grad["input"] = vectors.T @ d_gates
         grad["bias"] = d_gates.sum(axis=1, keepdims=True)
         return grad, (d_gates @ w["input"].transpose(0, 2, 1)).sum(axis=0)
@@ -231,52 +240,95 @@ class Scorer:
             np.maximum.at(found, np.concatenate(owners), self.model.network.score(self.gates, np.concatenate(windows)))
 
 
-def telling_words(documents: list[list[bytes]], labels: np.ndarray) -> dict[bytes, float]:
-    """How strongly the presence of each word in a text speaks for label 1 (log-likelihood ratio, if positive)."""
-    totals = np.array([(labels == 0).sum(), (labels == 1).sum()]) + 1.0
-    counts = [Counter(), Counter()]
-    for words, label in zip(documents, labels):
-        counts[label].update(set(words))
+def phrase_keys(ids: np.ndarray) -> list[np.ndarray]:
+    """A number for the phrase of 1, 2, ... words that begins at each word; ids are the words' numbers."""
+    keys = [(ids.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)]
+    for length in range(1, LONGEST_PHRASE):
+        before, word = keys[-1][:-1], keys[0][length:]
+        keys.append(((before ^ (before >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) + word)[:len(word)])
+    return keys
+
+
+def telling_phrases(documents: list[np.ndarray], labels: np.ndarray) -> dict[int, list[tuple[int, int]]]:
+    """Where each text of label 1 holds the phrases that speak most for this label, as (first word, words).
+
+    Phrases are weighed by the log-likelihood ratio of their presence in texts
+    of either label. Of each text, those count that reach half its highest
+    ratio; texts without any telling phrase are left out.
+    """
+    present = lambda ids: np.unique(np.concatenate(phrase_keys(ids)))
+    toxic = [i for i in np.flatnonzero(labels == 1) if len(documents[i])]
+    if not toxic:
+        return {}
+    keys, ones = np.unique(np.concatenate([present(documents[i]) for i in toxic]), return_counts=True)
+    keys, ones = keys[ones >= 3], ones[ones >= 3]
+    zeros = np.zeros(len(keys), np.int64)
+    for i in np.flatnonzero(labels == 0):
+        zeros += np.isin(keys, present(documents[i]), assume_unique=True)
+    seen, totals = np.stack([zeros, ones]), np.array([[(labels == 0).sum()], [(labels == 1).sum()]]) + 1.0
+    rates, rate = (seen + 0.5) / (totals + 1), (seen.sum(axis=0) + 0.5) / (totals.sum() + 1)
+    ratio = (seen * np.log(rates / rate) + (totals - seen) * np.log((1 - rates) / (1 - rate))).sum(axis=0)
+    ratio = np.append(np.where(rates[1] > rates[0], ratio, 0), 0)  # the last one stands for all other phrases
+
     found = {}
-    for word, ones in counts[1].items():
-        seen = np.array([counts[0][word], ones])
-        rates, rate = (seen + 0.5) / (totals + 1), (seen.sum() + 0.5) / (totals.sum() + 1)
-        if ones >= 3 and rates[1] > rates[0]:
-            found[word] = float((seen * np.log(rates / rate) + (totals - seen) * np.log((1 - rates) / (1 - rate))).sum())
+    for i in toxic:
+        weights = []
+        for some in phrase_keys(documents[i]):
+            at = np.searchsorted(keys, some)
+            known = np.append(keys, np.uint64(0))[at] == some
+            weights.append(ratio[np.where(known, at, len(keys))])
+        best = max(w.max(initial=0) for w in weights)
+        if best > 0:
+            found[i] = [(int(first), length) for length, w in enumerate(weights, 1)
+                        for first in np.flatnonzero(w >= best / 2)]
     return found
 
 
-def train(sample, steps: int = 250, batch: int = 128, seed: int = 7) -> ToxicityModel:
+def train(sample, steps: int = 300, batch: int = 128, seed: int = 7) -> ToxicityModel:
     """Fit the network to a sample with the columns text, label and weight.
 
     Labels belong to whole texts, most of whose words have nothing to do with
-    them. So an example of toxicity is a window of a clean text into which a
-    toxic text's most telling words are put, at places drawn anew for each
-    step. With no example of one label the model still scores, without
-    knowledge.
+    them. So an example of toxicity is a window of a toxic text that holds one
+    of its most telling phrases, or, every other time, a window of a clean text
+    into which such a phrase is put. Windows are drawn anew for each step, from
+    all places of all texts. With no example of one label the model still
+    scores, without knowledge.
     """
     random = np.random.default_rng(seed)
     labels = sample["label"].to_numpy(np.int64)
     documents = [[bare(w) for w in text.encode().split()] for text in sample["text"]]
-    telling = telling_words(documents, labels)
-    seen = Counter(w for words in documents for w in set(words))
-    known = [w for w, n in seen.most_common(KNOWN_WORDS) if n >= 3]
+    seen = Counter(w for words in documents for w in dict.fromkeys(words))
+    every = {w: i for i, w in enumerate(seen)}
+    telling = telling_phrases([np.array([every[w] for w in words], np.int64) for words in documents], labels)
+    told = [w for i, phrases in telling.items() for first, length in phrases for w in documents[i][first:first + length]]
+    known = [w for w in dict.fromkeys(told + [w for w, _ in seen.most_common(KNOWN_WORDS)]) if seen[w] >= 3][:KNOWN_WORDS]
     numbers = {w: i + 1 for i, w in enumerate(known)}
     model = ToxicityModel(Network(random), numbers,
                           random.normal(0, 0.1, (len(known) + 1, VECTOR)).astype(np.float32),
                           random.normal(0, 0.1, (TRIGRAM_BUCKETS, VECTOR)).astype(np.float32))
-    clean = [words[s:s + WINDOW] for words, label in zip(documents, labels) if not label
-             for s in random.permutation(window_starts(len(words)))[:6]]
-    toxic = [sorted(set(words) & telling.keys(), key=lambda w: (-telling[w], w))[:MOST_TELLING]
-             for words, label in zip(documents, labels) if label]
-    toxic = [words for words in toxic if words]
-    if not clean or not toxic:
+    clean, toxic = np.flatnonzero(labels == 0), list(telling)
+    if not len(clean) or not toxic:
         return model
+
+    def window(words: list[bytes], first: int = 0, last: int | None = None) -> list[bytes]:
+        """A window that begins at a place drawn from first to last, filled up at its end."""
+        end = max(0, len(words) - WINDOW)
+        start = random.integers(min(max(first, 0), end), min(end if last is None else last, end) + 1)
+        return words[start:start + WINDOW] + [b""] * (WINDOW - len(words))
+
+    def toxic_window(real: bool) -> list[bytes]:
+        i = toxic[random.integers(len(toxic))]
+        first, length = telling[i][random.integers(len(telling[i]))]
+        if real:
+            return window(documents[i], first + length - WINDOW, first)
+        words, at = window(documents[random.choice(clean)]), random.integers(WINDOW - length + 1)
+        words[at:at + length] = documents[i][first:first + length]
+        return words
+
     optimizer = Adam(0.01)
     for _ in range(steps):
-        chosen = [clean[i] + [b""] * (WINDOW - len(clean[i])) for i in random.integers(0, len(clean), batch)]
-        for words, i in zip(chosen[batch // 2:], random.integers(0, len(toxic), batch // 2)):
-            words[random.integers(0, WINDOW)] = toxic[i][random.integers(0, len(toxic[i]))]
+        chosen = [window(documents[i]) for i in random.choice(clean, batch // 2)]
+        chosen += [toxic_window(real=i % 2 == 0) for i in range(batch // 2)]
         distinct = {w: i for i, w in enumerate(dict.fromkeys(w for words in chosen for w in words))}
         rows = np.array([[distinct[w] for w in words] for words in chosen])
         buckets, firsts = trigrams(list(distinct))
@@ -285,9 +337,8 @@ def train(sample, steps: int = 250, batch: int = 128, seed: int = 7) -> Toxicity
         vectors = np.concatenate([model.words[own], mean_vectors(model.pieces, buckets, firsts)], axis=1)
         gradients, d_vectors = model.network.gradients(vectors, rows, np.repeat([0, 1], batch // 2))
         sizes = np.diff(firsts, append=len(buckets))
-        d_words, d_pieces = np.zeros_like(model.words), np.zeros_like(model.pieces)
-        np.add.at(d_words, own, d_vectors[:, :VECTOR])
-        np.add.at(d_pieces, buckets, np.repeat(d_vectors[:, VECTOR:] / sizes[:, None], sizes, axis=0))
+        d_words = sum_by_number(d_vectors[:, :VECTOR], own, len(model.words))
+        d_pieces = sum_by_number(np.repeat(d_vectors[:, VECTOR:] / sizes[:, None], sizes, axis=0), buckets, TRIGRAM_BUCKETS)
         optimizer.update({**model.network.weights, "words": model.words, "pieces": model.pieces},
                          {**gradients, "words": d_words, "pieces": d_pieces})
     found = Scorer(model).logits([t.encode() for t in sample["text"]])

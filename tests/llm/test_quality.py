@@ -82,6 +82,22 @@ def test_toxicity_is_learned_from_marked_texts(spark, make_docs):
     assert odd.count() == 3
 
 
+def test_toxicity_made_of_common_words_is_learned(spark, make_docs):
+    def bad(draw, text):
+        words = text.split()
+        at = draw.randrange(len(words))
+        # made up for the test: each of these words is common in clean texts, only their sequence is not
+        words[at:at] = draw.choice(["this is for that", "it was by an", "are from the as"]).split()
+        return " ".join(words)
+
+    texts, toxic = labelled_texts(bad)
+    labels = spark.createDataFrame(list(enumerate(toxic)), "doc_id long, toxic int")
+    rows = [r for r in toxicity.toxicity_scores(make_docs(texts), labels, SampleSize(per_label=300)).collect() if r.held_out]
+    found = [r.predicted for r in rows if toxic[r.doc_id]]
+    assert np.mean(found) >= 0.9
+    assert np.mean([r.predicted for r in rows if not toxic[r.doc_id]]) <= 0.1
+
+
 def test_quality_is_learned_from_marked_texts(spark, make_docs):
     texts, worse = labelled_texts(lambda draw, text: text.upper().replace(" ", "!! "))
     quality = [1 - w for w in worse]
