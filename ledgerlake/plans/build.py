@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlake.operators.digest import digest_of
 from ledgerlake.plans.core import (DIM_CUSTOMERS_SQL, DIM_PRODUCTS_SQL, FCT_DAILY_REVENUE_SQL,
                                    FCT_ORDERS_SQL)
 from ledgerlake.plans.finance import FCT_CUSTOMER_KPIS_SQL, FCT_PAYMENT_OPERATIONS_SQL
@@ -22,7 +23,7 @@ from ledgerlake.plans.models import MART_NAMES, Models
 from ledgerlake.plans.quality import DQ_QUALITY_REPORT_SQL, null_counts, quality_report, row_counts
 from ledgerlake.sources.files import HadoopFiles
 from ledgerlake.sources.raw import RawTables, register_views
-from ledgerlake.sources.sinks import export_csv, read_counts, read_csv_export, write_counted
+from ledgerlake.sources.sinks import export_csv, export_csv_digested, read_counts, read_csv_export, write_counted
 
 COUNTS_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()),
                               T.StructField("row_count", T.LongType())])
@@ -79,26 +80,33 @@ def export_marts_csv(models: Models, out_dir: str, verify: bool = True) -> DataF
     """Headed CSV files of four marts; rows written per export.
 
     Daily revenue keeps its date order. With verify, each file is read back
-    with the mart's schema and compared with the mart (rows missing on either
-    side must be zero).
+    with the mart's schema and compared with the mart (no row may be missing on
+    either side). The rows are digested as they are written, so each mart is
+    computed once. The shared intermediates are written once under
+    out_dir/_work and removed after the export.
     """
     spark = models.spark
-    frames = {name: models.mart(name) for name in EXPORTED_MARTS}
+    models.persist_shared(f"{out_dir}/_work")
 
     def export(name: str) -> int:
         df, path = frames[name], f"{out_dir}/{name}"
-        rows = export_csv(df, path)
-        if verify:
-            back = read_csv_export(spark, path, df.schema)
+        if not verify:
+            return export_csv(df, path)
+        written = export_csv_digested(df, path)
+        back = read_csv_export(spark, path, df.schema)
+        if digest_of(back) != written:
             diff = back.exceptAll(df).count() + df.exceptAll(back).count()
-            if diff:
-                raise AssertionError(f"CSV export of {name} does not round-trip: {diff} rows differ")
-        return rows
-
-    # the four exports are independent, so they run as concurrent Spark jobs
-    with ThreadPoolExecutor(max_workers=len(frames)) as pool:
-        futures = {name: pool.submit(export, name) for name in frames}
-        counts = {name: f.result() for name, f in futures.items()}
+            raise AssertionError(f"CSV export of {name} does not round-trip: {diff} rows differ")
+        return written["rows"]
+
+    try:
+        frames = {name: models.mart(name) for name in EXPORTED_MARTS}
+        # the four exports are independent, so they run as concurrent Spark jobs
+        with ThreadPoolExecutor(max_workers=len(frames)) as pool:
+            futures = {name: pool.submit(export, name) for name in frames}
+            counts = {name: f.result() for name, f in futures.items()}
+    finally:
+        models.release()
     return counts_frame(spark, counts)
 
 

@@ -26,6 +26,19 @@ def test_export_round_trips(spark):
     assert counts["fct_daily_revenue"] == jobs.fct_daily_revenue(spark, sf_dir("sf0.001")).count()
 
 
+def test_an_export_computes_its_marts_once(spark, scratch, monkeypatch):
+    from pyspark.sql import DataFrame
+
+    from ledgerlake.plans import build
+    monkeypatch.setattr(type(spark.range(1)), "exceptAll", None)  # only for exports that do not read back alike
+    counts = jobs.export_marts_csv(spark, sf_dir("sf0.001"), out_dir=scratch)
+    assert isinstance(counts, DataFrame) and counts.count() == 4
+    monkeypatch.undo()
+    monkeypatch.setattr(build, "read_csv_export", lambda spark, path, schema: spark.createDataFrame([], schema))
+    with pytest.raises(AssertionError, match="does not round-trip"):
+        jobs.export_marts_csv(spark, sf_dir("sf0.001"), out_dir=f"{scratch}/lost")
+
+
 def test_gate_blocks_and_keeps_previous_publication(spark):
     out = f"{shared_root(spark)}/tests/publish-{uuid.uuid4().hex[:8]}"
     report = {r[0]: r for r in jobs.gated_publish(spark, sf_dir("sf0.001"), publish_dir=out).collect()}
