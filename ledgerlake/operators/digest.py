@@ -26,3 +26,10 @@ def content_digest(columns: Sequence[str]) -> dict[str, Column]:
 def digest_of(df: DataFrame) -> dict[str, int]:
     found = df.agg(*[c.alias(name) for name, c in content_digest(df.columns).items()]).first().asDict()
     return {name: int(v or 0) for name, v in found.items()}
+
+
+def differing_rows(a: DataFrame, b: DataFrame) -> int:
+    """Rows that are in one table and not in the other, counting repeats."""
+    if digest_of(a) == digest_of(b):
+        return 0
+    return a.exceptAll(b).count() + b.exceptAll(a).count()

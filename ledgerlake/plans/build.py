@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlake.operators.digest import digest_of
+from ledgerlake.operators.digest import differing_rows, digest_of
 from ledgerlake.plans.core import (DIM_CUSTOMERS_SQL, DIM_PRODUCTS_SQL, FCT_DAILY_REVENUE_SQL,
                                    FCT_ORDERS_SQL)
 from ledgerlake.plans.finance import FCT_CUSTOMER_KPIS_SQL, FCT_PAYMENT_OPERATIONS_SQL
@@ -179,7 +179,7 @@ def rebuild_differences(tables: RawTables, as_of: dt.datetime, out_a: str, out_b
     for name in MART_NAMES:
         a = read_mart(spark, f"{out_a}/{name}", like.mart(name))
         b = read_mart(spark, f"{out_b}/{name}", like.mart(name))
-        rows.append((name, a.exceptAll(b).count() + b.exceptAll(a).count()))
+        rows.append((name, differing_rows(a, b)))
     return spark.createDataFrame(rows, "table_name string, differing_rows bigint")
 
 

@@ -39,6 +39,16 @@ def test_an_export_computes_its_marts_once(spark, scratch, monkeypatch):
         jobs.export_marts_csv(spark, sf_dir("sf0.001"), out_dir=f"{scratch}/lost")
 
 
+def test_differing_rows_are_counted_with_repeats(spark, monkeypatch):
+    from ledgerlake.operators.digest import differing_rows
+    rows = [("a", None, 1.5), (None, "a", 1.5), ("b", "b", None), ("b", "b", None)]
+    table = lambda r: spark.createDataFrame(r, "x string, y string, z double")
+    assert differing_rows(table(rows), table(rows[:3])) == 1
+    assert differing_rows(table(rows), table([("a", None, 1.5)] * 2 + rows[2:])) == 2
+    monkeypatch.setattr(type(spark.range(1)), "exceptAll", None)  # equal tables are told by their digests
+    assert differing_rows(table(rows), table(rows[::-1]).repartition(3)) == 0
+
+
 def test_gate_blocks_and_keeps_previous_publication(spark):
     out = f"{shared_root(spark)}/tests/publish-{uuid.uuid4().hex[:8]}"
     report = {r[0]: r for r in jobs.gated_publish(spark, sf_dir("sf0.001"), publish_dir=out).collect()}
