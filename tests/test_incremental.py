@@ -105,3 +105,13 @@ def test_fact_as_of_cut_excludes_later_landings(spark):
     tables = load_tables(spark, sf_dir("sf0.001"))
     first = tables.raw_orders.agg(F.min("landed_at")).first()[0]
     assert fct_orders_as_of(tables, first - dt.timedelta(seconds=1)).count() == 0
+
+
+def test_batches_join_stored_items_and_payments(spark, scratch):
+    from ledgerlake.plans.incremental import changed_batch, landing_cuts, store_sides
+    tables = load_tables(spark, sf_dir("sf0.001"))
+    t1, t2 = landing_cuts(tables.raw_orders, 2)
+    batch = changed_batch(tables, t1, t2, store_sides(tables, f"{scratch}/sides"))
+    assert not any(name in file for file in batch.inputFiles() for name in ("raw_order_items", "raw_payments", "raw_customers"))
+    want = changed_batch(tables, t1, t2)
+    assert 0 < batch.count() == want.count() and batch.exceptAll(want).count() == 0
