@@ -6,6 +6,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlake.operators import incremental
 from ledgerlake.operators.incremental import MonthPartitionedTable, run_batches
 from ledgerlake.plans.incremental import OrderFactStore, fct_orders_as_of, merge
 from ledgerlake.plans.models import Models
@@ -85,6 +86,23 @@ def test_a_small_batch_reads_its_own_buckets_and_months(spark, scratch):
     assert len(table.unused(keep=1)) == 4
 
 
+def test_new_keys_leave_stored_files_as_they_are(spark, scratch, monkeypatch):
+    monkeypatch.setattr(incremental, "MOST_WRITES", 3)
+    table = MonthPartitionedTable(spark, scratch, spark.createDataFrame([], SCHEMA))
+    jan, feb = dt.date(2020, 1, 1), dt.date(2020, 2, 1)
+    table.upsert(spark.createDataFrame([("a", jan, 1), ("b", feb, 1), (None, None, 1)], SCHEMA), "first")
+    first = set(table.read().inputFiles())
+    assert table.upsert(spark.createDataFrame([("c", jan, 1), (None, None, 2)], SCHEMA), "new keys") == [
+        "order_month=2020-01-01", "order_month=__HIVE_DEFAULT_PARTITION__"]
+    assert first < set(table.read().inputFiles())
+    for n in range(3):  # what is only added to does not fall into ever more pieces
+        table.upsert(spark.createDataFrame([(f"d{n}", jan, n)], SCHEMA), f"more-{n}")
+    assert len(table.current().partitions["order_month=2020-01-01"].split(",")) <= 3
+    table.upsert(spark.createDataFrame([("a", feb, 2)], SCHEMA), "moved", gone=spark.createDataFrame([("b",)], "order_id string"))
+    rows = {tuple(r) for r in table.read().collect()}
+    assert rows == {("a", feb, 2), ("c", jan, 1), (None, None, 1), (None, None, 2)} | {(f"d{n}", jan, n) for n in range(3)}
+
+
 def test_replay_and_backfill_equal_full_build(spark):
     tables = load_tables(spark, sf_dir("sf0.001"))
     full = Models(tables).fct_orders
