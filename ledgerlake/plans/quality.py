@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -88,39 +90,57 @@ def duplicate_values(df: DataFrame, model: str, column: str) -> DataFrame:
 
 
 def _key_values(models: Models, columns: Sequence[tuple[str, str]], watch: Watch) -> DataFrame:
-    """(model, column_name, value) rows of every listed column, non-null values as text."""
-    by_model: dict[str, list[str]] = {}
-    for m, c in columns:
-        by_model.setdefault(m, []).append(c)
+    """(place, digits, value) rows of every listed column that is not null.
+
+    `place` is the column's position in the list and `value` its text as bytes.
+    Texts of hexadecimal digits, as most ids are, are packed two digits a byte
+    and marked by `digits`, which halves what is shuffled.
+    """
+    by_model: dict[str, list[int]] = {}
+    for place, (m, _) in enumerate(columns):
+        by_model.setdefault(m, []).append(place)
     parts = []
-    for m, cs in by_model.items():
+    for m, places in by_model.items():
         df = watch(m, _frame(models, m))
-        pairs = ", ".join(f"'{c}', CAST(`{c}` AS STRING)" for c in cs)
-        parts.append(df.selectExpr(f"stack({len(cs)}, {pairs}) AS (column_name, value)")
-                     .where(F.col("value").isNotNull())
-                     .select(F.lit(m).alias("model"), "column_name", "value"))
-    return _union(parts)
+        pairs = ", ".join(f"{place}, CAST(`{columns[place][1]}` AS STRING)" for place in places)
+        parts.append(df.selectExpr(f"stack({len(places)}, {pairs}) AS (place, text)").where(F.col("text").isNotNull()))
+    packed = F.unhex("text")
+    digits = F.coalesce(F.lower(F.hex(packed)) == F.col("text"), F.lit(False))
+    return _union(parts).select("place", digits.alias("digits"), F.when(digits, packed).otherwise(F.col("text").cast("binary")).alias("value"))
 
 
-def row_counts(model: str) -> dict[str, Column]:
-    """What the checks count in the rows of a model: nulls, and labels that are not allowed."""
-    nulls = {f"null {c}": F.count_if(F.col(c).isNull()) for m, c in NOT_NULL_COLUMNS if m == model}
-    return nulls | {f"label {c}": F.count_if(F.col(c).isNotNull() & ~F.col(c).isin(*allowed))
+def faults(model: str) -> dict[str, Column]:
+    """What the checks look for in the rows of a model: nulls, and labels that are not allowed."""
+    nulls = {f"null {c}": F.col(c).isNull() for m, c in NOT_NULL_COLUMNS if m == model}
+    return nulls | {f"label {c}": F.col(c).isNotNull() & ~F.col(c).isin(*allowed)
                     for m, c, allowed in ACCEPTED_VALUES if m == model}
 
 
+def faulty_rows(df: DataFrame, model: str) -> DataFrame:
+    """The rows of a model with any fault. Spark drops the others before it looks for repeated rows."""
+    return df.where(reduce(or_, faults(model).values()))
+
+
+def row_counts(model: str) -> dict[str, Column]:
+    """The number of rows with each fault."""
+    return {name: F.count_if(fault) for name, fault in faults(model).items()}
+
+
 def dq_unique_keys(models: Models, columns: Sequence[tuple[str, str]] = UNIQUE_COLUMNS,
                    watch: Watch = lambda model, df: df) -> DataFrame:
     """Values occurring more than once, over all declared columns in one aggregation.
 
     Every model that is read passes through `watch`, which may observe its rows.
 
-    The key columns of every model are stacked into (model, column, value)
-    rows first, so the whole check is a single shuffle with map-side counting.
+    The key columns of every model are stacked into rows of their own first, so
+    the whole check is a single shuffle with map-side counting.
     """
-    counted = _key_values(models, columns, watch).groupBy("model", "column_name", "value") \
+    counted = _key_values(models, columns, watch).groupBy("place", "digits", "value") \
         .agg(F.count(F.lit(1)).alias("occurrences"))
-    return counted.where(F.col("occurrences") > 1)
+    named = lambda part: F.array(*[F.lit(names[part]) for names in columns])[F.col("place")]
+    text = F.when(F.col("digits"), F.lower(F.hex("value"))).otherwise(F.col("value").cast("string"))
+    return counted.where(F.col("occurrences") > 1).select(
+        named(0).alias("model"), named(1).alias("column_name"), text.alias("value"), "occurrences")
 
 
 def null_counts(df: DataFrame, model: str, columns: Sequence[str]) -> DataFrame:
@@ -283,7 +303,7 @@ def quality_report(models: Models, counted: Mapping[str, Mapping[str, int]] | No
     with ThreadPoolExecutor(max_workers=len(frames) + len(keyless) + 2) as pool:
         found = {"unique": pool.submit(count, keys, None)}
         found |= {name: pool.submit(count, df, CHECKS[name][1]) for name, df in frames.items()}
-        rows = {m: pool.submit(lambda m=m: _frame(models, m).agg(
+        rows = {m: pool.submit(lambda m=m: faulty_rows(_frame(models, m), m).agg(
             *[c.alias(name) for name, c in row_counts(m).items()]).first().asDict()) for m in keyless}
         freshness = pool.submit(source_freshness(
             models.tables.raw_orders, models.as_of_col, models.config.freshness_warn_hours,

@@ -136,3 +136,17 @@ def test_gate_publishes_clean_data_and_keeps_it_on_failure(spark):
     assert published_version(spark, out) == published
     build.gated_publish(Models(tables), out, "again")
     assert published_version(spark, out) == f"{out}/versions/again"
+
+
+def test_ids_are_compared_in_half_their_length(spark):
+    from types import SimpleNamespace
+
+    from pyspark.sql import functions as F
+
+    from ledgerlake.plans.quality import _key_values, dq_unique_keys
+    ids = ["0123456789abcdef" * 2] * 2 + ["AB", "AB", "ab", "abc", "abc", "", "", "é", "é", "«", None, None]  # made up for the test
+    orders = spark.createDataFrame([(i,) for i in ids], "order_id string")
+    models, columns = SimpleNamespace(tables=SimpleNamespace(raw_orders=orders)), [("raw_orders", "order_id")]
+    found = {tuple(r) for r in dq_unique_keys(models, columns).collect()}
+    assert found == {("raw_orders", "order_id", i, 2) for i in (ids[0], "AB", "abc", "", "é")}
+    assert _key_values(models, columns, lambda model, df: df).agg(F.max(F.length("value"))).first()[0] == 16
