@@ -150,3 +150,15 @@ def test_ids_are_compared_in_half_their_length(spark):
     found = {tuple(r) for r in dq_unique_keys(models, columns).collect()}
     assert found == {("raw_orders", "order_id", i, 2) for i in (ids[0], "AB", "abc", "", "é")}
     assert _key_values(models, columns, lambda model, df: df).agg(F.max(F.length("value"))).first()[0] == 16
+
+
+def test_checks_read_the_stored_orders(spark, scratch):
+    from ledgerlake.plans.models import Models
+    from ledgerlake.sources.raw import load_tables
+    models = Models(load_tables(spark, sf_dir("sf0.001")))
+    want = models.stg_orders
+    models.persist_shared(scratch)
+    assert not any("raw_orders" in file for file in models.stg_orders.inputFiles())
+    assert models.stg_orders.schema.names == want.schema.names and models.stg_orders.count() == want.count()
+    assert models.stg_orders.exceptAll(want).count() == 0
+    models.release()
