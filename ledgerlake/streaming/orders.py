@@ -56,6 +56,27 @@ def _daily_with_month(fact: DataFrame) -> DataFrame:
     return daily.withColumn("order_month", month_start("order_date"))
 
 
+def _sorted_by(df: DataFrame, key: str) -> DataFrame:
+    """Rows dealt out by a key as shuffles do it, and sorted by it."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), key).sortWithinPartitions(key)
+
+
+def persisted_sides(base: Models) -> list[DataFrame]:
+    """Items and payments per order, customers and the rate calendar, kept for many joins.
+
+    They lie dealt out and sorted by the key that they are joined on, so a
+    micro-batch shuffles and sorts only its own orders to meet them. Spark
+    relies on that order once they are filled, hence the counts.
+    """
+    sides = [df.persist(StorageLevel.MEMORY_AND_DISK) for df in (
+        _sorted_by(enrich.order_item_rollup(base.stg_order_items), "order_id"),
+        _sorted_by(enrich.order_payment_rollup(base.stg_payments), "order_id"),
+        _sorted_by(base.stg_customers, "customer_id"), base.fx_fill_calendar)]
+    for df in sides:
+        df.count()
+    return sides
+
+
 def order_fact_table(spark: SparkSession, path: str, tables: RawTables) -> MonthPartitionedTable:
     """The stored order fact of a stream; its index remembers the version of each order."""
     version = F.struct("landed_at", *ORDER_VERSION_COLUMNS).alias("version")
@@ -81,13 +102,7 @@ def run_order_fact_stream(versions: DataFrame, tables: RawTables | Callable[[],
     spark = versions.sparkSession
     first = tables() if callable(tables) else tables
     base = Models(first)
-    static = []
-    if not callable(tables):
-        # the rollups come out hash-partitioned by order_id and the customers are partitioned by
-        # customer_id, so each micro-batch shuffles only its own orders to meet them
-        static = [df.persist(StorageLevel.MEMORY_AND_DISK) for df in (
-            enrich.order_item_rollup(base.stg_order_items), enrich.order_payment_rollup(base.stg_payments),
-            base.stg_customers.repartition("customer_id"), base.fx_fill_calendar)]
+    static = [] if callable(tables) else persisted_sides(base)
     fact_table = order_fact_table(spark, fact_path, first)
     daily_table = daily_revenue_table(spark, daily_path, first) if daily_path else None
 

@@ -1,5 +1,6 @@
 """Streaming jobs restart from their checkpoint and end where the batch marts are."""
 
+import re
 import uuid
 
 from pyspark.sql import functions as F
@@ -60,3 +61,26 @@ def test_status_changes_match_ordered_versions(spark):
                 want.append((oid, prev, status, landed))
             prev = status
     assert sorted((tuple(r) for r in got.collect()), key=_text) == sorted(want, key=_text)
+
+
+def test_a_batch_joins_the_other_tables_without_sorting_them_again(spark, capsys):
+    base = Models(load_tables(spark, sf_dir("sf0.001")))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    items, payments, customers, _ = sides = streams.persisted_sides(base)
+    try:
+        batch = Models(base.tables, base.config, (items, payments)).preset(stg_customers=customers)
+        batch.int_orders_enriched.explain("formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+        for df in sides:
+            df.unpersist()
+    above, parents = [], []
+    plan = capsys.readouterr().out.split("\n\n\n")[0]
+    for depth, step in re.findall(r"^([ :+*-]*)(\w+).*\(\d+\)$", plan, re.M):
+        parents = [p for p in parents if p[0] < len(depth)]
+        if step == "InMemoryTableScan":
+            above.append(parents[-1][1])
+        if step not in ("Filter", "Project"):
+            parents.append((len(depth), step))
+    assert above == ["SortMergeJoin"] * 3 + ["Exchange"]  # only the calendar, which is small, is dealt out again
