@@ -6,7 +6,7 @@ repeats input, and its writes per micro-batch are idempotent (commit
 markers keyed by the batch id), so a replayed batch changes nothing.
 
 - run_order_fact_stream upserts the orders of each micro-batch into the
-  month-partitioned order fact. The fact's index remembers which version of an
+  month-partitioned order fact. The fact remembers which version of an
   order it holds, so a row that arrives out of order is told apart without any
   state that grows with the number of orders. With daily_path it
   also recomputes the daily revenue of the months those orders left or
@@ -28,12 +28,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlake.functions import month_start, normalize_label
-from ledgerlake.operators.incremental import NULL_PARTITION, MonthPartitionedTable, is_in
+from ledgerlake.operators.incremental import NULL_PARTITION, WAS, MonthPartitionedTable, is_in
 from ledgerlake.plans import core, enrich
 from ledgerlake.plans.incremental import only_orders
 from ledgerlake.plans.models import Models
 from ledgerlake.plans.quality import source_freshness
-from ledgerlake.plans.staging import ORDER_VERSION_COLUMNS, latest_order_versions
+from ledgerlake.plans.staging import ORDER_VERSION_COLUMNS, clean_orders, latest_order_versions
 from ledgerlake.sources.raw import RawTables
 from ledgerlake.sources.schemas import RAW_ORDERS
 
@@ -78,10 +78,15 @@ def persisted_sides(base: Models) -> list[DataFrame]:
 
 
 def order_fact_table(spark: SparkSession, path: str, tables: RawTables) -> MonthPartitionedTable:
-    """The stored order fact of a stream; its index remembers the version of each order."""
+    """The stored order fact of a stream; it remembers the version of each order.
+
+    A micro-batch has orders of every part that an index could have, so there is none, except where a
+    fact was stored with one.
+    """
     version = F.struct("landed_at", *ORDER_VERSION_COLUMNS).alias("version")
     like = Models(tables).fct_orders.join(tables.raw_orders.select("order_id", version), "order_id")
-    return MonthPartitionedTable(spark, path, like, remembered=["version"])
+    table = MonthPartitionedTable(spark, path, like, remembered=["version"], buckets=0)
+    return table if table.current().index is None else MonthPartitionedTable(spark, path, like, remembered=["version"])
 
 
 def daily_revenue_table(spark: SparkSession, path: str, tables: RawTables) -> MonthPartitionedTable:
@@ -110,8 +115,8 @@ def run_order_fact_stream(versions: DataFrame, tables: RawTables | Callable[[],
         if callable(tables):
             return Models(only_orders(tables(), orders.select("order_id")).replace(raw_orders=orders)).fct_orders
         items, payments, customers, calendar = static
-        return (Models(first.replace(raw_orders=orders), base.config, (items, payments))
-                .preset(stg_customers=customers, fx_fill_calendar=calendar).fct_orders)
+        return Models(first, base.config, (items, payments)).preset(
+            stg_orders=clean_orders(orders), stg_customers=customers, fx_fill_calendar=calendar).fct_orders
 
     def upsert_batch(batch: DataFrame, batch_id: int) -> None:
         name = f"stream-{checkpoint_id(spark, checkpoint)}-{batch_id}"
@@ -119,11 +124,11 @@ def run_order_fact_stream(versions: DataFrame, tables: RawTables | Callable[[],
         if made:
             touched = made.touched
         else:
-            latest = latest_order_versions(batch).withColumn("version", F.struct("landed_at", *ORDER_VERSION_COLUMNS)).persist()
-            newer = fact_table.newer(latest, "version")
+            latest = latest_order_versions(batch).withColumn("version", F.struct("landed_at", *ORDER_VERSION_COLUMNS))
+            newer = fact_table.newer(latest, "version").persist()
             touched = fact_table.upsert(fact_rows(newer.select(*RAW_ORDERS.fieldNames())).join(
-                newer.select("order_id", "version"), "order_id"), name)
-            latest.unpersist()
+                newer.select("order_id", "version", WAS), "order_id"), name)
+            newer.unpersist()
         if daily_table is not None and touched:
             months = [p.split("=", 1)[1] for p in touched]
             values = [None if m == NULL_PARTITION else dt.date.fromisoformat(m) for m in months]

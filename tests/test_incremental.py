@@ -133,3 +133,19 @@ def test_batches_join_stored_items_and_payments(spark, scratch):
     assert not any(name in file for file in batch.inputFiles() for name in ("raw_order_items", "raw_payments", "raw_customers"))
     want = changed_batch(tables, t1, t2)
     assert 0 < batch.count() == want.count() and batch.exceptAll(want).count() == 0
+
+
+def test_a_table_without_an_index_finds_keys_in_its_rows(spark, scratch):
+    jan, feb, mar = dt.date(2020, 1, 1), dt.date(2020, 2, 1), dt.date(2020, 3, 1)
+    rows = lambda *some: spark.createDataFrame(list(some), SCHEMA + ", changed int")
+    table = MonthPartitionedTable(spark, scratch, rows(), remembered=["changed"], buckets=0)
+    table.upsert(rows(("a", jan, 1, 5), ("b", feb, 1, 5), ("c", None, 1, 5)), "first")
+    newer = table.newer(rows(("a", mar, 2, 4), ("b", mar, 2, 6), ("c", jan, 2, 5), ("d", jan, 2, 1)), "changed")
+    assert table.upsert(newer, "second") == [f"order_month={m}" for m in (jan, feb, mar, "__HIVE_DEFAULT_PARTITION__")]
+    assert set(map(tuple, table.read().collect())) == {("a", jan, 1), ("b", mar, 2), ("c", jan, 2), ("d", jan, 2)}
+    # keys that were not looked up before, and one to remove
+    assert table.upsert(rows(("b", mar, 3, 7)), "third", gone=spark.createDataFrame([("c",)], "order_id string")) == [
+        f"order_month={m}" for m in (jan, mar)]
+    assert set(map(tuple, table.read().collect())) == {("a", jan, 1), ("b", mar, 3), ("d", jan, 2)}
+    assert table.newer(rows(("a", jan, 4, 4), ("b", jan, 4, 6)), "changed").count() == 0
+    assert table.current().index is None and not table.fs.exists(f"{scratch}/index")
